@@ -78,7 +78,8 @@ FROM w GROUP BY feed_id, window_end"""
 # The clean readings table of the ingest stream: one row per reading with a
 # valid copy, at its earliest arrival.
 FIRST_ARRIVAL_READINGS_SQL = """
-SELECT feed_id, seq, max(event_ts) AS event_ts, max(value) AS value, min(arrival_ts) AS arrival_ts
+SELECT feed_id, seq, arg_min(event_ts, arrival_ts) AS event_ts, arg_min(value, arrival_ts) AS value,
+       min(arrival_ts) AS arrival_ts
 FROM number_feed WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq"""
 
 # Each feed's reading with the largest valid seq, and its number of valid seqs.
