@@ -41,13 +41,15 @@ def feed_value_summary(spark: SparkSession, folder: str) -> DataFrame:
 def feed_stats_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: delivered rows, distinct readings and statistics of those readings.
 
-    Rows are first reduced per (feed_id, seq), which both removes repeats and
-    spreads the hot feed over all tasks; the per-feed aggregate then sees one
-    row per reading.
+    Rows are first reduced per (feed_id, seq) to the earliest copy with a value,
+    which both removes repeats and spreads the hot feed over all tasks; the
+    per-feed aggregate then sees one row per reading.
     """
     feed = _feed(spark, folder)
-    per_reading = feed.groupBy("feed_id", "seq").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("value").alias("value"))
+    first = F.min(F.when(F.col("value").isNotNull(), F.struct("arrival_ts", "event_ts", "value")))
+    per_reading = (feed.groupBy("feed_id", "seq")
+                   .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
+                   .select("feed_id", "copies", F.col("first.value").alias("value")))
     return per_reading.groupBy("feed_id").agg(
         F.sum("copies").alias("delivered_rows"),
         F.count("value").alias("readings"),

@@ -8,7 +8,8 @@ SELECT count(*) AS rows, count(*) - count(value) AS null_values, max(value) AS m
 FROM number_feed"""
 
 PER_FEED_READING_STATS_SQL = """
-WITH r AS (SELECT feed_id, seq, count(*) AS copies, max(value) AS value
+WITH r AS (SELECT feed_id, seq, count(*) AS copies,
+                  min({'a': arrival_ts, 'e': event_ts, 'v': value}) FILTER (WHERE value IS NOT NULL).v AS value
            FROM number_feed GROUP BY feed_id, seq)
 SELECT feed_id, sum(copies)::BIGINT AS delivered_rows, count(value) AS readings,
        max(value) AS max_value, avg(value) AS mean_value, count(DISTINCT value) AS distinct_values
@@ -29,10 +30,14 @@ SELECT feed_id, seq, count(*) AS copies, min(arrival_ts) AS first_arrival_ts,
        max(arrival_ts) AS last_arrival_ts
 FROM number_feed GROUP BY feed_id, seq HAVING count(*) >= 2"""
 
-# One row per reading: (feed_id, seq) with event time and value present.
-_READINGS = """
-(SELECT feed_id, seq, max(event_ts) AS event_ts, max(value) AS value FROM number_feed
- WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq)"""
+# A reading is the earliest copy of a (feed_id, seq): smallest arrival, then
+# event time, then value, among the copies that qualify.
+_FIRST = "min({'a': arrival_ts, 'e': event_ts, 'v': value})"
+
+# One row per reading with event time and value present.
+_READINGS = f"""
+(SELECT feed_id, seq, {_FIRST}.e AS event_ts, {_FIRST}.v AS value, {_FIRST}.a AS arrival_ts
+ FROM number_feed WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq)"""
 
 
 def _windows(source: str, time_col: str, keys: str, size_panes: int, stats: str) -> str:
@@ -67,8 +72,8 @@ SELECT feed_id, window_start AS minute_start, readings, max_value, mean_value FR
     _READINGS, "event_ts", "feed_id", 1,
     "count(*) AS readings, max(value) AS max_value, avg(value) AS mean_value")})"""
 
-SEQUENCE_WINDOW_MEAN_PER_FEED_SQL = """
-WITH r AS (SELECT feed_id, seq, max(value) AS value FROM number_feed
+SEQUENCE_WINDOW_MEAN_PER_FEED_SQL = f"""
+WITH r AS (SELECT feed_id, seq, {_FIRST}.v AS value FROM number_feed
            WHERE value IS NOT NULL GROUP BY feed_id, seq),
 w AS (SELECT feed_id, (floor(seq / 10)::BIGINT + k + 1) * 60 AS window_end, value
       FROM r, range(0, 3) t(k))
@@ -76,16 +81,11 @@ SELECT feed_id, window_end::BIGINT AS window_end, count(*) AS readings, avg(valu
 FROM w GROUP BY feed_id, window_end"""
 
 # The clean readings table of the ingest stream: one row per reading with a
-# valid copy, at its earliest arrival.
-FIRST_ARRIVAL_READINGS_SQL = """
-SELECT feed_id, seq, arg_min(event_ts, arrival_ts) AS event_ts, arg_min(value, arrival_ts) AS value,
-       min(arrival_ts) AS arrival_ts
-FROM number_feed WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq"""
+# valid copy, as first delivered.
+FIRST_ARRIVAL_READINGS_SQL = f"SELECT feed_id, seq, event_ts, value, arrival_ts FROM {_READINGS}"
 
 # Each feed's reading with the largest valid seq, and its number of valid seqs.
-LATEST_READING_PER_FEED_SQL = """
-WITH r AS (SELECT feed_id, seq, max(event_ts) AS event_ts, max(value) AS value FROM number_feed
-           WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq)
+LATEST_READING_PER_FEED_SQL = f"""
 SELECT feed_id, max(seq) AS seq, arg_max(event_ts, seq) AS event_ts, arg_max(value, seq) AS value,
        count(*) AS readings
-FROM r GROUP BY feed_id"""
+FROM {_READINGS} GROUP BY feed_id"""

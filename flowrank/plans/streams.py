@@ -84,9 +84,9 @@ def feed_stream_distinct_count(spark: SparkSession, folder: str) -> DataFrame:
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed stream into a clean readings table, one row per reading."""
     base = new_job_dir(spark, "feed_ingest_stream")
-    query = jobs.start_ingest(read_feed_stream(spark, folder), f"{base}/readings",
-                              f"{base}/quarantine", f"{base}/checkpoint", TO_END)
-    jobs.run_to_end(query)
+    queries = jobs.start_ingest(read_feed_stream(spark, folder), f"{base}/readings",
+                                f"{base}/quarantine", f"{base}/checkpoint", TO_END)
+    jobs.run_to_end(queries)
     readings = read_or_empty(spark, f"{base}/readings", jobs.READING_SCHEMA)
     return readings.select(*jobs.READING_COLUMNS)
 

@@ -65,14 +65,22 @@ def valid_readings(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())
 
 
+def first_copy() -> F.Column:
+    """The earliest delivered copy of a reading, as struct(arrival_ts, event_ts, value).
+
+    A reading is identified by (feed_id, seq); when its copies differ, the one
+    that arrived first stands for it (ties: earlier event time, then smaller
+    value), so the choice never depends on row order.
+    """
+    return F.min(F.struct("arrival_ts", "event_ts", "value"))
+
+
 def distinct_readings(feed: DataFrame) -> DataFrame:
-    """One row per (feed_id, seq) having a non-null value, however often delivered.
+    """One row per (feed_id, seq) having a non-null value: its earliest copy.
 
-    Copies of a reading share event time and value, so the aggregate only picks
-    them; it shuffles on (feed_id, seq), which spreads a hot feed over all tasks.
+    The aggregate shuffles on (feed_id, seq), which spreads a hot feed over all
+    tasks, and combines copies map-side.
     """
     return (feed.where(F.col("value").isNotNull())
-            .groupBy("feed_id", "seq")
-            .agg(F.max("value").alias("value"),
-                 F.max("event_ts").alias("event_ts"),
-                 F.min("arrival_ts").alias("arrival_ts")))
+            .groupBy("feed_id", "seq").agg(first_copy().alias("first"))
+            .select("feed_id", "seq", "first.event_ts", "first.value", "first.arrival_ts"))

@@ -36,7 +36,7 @@ def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     which keeps tasks bounded. A final newline does not add an empty line,
     and a carriage return before a newline is dropped.
     """
-    whole = spark.read.option("wholetext", True).text(paths)
+    whole = spark.read.text(paths, wholetext=True)
     text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")) \
              .otherwise(F.split(text, r"\r?\n"))

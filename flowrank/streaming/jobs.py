@@ -17,7 +17,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from flowrank.operators.windows import window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
-from flowrank.streaming.sinks import ChangelogSink, DeduplicatingAppend, VersionedTable
+from flowrank.sources.feed import first_copy
+from flowrank.streaming.sinks import ChangelogSink, NewKeyAppend, VersionedTable
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 
@@ -114,53 +115,90 @@ READING_SCHEMA = StructType([
     StructField("arrival_ts", TimestampType())])
 
 
-class ReadingIngest:
-    """The ``foreachBatch`` body of the ingest stream.
+def _is_valid() -> F.Column:
+    return F.col("event_ts").isNotNull() & F.col("value").isNotNull()
 
-    Rows without event time or value go to ``quarantine/batch_id=N``. The valid
-    copies of a reading inside the batch collapse to the earliest arrival;
-    readings already written by earlier batches (on the same event day) are
-    dropped; the rest are appended to the readings table.
+
+def first_copies(feed: DataFrame) -> DataFrame:
+    """Per (feed_id, seq): the earliest valid copy, and when the key was first and last seen.
+
+    ``current_timestamp()`` is the micro-batch time (recorded in the offset
+    log, so a rerun of a batch sees the same value); its minimum and maximum
+    over a key's rows tell in which batch the key first appeared.
     """
+    seen = feed.where(_is_valid()).withColumn("seen", F.current_timestamp())
+    return (seen.groupBy("feed_id", "seq")
+            .agg(first_copy().alias("first"),
+                 F.min("seen").alias("first_seen"),
+                 F.max("seen").alias("last_seen"))
+            .select("feed_id", "seq", "first.event_ts", "first.value", "first.arrival_ts",
+                    "first_seen", "last_seen"))
 
-    def __init__(self, table: str, quarantine: str):
-        self.quarantine = quarantine.rstrip("/")
-        self.readings = DeduplicatingAppend(table, ["feed_id", "seq"], "event_day")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        valid = F.col("event_ts").isNotNull() & F.col("value").isNotNull()
-        batch.where(~valid).write.mode("overwrite") \
-             .parquet(f"{self.quarantine}/batch_id={batch_id}")
-        first = F.min_by(F.struct("event_ts", "value", "arrival_ts"), F.col("arrival_ts"))
-        readings = (batch.where(valid).groupBy("feed_id", "seq").agg(first.alias("r"))
-                    .select("feed_id", "seq", "r.event_ts", "r.value", "r.arrival_ts")
-                    .withColumn("event_day",
-                                F.floor(F.unix_micros("event_ts") / F.lit(86_400_000_000)).cast("bigint")))
-        self.readings.append(readings, batch_id)
+def start_quarantine(feed: DataFrame, path: str, checkpoint: str,
+                     trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+    """Append feed rows without event time or value to a Parquet quarantine (exactly once)."""
+    return _start(feed.where(~_is_valid()), "quarantine", checkpoint, "append", trigger, path=path)
 
 
 def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
-                 trigger: dict = EVERY_MINUTE) -> StreamingQuery:
-    """Start the ingest stream into a clean, deduplicated readings table."""
-    return _start(feed, "ingest", checkpoint, "append", trigger, ReadingIngest(table, quarantine))
+                 trigger: dict = EVERY_MINUTE) -> list[StreamingQuery]:
+    """Start the ingest: clean readings table plus quarantine, each with its checkpoint.
+
+    The readings query keeps one state row per (feed_id, seq) and appends a
+    reading only in the micro-batch that first saw it, at its earliest
+    arrival in that batch; repeats and later redeliveries add nothing.
+    """
+    ckpt = checkpoint.rstrip("/")
+    readings = _start(first_copies(feed), "readings", f"{ckpt}/readings", "update", trigger,
+                      NewKeyAppend(table, READING_COLUMNS))
+    bad = start_quarantine(feed, quarantine, f"{ckpt}/quarantine", trigger)
+    return [readings, bad]
+
+
+def _keep_latest(old: DataFrame, new: DataFrame) -> DataFrame:
+    o = old.select("feed_id", *[F.col(c).alias(f"o_{c}") for c in
+                                ("seq", "event_ts", "value", "readings")])
+    j = new.join(o, "feed_id", "left")
+    newer = F.col("o_seq").isNull() | (F.col("seq") > F.col("o_seq"))
+    return j.select(
+        "feed_id",
+        *[F.when(newer, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c)
+          for c in ("seq", "event_ts", "value")],
+        (F.coalesce("o_readings", F.lit(0)) + F.col("readings")).alias("readings"))
+
+
+class LatestReadingUpsert:
+    """The ``foreachBatch`` body that merges a batch's new readings per feed.
+
+    A feed's stored reading is replaced only by a new reading with a larger
+    seq (an equal seq keeps it); ``readings`` grows by the batch's new seqs.
+    """
+
+    def __init__(self, table: VersionedTable):
+        self.table = table
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        new = updates.where(F.col("first_seen") == F.col("last_seen"))
+        per_feed = (new.groupBy("feed_id")
+                    .agg(F.max(F.struct("seq", "event_ts", "value")).alias("top"),
+                         F.count(F.lit(1)).alias("readings"))
+                    .select("feed_id", "top.seq", "top.event_ts", "top.value", "readings"))
+        self.table.merge(per_feed, batch_id, _keep_latest)
 
 
 def start_latest_reading(feed: DataFrame, table: str, checkpoint: str,
                          trigger: dict = EVERY_MINUTE) -> tuple[StreamingQuery, VersionedTable]:
     """Keep, per feed, the reading with the largest seq and the number of readings.
 
-    Valid rows are deduplicated on (feed_id, seq) in the state store; the
-    per-feed aggregate keeps the largest (seq, event_ts, value), so an equal
-    seq keeps the stored reading. Each batch's changed feeds are merged into a
-    versioned table keyed by feed_id.
+    New readings come from the same first-seen state as the ingest; each batch
+    merges them into a versioned table keyed by feed_id (upsert), so the table
+    is complete after every batch and a rerun merges no batch twice.
     """
-    valid = feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())
-    per_feed = (valid.dropDuplicates(["feed_id", "seq"]).groupBy("feed_id")
-                .agg(F.max(F.struct("seq", "event_ts", "value")).alias("latest"),
-                     F.count(F.lit(1)).alias("readings"))
-                .select("feed_id", "latest.seq", "latest.event_ts", "latest.value", "readings"))
-    sink = VersionedTable(table, ["feed_id"], LATEST_READING_SCHEMA)
-    return _start(per_feed, "latest_reading", checkpoint, "update", trigger, sink), sink
+    versioned = VersionedTable(table, ["feed_id"], LATEST_READING_SCHEMA)
+    query = _start(first_copies(feed), "latest_reading", checkpoint, "update", trigger,
+                   LatestReadingUpsert(versioned))
+    return query, versioned
 
 
 def event_windows_with_watermark(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -185,9 +223,12 @@ def start_event_windows(feed: DataFrame, path: str, checkpoint: str, delay: str
                   "append", trigger, path=path)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query started with ``availableNow`` and raise its error, if any."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+def run_to_end(*queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait for queries started with ``availableNow`` and raise the first error, if any."""
+    flat = [q for item in queries for q in (item if isinstance(item, list) else [item])]
+    for query in flat:
+        query.awaitTermination()
+    for query in flat:
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query {query.name} failed: {error}")

@@ -76,13 +76,19 @@ class VersionedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.parquet(f"{self.path}/version={version}")
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of updated keys and insert new keys (upsert)."""
+    def merge(self, updates: DataFrame, batch_id: int, combine=None) -> None:
+        """Upsert ``updates`` into the table as version ``batch_id``.
+
+        Without ``combine`` an updated key's row replaces the stored one.
+        ``combine(old, updates)`` may instead compute the merged rows of the
+        updated keys from the stored and the incoming rows (joined on the keys).
+        """
         spark = updates.sparkSession
         old = self.read(spark, below=batch_id)
         cols = [f.name for f in self.schema.fields]
+        changed = combine(old, updates) if combine else updates
         merged = old.join(updates.select(*self.keys), self.keys, "left_anti") \
-                    .unionByName(updates.select(*cols))
+                    .unionByName(changed.select(*cols))
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
         spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
              .parquet(f"{self.path}/_committed/v={batch_id}")
@@ -91,37 +97,23 @@ class VersionedTable:
         self.merge(batch, batch_id)
 
 
-class DeduplicatingAppend:
-    """Appends rows whose key was never written before, exactly once.
+class NewKeyAppend:
+    """Appends the keys an update-mode aggregate saw for the first time.
 
-    Rows of batch ``N`` are written under ``<day>/batch_id=N``, partitioned by
-    a day column derived from the row (the same for every copy of a key). A
-    batch is checked only against the earlier batches of the days it touches,
-    so the cost of a batch follows the days it spans, not the table size. A
-    rerun of batch ``N`` overwrites its own partitions.
+    The aggregate carries ``first_seen`` and ``last_seen``, the smallest and
+    largest micro-batch time at which a key received rows. A key is new in a
+    batch exactly when both equal that batch's time; such rows are written
+    under ``batch_id=N`` and every other update is ignored, so each key is
+    written once. The state store, not the table, remembers which keys were
+    seen, so a batch costs only its own rows.
     """
 
-    def __init__(self, path: str, keys: list[str], day_col: str):
+    def __init__(self, path: str, columns: list[str]):
         self.path = path.rstrip("/")
-        self.keys = keys
-        self.day_col = day_col
+        self.columns = columns
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        rows = rows.persist()
-        try:
-            days = [r[0] for r in rows.select(self.day_col).distinct().collect()]
-            fresh = rows
-            if days:
-                try:
-                    seen = (spark.read.parquet(self.path)
-                            .where(F.col(self.day_col).isin(days) & (F.col("batch_id") < batch_id))
-                            .select(*self.keys, self.day_col))
-                    fresh = rows.join(seen, [*self.keys, self.day_col], "left_anti")
-                except AnalysisException:
-                    fresh = rows
-            (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.day_col, "batch_id").parquet(self.path))
-        finally:
-            rows.unpersist()
+    def new_rows(self, updates: DataFrame) -> DataFrame:
+        return updates.where(F.col("first_seen") == F.col("last_seen")).select(*self.columns)
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        self.new_rows(updates).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
