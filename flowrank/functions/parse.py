@@ -51,18 +51,26 @@ def finite_double(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_LINE) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def trim_blanks(c: Column | str) -> Column:
+    """Like :func:`strip_blanks`, as a plain trim (cheaper than a regular expression)."""
+    return F.trim(_col(c), F.lit(" \t"))
+
+
 def link_tokens(c: Column | str) -> tuple[Column, Column]:
     """Split an adjacency line into page ids.
 
     Returns ``(ids, valid)``: the tokens of the trimmed line as BIGINTs, and
-    whether the line is non-blank with every token plain ASCII digits that fit
-    64 bits. A line is judged as a whole; the caller drops invalid ones.
+    whether the line is non-blank, holds only ASCII digits, spaces and tabs,
+    and every token fits 64 bits. A line is judged as a whole; the caller
+    drops invalid ones. Only tokens of 19 or more digits can overflow, so only
+    lines holding one pay for the exact check (a NULL sorts first). No
+    per-element lambdas are used, so the check stays in generated code.
     """
-    stripped = strip_blanks(c)
-    tokens = F.split(stripped, r"[ \t]+")
-    ids = F.transform(tokens, lambda t: F.when(t.rlike(_DIGITS), t.try_cast("bigint")))
-    valid = (stripped != F.lit("")) & F.forall(ids, lambda x: x.isNotNull())
-    return ids, valid
+    c = _col(c)
+    ids = F.split(trim_blanks(c), r"[ \t]+").try_cast("array<bigint>")
+    digits_only = c.rlike(r"^[ \t]*[0-9][0-9 \t]*$")
+    fits = ~c.rlike(r"[0-9]{19}") | F.sort_array(ids)[0].isNotNull()
+    return ids, digits_only & fits
 
 
 def label_id_text(c: Column | str) -> Column:

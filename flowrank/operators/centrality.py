@@ -2,26 +2,29 @@
 
 Each round computes ``y = A x`` (plus ``shift * x`` when a page also counts its
 own score) and ``x = y / |y|``. The edges are repartitioned on the target once
-and persisted for all rounds, so a round shuffles only the partial sums. Links
+and persisted for all rounds, so a round shuffles only the vector and the
+partial sums, never the edges. Links
 to hot targets (in-degree above a share of all links; at most ``1 / share`` of
 them) are kept apart and joined with a broadcast of just those targets' scores,
-so one popular page cannot overload a task. Every round's product is written to
-the shared checkpoint folder, which keeps the plan from growing and survives
-lost executors; only the row count, the norm and the change reach the driver.
+so one popular page cannot overload a task. Every round's product is written as
+Parquet to the shared checkpoint folder in one job that also measures its norm,
+which keeps the plan from growing and survives lost executors; only the row
+count, the norm and the change reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from flowrank.operators.linalg import uniform_vector
-from flowrank.session import cut_lineage
+from flowrank.session import cut_lineage, new_job_dir
 
 # A target is hot when it receives more than this share of all links.
 HOT_SHARE = 0.01
@@ -41,37 +44,38 @@ class LinkMatrix:
     """The edges of ``A`` prepared for repeated products."""
     cold: DataFrame
     hot: DataFrame | None
-    hot_ids: DataFrame | None
+    hot_ids: list[int]
     _cached: list[DataFrame] = field(default_factory=list)
 
     @classmethod
     def prepare(cls, edges: DataFrame, hot_share: float | None = HOT_SHARE) -> "LinkMatrix":
-        links = edges.select("src", "dst")
-        if hot_share is None:
+        """Split and cache the edges once for all rounds.
+
+        The edges are computed once (persisted); a target is hot when it has
+        more than ``hot_share`` of all links, so at most ``1 / hot_share`` ids
+        can be hot and their list is collected to the driver safely.
+        """
+        links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        hot: list[int] = []
+        if hot_share is not None:
+            total = links.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("t")).scalar()
+            hot = [r[0] for r in links.groupBy("dst").count()
+                   .where(F.col("count") > F.greatest(total, F.lit(1))).select("dst").collect()]
+        if not hot:
             cold = links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-            return cls(cold, None, None, [cold])
-        total = links.count()
-        threshold = max(int(total * hot_share), 1)
-        # At most 1 / hot_share targets can pass the threshold, so this stays small.
-        hot_ids = (links.groupBy("dst").count().where(F.col("count") > threshold)
-                   .select(F.col("dst").alias("id")))
-        hot_ids = cut_lineage(hot_ids)
-        if hot_ids.isEmpty():
-            cold = links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-            return cls(cold, None, None, [cold])
-        targets = F.broadcast(hot_ids.withColumnRenamed("id", "dst"))
-        cold = (links.join(targets, "dst", "left_anti").repartition("dst")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        hot = links.join(targets, "dst", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(cold, hot, hot_ids, [cold, hot])
+            return cls(cold, None, [], [cold, links])
+        is_hot = F.col("dst").isin(hot)
+        cold = links.where(~is_hot).repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
+        hot_links = links.where(is_hot).persist(StorageLevel.MEMORY_AND_DISK)
+        return cls(cold, hot_links, hot, [cold, hot_links, links])
 
     def product_terms(self, x: DataFrame) -> DataFrame:
         """The terms ``(id = i, score = x[j])`` of ``A x``, one per link ``i -> j``."""
         scores = x.select(F.col("id").alias("dst"), "score")
         terms = self.cold.join(scores, "dst").select(F.col("src").alias("id"), "score")
         if self.hot is not None:
-            hot_scores = F.broadcast(scores.join(
-                F.broadcast(self.hot_ids.withColumnRenamed("id", "dst")), "dst", "left_semi"))
+            # At most 1 / HOT_SHARE rows: the scores of the hot targets only.
+            hot_scores = F.broadcast(scores.where(F.col("dst").isin(self.hot_ids)))
             hot_terms = self.hot.join(hot_scores, "dst").select(F.col("src").alias("id"), "score")
             terms = terms.unionByName(hot_terms)
         return terms
@@ -98,34 +102,56 @@ def l1_change(new: DataFrame, old: DataFrame) -> float | None:
 
 
 class RoundStore:
-    """Completed rounds saved durably as Parquet, so a stopped run can resume.
-
-    Round ``r`` is written to ``<path>/round=r``; only after that write succeeds
-    is a marker written to ``<path>/_committed/round=r``. A round without a
-    marker is rewritten on resume.
+    """Each round's product written as Parquet under ``path``.
+
+    Round ``r`` writes ``y_r = A x_(r-1)`` to ``<path>/round=r`` in one Spark
+    job that also observes its row count and sum of squares, so the norm costs
+    no extra pass; ``x_r`` is read back as ``y_r / |y_r|``. The written table
+    cuts the lineage and survives lost executors. With ``durable=True`` a
+    marker holding the round's figures is written after the round, and a new
+    run resumes after the last marked round.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, durable: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.durable = durable
+
+    def write_product(self, r: int, y: DataFrame) -> tuple[int, float | None]:
+        seen = Observation(f"round_{r}")
+        observed = y.select("id", "score").observe(
+            seen, F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("score") * F.col("score")).alias("sumsq"))
+        observed.write.mode("overwrite").parquet(f"{self.path}/round={r}")
+        figures = seen.get
+        return int(figures.get("rows") or 0), figures.get("sumsq")
+
+    def vector(self, r: int, norm: float | None) -> DataFrame:
+        y = self.spark.read.parquet(f"{self.path}/round={r}").select("id", "score")
+        if not norm:
+            return y
+        return y.select("id", (F.col("score") / F.lit(norm)).alias("score"))
+
+    def commit(self, stats: RoundStats) -> None:
+        if not self.durable:
+            return
+        marker = self.spark.createDataFrame(
+            [(stats.round, stats.rows, stats.norm, stats.change)],
+            "round bigint, rows bigint, norm double, change double")
+        marker.write.mode("overwrite").parquet(f"{self.path}/_committed/r={stats.round}")
 
-    def last_round(self) -> int:
+    def last_round(self) -> RoundStats | None:
+        if not self.durable:
+            return None
         try:
             marks = self.spark.read.parquet(f"{self.path}/_committed")
         except AnalysisException:
-            return 0
-        last = marks.agg(F.max("round")).first()[0]
-        return int(last) if last is not None else 0
-
-    def save(self, r: int, x: DataFrame, stats: RoundStats) -> DataFrame:
-        x.select("id", "score").write.mode("overwrite").parquet(f"{self.path}/round={r}")
-        marker = self.spark.createDataFrame(
-            [(stats.rows, stats.norm, stats.change)], "rows bigint, norm double, change double")
-        marker.write.mode("overwrite").parquet(f"{self.path}/_committed/round={r}")
-        return self.load(r)
-
-    def load(self, r: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/round={r}").select("id", "score")
+            return None
+        last = marks.orderBy(F.col("round").desc()).limit(1).collect()
+        if not last:
+            return None
+        row = last[0]
+        return RoundStats(int(row["round"]), int(row["rows"]), row["norm"], row["change"])
 
 
 class StopAfterRound(Exception):
@@ -142,30 +168,32 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
     Returns the final vector and the number of the last round run. A vector
     that becomes empty stays empty; a zero norm leaves the product unscaled.
     With ``tolerance`` the run stops after the first round whose L1 change is
-    below it. With ``store`` each round is saved and a rerun resumes after the
-    last saved round.
+    below it. Rounds are written to ``store`` (a fresh folder under the shared
+    checkpoint folder by default); a durable store lets a rerun resume after
+    the last completed round.
     """
-    matrix = LinkMatrix.prepare(edges, hot_share)
-    first = 1
+    spark = edges.sparkSession
+    if store is None:
+        store = RoundStore(spark, new_job_dir(spark, "power_iteration"), durable=False)
     x = start.select("id", "score")
-    if store is not None and store.last_round() > 0:
-        first = min(store.last_round(), rounds) + 1
-        x = store.load(first - 1)
+    first = 1
+    resumed = store.last_round()
+    if resumed is not None:
+        first = min(resumed.round, rounds) + 1
+        x = store.vector(resumed.round, resumed.norm)
+        if resumed.rows == 0:
+            return x, resumed.round
     done = first - 1
     need_change = track_change or tolerance is not None
+    matrix = LinkMatrix.prepare(edges, hot_share) if first <= rounds else None
     try:
         for r in range(first, rounds + 1):
-            y = cut_lineage(multiply(matrix, x, shift))
-            count, norm = y.agg(F.count(F.lit(1)),
-                                F.sqrt(F.sum(F.col("score") * F.col("score")))).first()
-            if norm:
-                new_x = y.select("id", (F.col("score") / F.lit(norm)).alias("score"))
-            else:
-                new_x = y
+            count, sumsq = store.write_product(r, multiply(matrix, x, shift))
+            norm = math.sqrt(sumsq) if count else None
+            new_x = store.vector(r, norm)
             change = l1_change(new_x, x) if (need_change and count) else None
-            stats = RoundStats(r, int(count), float(norm) if count else None, change)
-            if store is not None:
-                new_x = store.save(r, new_x, stats)
+            stats = RoundStats(r, count, norm, change)
+            store.commit(stats)
             x, done = new_x, r
             if on_round:
                 on_round(stats)
@@ -173,14 +201,15 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
                 raise StopAfterRound(r)
             if count == 0:
                 # Once empty, every later product is empty too.
-                for later in range(r + 1, rounds + 1 if tolerance is None else r + 1):
-                    if on_round:
+                if on_round and tolerance is None:
+                    for later in range(r + 1, rounds + 1):
                         on_round(RoundStats(later, 0, None, None))
                 break
             if tolerance is not None and change is not None and change < tolerance:
                 break
     finally:
-        matrix.release()
+        if matrix is not None:
+            matrix.release()
     return x, done
 
 

@@ -11,20 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrank.functions.parse import link_tokens, strip_blanks
+from flowrank.functions.parse import link_tokens
 
 
 def _tokenised(lines: DataFrame) -> DataFrame:
     ids, valid = link_tokens("line")
     return lines.select("file_name", "line_no", "line",
                         ids.alias("ids"), valid.alias("valid"),
-                        (strip_blanks("line") == "").alias("blank"))
+                        F.col("line").rlike(r"^[ \t]*$").alias("blank"))
 
 
 def link_rows(lines: DataFrame) -> DataFrame:
     """Valid lines as (src, targets ARRAY<BIGINT>), one row per line."""
-    return (_tokenised(lines)
-            .where("valid")
+    _, valid = link_tokens("line")
+    ids, _ = link_tokens("line")
+    return (lines.where(valid)
+            .select(ids.alias("ids"))
             .select(F.col("ids")[0].alias("src"),
                     F.slice("ids", 2, F.size("ids")).alias("targets")))
 
@@ -33,8 +35,11 @@ def to_edges(rows: DataFrame) -> DataFrame:
     """Flatten (src, targets) rows to one (src, dst) row per link.
 
     Repeated targets and self-links stay; a row with no targets gives nothing.
+    The outer form plus a NULL filter keeps the optimizer from re-deriving the
+    target array in an extra filter before the explode.
     """
-    return rows.select("src", F.explode("targets").alias("dst"))
+    return (rows.select("src", F.explode_outer("targets").alias("dst"))
+            .where(F.col("dst").isNotNull()))
 
 
 def read_edges(lines: DataFrame) -> DataFrame:
