@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flowrank.operators import stats
 from flowrank.operators.windows import (sequence_window_stats, sliding_window_stats,
                                         tumbling_window_stats)
-from flowrank.sources.feed import distinct_readings, read_feed, valid_readings
+from flowrank.sources.feed import (distinct_readings, first_copy_columns, first_copy_keys,
+                                  read_feed, valid_readings)
 from flowrank.sources.lines import table_path
 
 TABLE = "number_feed"
@@ -46,10 +47,10 @@ def feed_stats_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     per-feed aggregate then sees one row per reading.
     """
     feed = _feed(spark, folder)
-    first = F.min(F.when(F.col("value").isNotNull(), F.struct("arrival_ts", "event_ts", "value")))
-    per_reading = (feed.groupBy("feed_id", "seq")
-                   .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
-                   .select("feed_id", "copies", F.col("first.value").alias("value")))
+    with_value = feed.withColumn("arrival_ts", F.when(F.col("value").isNotNull(), F.col("arrival_ts")))
+    per_reading = (with_value.groupBy("feed_id", "seq")
+                   .agg(F.count(F.lit(1)).alias("copies"), *first_copy_keys())
+                   .select("feed_id", "copies", first_copy_columns()[1]))
     return per_reading.groupBy("feed_id").agg(
         F.sum("copies").alias("delivered_rows"),
         F.count("value").alias("readings"),

@@ -8,9 +8,13 @@ SELECT count(*) AS rows, count(*) - count(value) AS null_values, max(value) AS m
 FROM number_feed"""
 
 PER_FEED_READING_STATS_SQL = """
-WITH r AS (SELECT feed_id, seq, count(*) AS copies,
-                  min({'a': arrival_ts, 'e': event_ts, 'v': value}) FILTER (WHERE value IS NOT NULL).v AS value
-           FROM number_feed GROUP BY feed_id, seq)
+WITH c AS (SELECT feed_id, seq, value, arrival_ts,
+                  min(CASE WHEN value IS NOT NULL THEN arrival_ts END)
+                    OVER (PARTITION BY feed_id, seq) AS first_arrival
+           FROM number_feed),
+r AS (SELECT feed_id, seq, count(*) AS copies,
+             min(value) FILTER (WHERE arrival_ts = first_arrival) AS value
+      FROM c GROUP BY feed_id, seq)
 SELECT feed_id, sum(copies)::BIGINT AS delivered_rows, count(value) AS readings,
        max(value) AS max_value, avg(value) AS mean_value, count(DISTINCT value) AS distinct_values
 FROM r GROUP BY feed_id"""
@@ -30,14 +34,23 @@ SELECT feed_id, seq, count(*) AS copies, min(arrival_ts) AS first_arrival_ts,
        max(arrival_ts) AS last_arrival_ts
 FROM number_feed GROUP BY feed_id, seq HAVING count(*) >= 2"""
 
-# A reading is the earliest copy of a (feed_id, seq): smallest arrival, then
-# event time, then value, among the copies that qualify.
-_FIRST = "min({'a': arrival_ts, 'e': event_ts, 'v': value})"
+
+
+def _first_copies(condition: str) -> str:
+    """One row per (feed_id, seq) among rows meeting ``condition``: its first delivered copy.
+
+    Copies are ranked by arrival; among those that arrived first, the smallest
+    value and the earliest event time stand for the reading.
+    """
+    return f"""
+(SELECT feed_id, seq, min(event_ts) AS event_ts, min(value) AS value, min(arrival_ts) AS arrival_ts
+ FROM (SELECT *, min(arrival_ts) OVER (PARTITION BY feed_id, seq) AS first_arrival
+       FROM number_feed WHERE {condition})
+ WHERE arrival_ts = first_arrival GROUP BY feed_id, seq)"""
+
 
 # One row per reading with event time and value present.
-_READINGS = f"""
-(SELECT feed_id, seq, {_FIRST}.e AS event_ts, {_FIRST}.v AS value, {_FIRST}.a AS arrival_ts
- FROM number_feed WHERE event_ts IS NOT NULL AND value IS NOT NULL GROUP BY feed_id, seq)"""
+_READINGS = _first_copies("event_ts IS NOT NULL AND value IS NOT NULL")
 
 
 def _windows(source: str, time_col: str, keys: str, size_panes: int, stats: str) -> str:
@@ -73,8 +86,7 @@ SELECT feed_id, window_start AS minute_start, readings, max_value, mean_value FR
     "count(*) AS readings, max(value) AS max_value, avg(value) AS mean_value")})"""
 
 SEQUENCE_WINDOW_MEAN_PER_FEED_SQL = f"""
-WITH r AS (SELECT feed_id, seq, {_FIRST}.v AS value FROM number_feed
-           WHERE value IS NOT NULL GROUP BY feed_id, seq),
+WITH r AS {_first_copies("value IS NOT NULL")},
 w AS (SELECT feed_id, (floor(seq / 10)::BIGINT + k + 1) * 60 AS window_end, value
       FROM r, range(0, 3) t(k))
 SELECT feed_id, window_end::BIGINT AS window_end, count(*) AS readings, avg(value) AS mean_value

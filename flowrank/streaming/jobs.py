@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from flowrank.operators.windows import window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
-from flowrank.sources.feed import first_copy
+from flowrank.sources.feed import first_copy_columns, first_copy_keys
 from flowrank.streaming.sinks import ChangelogSink, NewKeyAppend, VersionedTable
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
@@ -120,7 +120,7 @@ def _is_valid() -> F.Column:
 
 
 def first_copies(feed: DataFrame) -> DataFrame:
-    """Per (feed_id, seq): the earliest valid copy, and when the key was first and last seen.
+    """Per (feed_id, seq): the first delivered valid copy, and when the key was first and last seen.
 
     ``current_timestamp()`` is the micro-batch time (recorded in the offset
     log, so a rerun of a batch sees the same value); its minimum and maximum
@@ -128,11 +128,10 @@ def first_copies(feed: DataFrame) -> DataFrame:
     """
     seen = feed.where(_is_valid()).withColumn("seen", F.current_timestamp())
     return (seen.groupBy("feed_id", "seq")
-            .agg(first_copy().alias("first"),
+            .agg(*first_copy_keys(),
                  F.min("seen").alias("first_seen"),
                  F.max("seen").alias("last_seen"))
-            .select("feed_id", "seq", "first.event_ts", "first.value", "first.arrival_ts",
-                    "first_seen", "last_seen"))
+            .select("feed_id", "seq", *first_copy_columns(), "first_seen", "last_seen"))
 
 
 def start_quarantine(feed: DataFrame, path: str, checkpoint: str,

@@ -123,10 +123,18 @@ def test_ingest_deduplicates_across_batches_and_restarts(spark, tmp_path):
     keys = [(r["feed_id"], r["seq"]) for r in got]
     assert len(keys) == len(set(keys))
     valid = [r for r in rows if r[2] is not None and r[4] is not None]
+    # Earliest arrival; among the copies that arrived then, the earliest event
+    # time and the smallest value.
+    first_arrival: dict = {}
+    for r in valid:
+        k = (r[0], r[1])
+        first_arrival[k] = min(first_arrival.get(k, r[3]), r[3])
     first_copy = {}
     for r in valid:
         k = (r[0], r[1])
-        first_copy[k] = min(first_copy.get(k, (r[3], r[2], r[4])), (r[3], r[2], r[4]))
+        if r[3] == first_arrival[k]:
+            _, event, value = first_copy.get(k, (r[3], r[2], r[4]))
+            first_copy[k] = (r[3], min(event, r[2]), min(value, r[4]))
     assert {(r["feed_id"], r["seq"]): (r["arrival_ts"], r["event_ts"], r["value"])
             for r in got} == first_copy
     bad = spark.read.parquet(quarantine).count()
