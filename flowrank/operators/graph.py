@@ -61,18 +61,23 @@ def attach_labels(vector: DataFrame, nodes: DataFrame) -> DataFrame:
 def degrees(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
     """Out-degree, in-degree and node membership of every id that appears anywhere.
 
-    The three inputs are counted separately (map-side) and then combined by one
-    union and one aggregate instead of two full outer joins.
+    Each link is read once and emitted once per role (as its source's
+    out-link and its target's in-link); with the node ids this is one union and
+    one aggregate, combined map-side, instead of two aggregates and two full
+    outer joins.
     """
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    nodes = node_ids.select("id", F.lit(True).alias("labelled"))
-    combined = out_deg.unionByName(in_deg, allowMissingColumns=True) \
-                      .unionByName(nodes, allowMissingColumns=True)
-    return (combined.groupBy("id")
-            .agg(F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("out_degree"),
-                 F.coalesce(F.sum("in_degree"), F.lit(0)).cast("bigint").alias("in_degree"),
-                 F.coalesce(F.max("labelled"), F.lit(False)).alias("labelled")))
+    roles = F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"))))
+    ends = edges.select(roles.alias("e")).select(
+        "e.id", F.col("e.o").alias("out_links"), F.col("e.i").alias("in_links"),
+        F.lit(False).alias("node"))
+    nodes = node_ids.select("id", F.lit(0).alias("out_links"), F.lit(0).alias("in_links"),
+                            F.lit(True).alias("node"))
+    return (ends.unionByName(nodes).groupBy("id")
+            .agg(F.sum("out_links").cast("bigint").alias("out_degree"),
+                 F.sum("in_links").cast("bigint").alias("in_degree"),
+                 F.max("node").alias("labelled")))
 
 
 def dangling_targets(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
@@ -87,34 +92,38 @@ def dangling_targets(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
     return per_target.join(node_ids.select("id"), "id", "left_anti")
 
 
-def graph_profile(spark: SparkSession, edges: DataFrame, link_rows: DataFrame,
-                  node_ids: DataFrame, invalid_lines: DataFrame) -> DataFrame:
+def graph_profile(spark: SparkSession, edges: DataFrame, node_ids: DataFrame,
+                  invalid_lines: DataFrame) -> DataFrame:
     """One row describing the graph.
 
     Columns: nodes, links, distinct_links, self_links, linking_pages,
-    dead_end_nodes, links_to_unknown, invalid_lines. Each figure is an
-    aggregate of its own, combined as scalar subqueries (no joins of the
-    one-row results).
+    dead_end_nodes, links_to_unknown, invalid_lines. Three aggregates feed it
+    as scalar subqueries: the per-id degree table, the (source, target) pair
+    counts and the invalid lines.
     """
-    def scalar(df: DataFrame, expr) -> F.Column:
-        return df.select(expr).scalar()
-
-    sources = edges.select("src").distinct()
-    nodes = scalar(node_ids, F.count(F.lit(1)))
-    links = scalar(edges, F.count(F.lit(1)))
-    pairs = scalar(edges.select("src", "dst").distinct(), F.count(F.lit(1)))
-    self_links = scalar(edges, F.count_if(F.col("src") == F.col("dst")))
-    linking = scalar(sources, F.count(F.lit(1)))
-    dead_ends = scalar(node_ids.join(sources.withColumnRenamed("src", "id"), "id", "left_anti"),
-                       F.count(F.lit(1)))
-    unknown = scalar(edges.join(node_ids.withColumnRenamed("id", "dst"), "dst", "left_anti"),
-                     F.count(F.lit(1)))
-    invalid = scalar(invalid_lines, F.count(F.lit(1)))
+    per_id = degrees(edges, node_ids).agg(
+        F.count_if("labelled").alias("nodes"),
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("links"),
+        F.count_if(F.col("out_degree") > 0).alias("linking_pages"),
+        F.count_if(F.col("labelled") & (F.col("out_degree") == 0)).alias("dead_end_nodes"),
+        F.coalesce(F.sum(F.when(~F.col("labelled"), F.col("in_degree"))), F.lit(0))
+         .alias("links_to_unknown"))
+    pairs = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("distinct_links"),
+                  F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))), F.lit(0))
+                   .alias("self_links")))
+    invalid = invalid_lines.select(F.count(F.lit(1))).scalar()
+    # One subquery per aggregate, each returning its figures as one struct.
+    ids = per_id.select(F.struct(*per_id.columns)).scalar()
+    links = pairs.select(F.struct(*pairs.columns)).scalar()
+
+    def pick(figures: F.Column, name: str) -> F.Column:
+        return figures.getField(name).cast("bigint").alias(name)
+
     return spark.range(1).select(
-        nodes.alias("nodes"), links.alias("links"), pairs.alias("distinct_links"),
-        self_links.alias("self_links"), linking.alias("linking_pages"),
-        dead_ends.alias("dead_end_nodes"), unknown.alias("links_to_unknown"),
-        invalid.alias("invalid_lines"))
+        pick(ids, "nodes"), pick(ids, "links"), pick(links, "distinct_links"),
+        pick(links, "self_links"), pick(ids, "linking_pages"), pick(ids, "dead_end_nodes"),
+        pick(ids, "links_to_unknown"), invalid.cast("bigint").alias("invalid_lines"))
 
 
 def label_conflicts(label_rows: DataFrame) -> DataFrame:

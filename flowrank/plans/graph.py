@@ -121,8 +121,7 @@ def dangling_link_targets(spark: SparkSession, folder: str) -> DataFrame:
 def graph_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row of graph figures: nodes, links, repeats, self-links, dead ends, bad lines."""
     link_lines = lines(spark, folder, LINKS)
-    rows = links.link_rows(link_lines)
-    return g.graph_profile(spark, links.to_edges(rows), rows, node_ids_of(spark, folder),
+    return g.graph_profile(spark, links.read_edges(link_lines), node_ids_of(spark, folder),
                            links.invalid_link_lines(link_lines))
 
 
