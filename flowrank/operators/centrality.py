@@ -246,3 +246,24 @@ def walk_scores(edges: DataFrame, vector: DataFrame, steps: int = 1,
     for _ in range(steps):
         x = cut_lineage(matvec(edges, x, "auto", keep))
     return x
+
+
+def most_central(edges: DataFrame, nodes: DataFrame, k: int = 1, iterations: int = 9) -> DataFrame:
+    """The ``k`` most central pages with labels: ``rank, id, label, score``.
+
+    Ranked by score rounded to 9 decimals, descending, then by lower id.
+    """
+    from flowrank.operators.graph import attach_labels
+    from flowrank.operators.ranking import score_order, top_k
+
+    x = eigenvector_centrality(edges, nodes.select("id"), iterations)
+    best = top_k(x, k, score_order())
+    return attach_labels(best, nodes).select("rank", "id", "label", "score")
+
+
+def top_walk_score(edges: DataFrame, vector: DataFrame, steps: int = 1) -> DataFrame:
+    """The page with the largest positive ``(A^steps x)[i]`` (ties: lower id), or no row."""
+    from flowrank.operators.ranking import score_order, top_k
+
+    y = walk_scores(edges, vector, steps, keep="endpoints")
+    return top_k(y.where(F.col("score") > 0), 1, score_order(digits=None), rank_col=None)

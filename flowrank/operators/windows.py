@@ -118,3 +118,26 @@ def window_stats_stream(df: DataFrame, time_col: str, value: str = "value",
             .select(*keys, F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "rows", "max_value", "mean_value"))
+
+
+def sliding_max(df: DataFrame, time_col: str, value: str = "value", size_seconds: int = 180,
+                slide_seconds: int = 60, keys: list[str] | None = None) -> DataFrame:
+    """Maximum per sliding window (``window_start, window_end, rows, max_value``).
+
+    Works on batch frames (pane-based) and on streaming frames (state store).
+    """
+    if df.isStreaming:
+        stats = window_stats_stream(df, time_col, value, keys, size_seconds, slide_seconds)
+    else:
+        stats = sliding_window_stats(df, time_col, value, keys, size_seconds, slide_seconds)
+    return stats.drop("mean_value")
+
+
+def sliding_mean(df: DataFrame, time_col: str, value: str = "value", size_seconds: int = 180,
+                 slide_seconds: int = 60, keys: list[str] | None = None) -> DataFrame:
+    """Mean over the rows of each sliding window, not a mean of batch means."""
+    if df.isStreaming:
+        stats = window_stats_stream(df, time_col, value, keys, size_seconds, slide_seconds)
+    else:
+        stats = sliding_window_stats(df, time_col, value, keys, size_seconds, slide_seconds)
+    return stats.drop("max_value")

@@ -41,3 +41,10 @@ def invalid_label_lines(lines: DataFrame) -> DataFrame:
     return (_parsed(lines)
             .where(F.col("id").isNull())
             .select("file_name", "line_no", "line"))
+
+
+def read_labels(spark, paths) -> DataFrame:
+    """Read label text files as the node set (id, label)."""
+    from flowrank.sources.lines import read_line_files
+
+    return read_nodes(read_line_files(spark, paths))

@@ -52,3 +52,11 @@ def invalid_link_lines(lines: DataFrame) -> DataFrame:
     return (_tokenised(lines)
             .where(~F.col("valid") & ~F.col("blank"))
             .select("file_name", "line_no", "line"))
+
+
+def read_adjacency(spark, paths) -> DataFrame:
+    """Read adjacency text files (one or many shards) as (src, neighbors, out_degree)."""
+    from flowrank.operators.graph import adjacency
+    from flowrank.sources.lines import read_line_files
+
+    return adjacency(link_rows(read_line_files(spark, paths)))

@@ -49,3 +49,14 @@ def invalid_decimal_lines(lines: DataFrame) -> DataFrame:
     return (with_decimal_value(lines)
             .where(F.col("value").isNull())
             .select("file_name", "line_no", "line"))
+
+
+def read_numbers(spark, paths, dtype: str = "bigint") -> DataFrame:
+    """Read number text files: valid lines as (file_name, line_no, value).
+
+    ``dtype`` "bigint" applies the integer rule, "double" the decimal rule.
+    """
+    from flowrank.sources.lines import read_line_files
+
+    lines = read_line_files(spark, paths)
+    return decimal_values(lines) if dtype == "double" else integer_values(lines)

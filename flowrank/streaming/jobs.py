@@ -41,8 +41,9 @@ LATEST_READING_SCHEMA = StructType([
     StructField("readings", LongType())])
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict,
-           sink=None, path: str | None = None) -> StreamingQuery:
+def start_stream(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict = EVERY_MINUTE,
+                 sink=None, path: str | None = None) -> StreamingQuery:
+    """Start ``df`` with a checkpoint: into ``sink`` (``foreachBatch``) or as Parquet at ``path``."""
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if sink is not None:
@@ -67,7 +68,7 @@ def start_arrival_windows(feed: DataFrame, out: str, checkpoint: str,
     """Start the sliding arrival-window query; results go to a changelog sink."""
     sink = ChangelogSink(out)
     windows = arrival_window_stats(feed, keys, watermark)
-    return _start(windows, "arrival_windows", checkpoint, "update", trigger, sink), sink
+    return start_stream(windows, "arrival_windows", checkpoint, "update", trigger, sink), sink
 
 
 def replay_windows(lines: DataFrame, decimal: bool = False) -> DataFrame:
@@ -89,7 +90,7 @@ def start_replay_windows(lines: DataFrame, out: str, checkpoint: str, decimal: b
                          trigger: dict = EVERY_MINUTE) -> tuple[StreamingQuery, ChangelogSink]:
     """Start the number-file replay windows; results go to a changelog sink."""
     sink = ChangelogSink(out)
-    return _start(replay_windows(lines, decimal), "replay_windows", checkpoint, "update",
+    return start_stream(replay_windows(lines, decimal), "replay_windows", checkpoint, "update",
                   trigger, sink), sink
 
 
@@ -104,7 +105,7 @@ def start_distinct_count(feed: DataFrame, out: str, checkpoint: str,
     distinct = feed.select("feed_id", "value").dropDuplicates(["feed_id", "value"])
     counts = distinct.groupBy("feed_id").agg(F.count("value").alias("distinct_count"))
     sink = ChangelogSink(out)
-    return _start(counts, "distinct_count", checkpoint, "update", trigger, sink), sink
+    return start_stream(counts, "distinct_count", checkpoint, "update", trigger, sink), sink
 
 
 READING_COLUMNS = ["feed_id", "seq", "event_ts", "value", "arrival_ts"]
@@ -137,7 +138,7 @@ def first_copies(feed: DataFrame) -> DataFrame:
 def start_quarantine(feed: DataFrame, path: str, checkpoint: str,
                      trigger: dict = EVERY_MINUTE) -> StreamingQuery:
     """Append feed rows without event time or value to a Parquet quarantine (exactly once)."""
-    return _start(feed.where(~_is_valid()), "quarantine", checkpoint, "append", trigger, path=path)
+    return start_stream(feed.where(~_is_valid()), "quarantine", checkpoint, "append", trigger, path=path)
 
 
 def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -149,7 +150,7 @@ def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
     arrival in that batch; repeats and later redeliveries add nothing.
     """
     ckpt = checkpoint.rstrip("/")
-    readings = _start(first_copies(feed), "readings", f"{ckpt}/readings", "update", trigger,
+    readings = start_stream(first_copies(feed), "readings", f"{ckpt}/readings", "update", trigger,
                       NewKeyAppend(table, READING_COLUMNS))
     bad = start_quarantine(feed, quarantine, f"{ckpt}/quarantine", trigger)
     return [readings, bad]
@@ -195,7 +196,7 @@ def start_latest_reading(feed: DataFrame, table: str, checkpoint: str,
     is complete after every batch and a rerun merges no batch twice.
     """
     versioned = VersionedTable(table, ["feed_id"], LATEST_READING_SCHEMA)
-    query = _start(first_copies(feed), "latest_reading", checkpoint, "update", trigger,
+    query = start_stream(first_copies(feed), "latest_reading", checkpoint, "update", trigger,
                    LatestReadingUpsert(versioned))
     return query, versioned
 
@@ -218,7 +219,7 @@ def event_windows_with_watermark(feed: DataFrame, delay: str = "10 minutes") ->
 def start_event_windows(feed: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
                         trigger: dict = EVERY_MINUTE) -> StreamingQuery:
     """Start the watermarked event-window query; closed windows append to Parquet."""
-    return _start(event_windows_with_watermark(feed, delay), "event_windows", checkpoint,
+    return start_stream(event_windows_with_watermark(feed, delay), "event_windows", checkpoint,
                   "append", trigger, path=path)
 
 
