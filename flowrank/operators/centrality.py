@@ -63,11 +63,18 @@ class LinkMatrix:
                    .where(F.col("count") > F.greatest(total, F.lit(1))).select("dst").collect()]
         if not hot:
             cold = links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-            return cls(cold, None, [], [cold, links])
+            cold.count()
+            links.unpersist()
+            return cls(cold, None, [], [cold])
         is_hot = F.col("dst").isin(hot)
         cold = links.where(~is_hot).repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
         hot_links = links.where(is_hot).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(cold, hot_links, hot, [cold, hot_links, links])
+        cold.count()
+        hot_links.count()
+        # The split copies are materialised, so the full copy can go: the
+        # cache holds each link once.
+        links.unpersist()
+        return cls(cold, hot_links, hot, [cold, hot_links])
 
     def product_terms(self, x: DataFrame) -> DataFrame:
         """The terms ``(id = i, score = x[j])`` of ``A x``, one per link ``i -> j``."""

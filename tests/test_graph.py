@@ -127,3 +127,23 @@ def test_in_neighbors_cogroup_and_degrees(spark):
     dangling = {r["id"]: (r["links"], r["linking_pages"])
                 for r in g.dangling_targets(edge_frame(spark, [(1, 5), (2, 5), (2, 5)]), ids).collect()}
     assert dangling == {5: (3, 2)}
+
+
+def test_centrality_independent_of_partitioning_and_order(spark):
+    import random
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(0, 40), rng.randint(0, 40)) for _ in range(300)]
+    nodes = _nodes(spark, list(range(0, 41)))
+    base = as_dict(eigenvector_centrality(edge_frame(spark, pairs), nodes, 9))
+    shuffled = pairs[:]
+    rng.shuffle(shuffled)
+    other = edge_frame(spark, shuffled).repartition(13)
+    assert as_dict(eigenvector_centrality(other, nodes.repartition(3), 9)) == \
+        pytest.approx(base, rel=1e-12)
+
+
+def test_normalised_rounds_have_unit_length(spark):
+    edges = edge_frame(spark, [(i, (i * 3 + 1) % 20) for i in range(20)] + [(1, 1), (2, 5)])
+    x = eigenvector_centrality(edges, _nodes(spark, list(range(20))), 4)
+    assert sum(v * v for v in as_dict(x).values()) == pytest.approx(1.0)
