@@ -21,7 +21,6 @@ from typing import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from flowrank.operators.linalg import uniform_vector
 from flowrank.session import cut_lineage, new_job_dir
@@ -119,10 +118,19 @@ class RoundStore:
     run resumes after the last marked round.
     """
 
+    MARKER_SCHEMA = "round bigint, rows bigint, norm double, change double"
+
     def __init__(self, spark: SparkSession, path: str, durable: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
         self.durable = durable
+        if durable:
+            # Appending nothing creates the marker folder once, so it can be read.
+            spark.createDataFrame([], self.MARKER_SCHEMA).write.mode("append").parquet(self._marks)
+
+    @property
+    def _marks(self) -> str:
+        return f"{self.path}/_committed"
 
     def write_product(self, r: int, y: DataFrame) -> tuple[int, float | None]:
         seen = Observation(f"round_{r}")
@@ -143,17 +151,14 @@ class RoundStore:
         if not self.durable:
             return
         marker = self.spark.createDataFrame(
-            [(stats.round, stats.rows, stats.norm, stats.change)],
-            "round bigint, rows bigint, norm double, change double")
-        marker.write.mode("overwrite").parquet(f"{self.path}/_committed/r={stats.round}")
+            [(stats.round, stats.rows, stats.norm, stats.change)], self.MARKER_SCHEMA)
+        # A rerun of a round appends the same marker again; readers take the largest round.
+        marker.write.mode("append").parquet(self._marks)
 
     def last_round(self) -> RoundStats | None:
         if not self.durable:
             return None
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_committed")
-        except AnalysisException:
-            return None
+        marks = self.spark.read.schema(self.MARKER_SCHEMA).parquet(self._marks)
         last = marks.orderBy(F.col("round").desc()).limit(1).collect()
         if not last:
             return None

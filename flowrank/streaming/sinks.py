@@ -56,16 +56,24 @@ class VersionedTable:
     no batch is merged twice.
     """
 
+    MARKER_SCHEMA = "version bigint"
+
     def __init__(self, path: str, keys: list[str], schema: StructType):
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self._marks_ready = False
+
+    def _marks(self, spark: SparkSession) -> str:
+        marks = f"{self.path}/_committed"
+        if not self._marks_ready:
+            # Appending nothing creates the marker folder once, so it can be read.
+            spark.createDataFrame([], self.MARKER_SCHEMA).write.mode("append").parquet(marks)
+            self._marks_ready = True
+        return marks
 
     def _latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
-        try:
-            marks = spark.read.parquet(f"{self.path}/_committed")
-        except AnalysisException:
-            return None
+        marks = spark.read.schema(self.MARKER_SCHEMA).parquet(self._marks(spark))
         if below is not None:
             marks = marks.where(F.col("version") < below)
         return marks.agg(F.max("version")).first()[0]
@@ -90,8 +98,8 @@ class VersionedTable:
         merged = old.join(updates.select(*self.keys), self.keys, "left_anti") \
                     .unionByName(changed.select(*cols))
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
-             .parquet(f"{self.path}/_committed/v={batch_id}")
+        spark.createDataFrame([(batch_id,)], self.MARKER_SCHEMA).write.mode("append") \
+             .parquet(self._marks(spark))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch, batch_id)
