@@ -3,8 +3,9 @@
 Each job reads its table's files as a stream with a declared schema, keeps its
 checkpoint and output in a fresh folder under the shared checkpoint folder,
 processes everything present (``availableNow``) and returns the final table
-read back from the sink. In production the same ``start_*`` functions run on
-the default 60-second trigger.
+read back from the sink. Deployed, the same ``start_*`` functions keep running
+on their default 60-second processing-time trigger; both triggers give the same
+final table, because results do not depend on micro-batch boundaries.
 """
 
 from __future__ import annotations
