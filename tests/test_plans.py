@@ -48,3 +48,19 @@ def test_round_plan_does_not_grow(spark):
         x = y
     matrix.release()
     assert max(sizes) - min(sizes) < 200
+
+
+def test_reading_aggregates_are_hash_based(spark, small_tables):
+    for df in (feed.feed_stats_by_feed(spark, small_tables),
+               feed.feed_event_window_stats_by_feed(spark, small_tables),
+               feed.feed_sequence_sliding_mean(spark, small_tables)):
+        text = _plan(df)
+        assert "SortAggregate" not in text and "HashAggregate" in text
+
+
+def test_link_parsing_stays_in_generated_code(spark, small_tables):
+    from flowrank.plans.graph import edges_of
+
+    text = _plan(edges_of(spark, small_tables))
+    assert "lambdafunction" not in text
+    assert "regexp_replace" not in text
