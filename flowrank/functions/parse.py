@@ -34,6 +34,11 @@ def strip_blanks(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
 
 
+def trim_blanks(c: Column | str) -> Column:
+    """Like :func:`strip_blanks`, as a plain trim (cheaper than a regular expression)."""
+    return F.trim(_col(c), F.lit(" \t"))
+
+
 def strict_bigint(c: Column | str) -> Column:
     """The line as a signed 64-bit integer, or NULL if it is not exactly one.
 
@@ -41,21 +46,16 @@ def strict_bigint(c: Column | str) -> Column:
     junk, blanks, non-ASCII digits and values outside 64 bits give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(INTEGER_LINE), strip_blanks(c).try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_LINE), trim_blanks(c).try_cast("bigint"))
 
 
 def finite_double(c: Column | str) -> Column:
     """The line as a finite double, or NULL if it is not a plain decimal number."""
     c = _col(c)
-    value = strip_blanks(c).try_cast("double")
+    value = trim_blanks(c).try_cast("double")
     return F.when(c.rlike(DECIMAL_LINE) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def trim_blanks(c: Column | str) -> Column:
-    """Like :func:`strip_blanks`, as a plain trim (cheaper than a regular expression)."""
-    return F.trim(_col(c), F.lit(" \t"))
-
-
 def link_tokens(c: Column | str) -> tuple[Column, Column]:
     """Split an adjacency line into page ids.
 

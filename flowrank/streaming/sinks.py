@@ -38,13 +38,16 @@ class ChangelogSink:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession, keys: list[str], schema: StructType) -> DataFrame:
-        """The latest row of every key: one aggregate, combined map-side."""
+        """The latest row of every key: one hash aggregate, combined map-side.
+
+        A key appears at most once per batch, so taking each value column at
+        the key's largest batch id picks every column from the same row.
+        """
         with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
         rows = read_or_empty(spark, self.path, with_batch)
         values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-        return (rows.groupBy(*keys).agg(latest)
-                .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]))
+        latest = [F.max_by(v, F.col("batch_id")).alias(v) for v in values]
+        return rows.groupBy(*keys).agg(*latest).select(*keys, *values)
 
 
 class VersionedTable:
