@@ -73,6 +73,7 @@ _SHIFT_US = 300_000_000_000_000_000
 _VALUE_SHIFT = 2**63
 _TEN20 = 10**20
 _TEN18 = 10**18
+_NO_EVENT = _TEN18 - 1
 
 
 def _dec(c: F.Column) -> F.Column:
@@ -95,7 +96,8 @@ def first_copy_keys() -> list[F.Column]:
     """
     arrival = _dec(F.unix_micros("arrival_ts") + F.lit(_SHIFT_US))
     value = _dec(F.col("value")) + _big(_VALUE_SHIFT)
-    event = _dec(F.unix_micros("event_ts") + F.lit(_SHIFT_US))
+    # A missing event time packs as the largest slot, so it loses to any real one.
+    event = F.coalesce(_dec(F.unix_micros("event_ts") + F.lit(_SHIFT_US)), _big(_NO_EVENT))
     return [F.min(arrival * _big(_TEN20) + value).alias("_first_av"),
             F.min(arrival * _big(_TEN18) + event).alias("_first_ae")]
 
@@ -103,9 +105,10 @@ def first_copy_keys() -> list[F.Column]:
 def first_copy_columns() -> list[F.Column]:
     """Decode :func:`first_copy_keys` into ``event_ts``, ``value`` and ``arrival_ts``."""
     av, ae = F.col("_first_av"), F.col("_first_ae")
-    arrival_us = F.floor(av / _big(_TEN20)).cast("bigint") - F.lit(_SHIFT_US)
+    arrival_us = ((av - F.pmod(av, _big(_TEN20))) / _big(_TEN20)).cast("bigint") - F.lit(_SHIFT_US)
     value = (F.pmod(av, _big(_TEN20)) - _big(_VALUE_SHIFT)).cast("bigint")
-    event_us = F.pmod(ae, _big(_TEN18)).cast("bigint") - F.lit(_SHIFT_US)
+    event_slot = F.pmod(ae, _big(_TEN18)).cast("bigint")
+    event_us = F.when(event_slot != F.lit(_NO_EVENT), event_slot - F.lit(_SHIFT_US))
     return [F.timestamp_micros(event_us).alias("event_ts"), value.alias("value"),
             F.timestamp_micros(arrival_us).alias("arrival_ts")]
 
