@@ -206,3 +206,29 @@ def test_replay_accepts_decimal_rule(spark, tmp_path, decimal):
     jobs.run_to_end(query)
     rows = sink.current(spark, ["file_name", "window_end"], jobs.REPLAY_WINDOW_SCHEMA).collect()
     assert {r["rows"] for r in rows} == ({2} if decimal else {1})
+
+
+def test_latest_reading_upsert_replays_a_batch_once(spark, tmp_path):
+    rows = _feed_rows()
+    files = _stage(spark, tmp_path, rows, FEED_SCHEMA, "number_feed")
+    folder, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    _deliver(files[:2])
+    first, _ = jobs.start_latest_reading(read_feed_stream(spark, folder, max_files_per_trigger=1),
+                                         table, ck, ONCE)
+    jobs.run_to_end(first)
+    # Forget the last commit, as if the job died after merging batch 1: the
+    # restart merges batch 1 again, from the table version before it.
+    last = max(p["batchId"] for p in first.recentProgress)
+    for name in (str(last), f".{last}.crc"):
+        (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
+    _deliver(files[2:])
+    second, versioned = jobs.start_latest_reading(
+        read_feed_stream(spark, folder, max_files_per_trigger=1), table, ck, ONCE)
+    jobs.run_to_end(second)
+    assert min(p["batchId"] for p in second.recentProgress) == last
+    got = {r["feed_id"]: (r["seq"], r["readings"]) for r in versioned.read(spark).collect()}
+    expected: dict = {}
+    for feed, seq, event, _, value in rows:
+        if event is not None and value is not None:
+            expected.setdefault(feed, set()).add(seq)
+    assert got == {f: (max(s), len(s)) for f, s in expected.items()}
