@@ -132,21 +132,40 @@ class RoundStore:
     def _marks(self) -> str:
         return f"{self.path}/_committed"
 
-    def write_product(self, r: int, y: DataFrame) -> tuple[int, float | None]:
+    def write_product(self, r: int, y: DataFrame,
+                      previous: DataFrame | None = None) -> tuple[int, float | None]:
+        """Write ``y_r``; with ``previous`` (``x_(r-1)``) its scores go alongside.
+
+        Carrying the previous vector in the same file (a full outer join on the
+        id) lets :meth:`change` compare the rounds without another join.
+        """
         seen = Observation(f"round_{r}")
-        observed = y.select("id", "score").observe(
-            seen, F.count(F.lit(1)).alias("rows"),
+        if previous is not None:
+            y = y.join(previous.select("id", F.col("score").alias("previous")), "id", "full")
+        else:
+            y = y.withColumn("previous", F.lit(None).cast("double"))
+        observed = y.select("id", "score", "previous").observe(
+            seen, F.count("score").alias("rows"),
             F.sum(F.col("score") * F.col("score")).alias("sumsq"))
         observed.write.mode("overwrite").parquet(f"{self.path}/round={r}")
         figures = seen.get
         return int(figures.get("rows") or 0), figures.get("sumsq")
 
+    def _written(self, r: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/round={r}")
+
     def vector(self, r: int, norm: float | None) -> DataFrame:
-        y = self.spark.read.parquet(f"{self.path}/round={r}").select("id", "score")
+        y = self._written(r).where(F.col("score").isNotNull()).select("id", "score")
         if not norm:
             return y
         return y.select("id", (F.col("score") / F.lit(norm)).alias("score"))
 
+    def change(self, r: int, norm: float | None) -> float | None:
+        """Sum over ids of ``|x_r - x_(r-1)|`` (absent as 0), from round ``r``'s file alone."""
+        now = F.col("score") / F.lit(norm) if norm else F.col("score")
+        diff = F.abs(F.coalesce(now, F.lit(0.0)) - F.coalesce(F.col("previous"), F.lit(0.0)))
+        return self._written(r).agg(F.sum(diff)).first()[0]
+
     def commit(self, stats: RoundStats) -> None:
         if not self.durable:
             return
@@ -200,10 +219,11 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
     matrix = LinkMatrix.prepare(edges, hot_share) if first <= rounds else None
     try:
         for r in range(first, rounds + 1):
-            count, sumsq = store.write_product(r, multiply(matrix, x, shift))
+            count, sumsq = store.write_product(r, multiply(matrix, x, shift),
+                                               x if need_change else None)
             norm = math.sqrt(sumsq) if count else None
             new_x = store.vector(r, norm)
-            change = l1_change(new_x, x) if (need_change and count) else None
+            change = store.change(r, norm) if (need_change and count) else None
             stats = RoundStats(r, count, norm, change)
             store.commit(stats)
             x, done = new_x, r
