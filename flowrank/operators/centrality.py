@@ -99,14 +99,6 @@ def multiply(matrix: LinkMatrix, x: DataFrame, shift: float = 0.0) -> DataFrame:
     return terms.groupBy("id").agg(F.sum("score").alias("score"))
 
 
-def l1_change(new: DataFrame, old: DataFrame) -> float | None:
-    """Sum over ids of ``|new - old|``, an absent id counting as 0."""
-    a = new.select("id", F.col("score").alias("a"))
-    b = old.select("id", F.col("score").alias("b"))
-    diff = F.abs(F.coalesce("a", F.lit(0.0)) - F.coalesce("b", F.lit(0.0)))
-    return a.join(b, "id", "full").agg(F.sum(diff)).first()[0]
-
-
 class RoundStore:
     """Each round's product written as Parquet under ``path``.
 
