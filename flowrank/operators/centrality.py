@@ -282,7 +282,7 @@ def most_central(edges: DataFrame, nodes: DataFrame, k: int = 1, iterations: int
 
     x = eigenvector_centrality(edges, nodes.select("id"), iterations)
     best = top_k(x, k, score_order())
-    return attach_labels(best, nodes).select("rank", "id", "label", "score")
+    return attach_labels(best, nodes, at_most=k).select("rank", "id", "label", "score")
 
 
 def top_walk_score(edges: DataFrame, vector: DataFrame, steps: int = 1) -> DataFrame:

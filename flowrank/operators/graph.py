@@ -53,8 +53,16 @@ def in_neighbors_with_score(edges: DataFrame, vector: DataFrame) -> DataFrame:
         "score")
 
 
-def attach_labels(vector: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add each id's label (NULL for an id that is not a labelled node)."""
+def attach_labels(vector: DataFrame, nodes: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add each id's label (NULL for an id that is not a labelled node).
+
+    ``at_most`` promises that ``vector`` has at most that many rows (a top-k
+    result): its ids are then broadcast to filter the node rows before they
+    are aggregated or shuffled, so a top-10 lookup never moves the whole node
+    table.
+    """
+    if at_most is not None:
+        nodes = nodes.join(F.broadcast(vector.select("id")), "id", "left_semi")
     return vector.join(nodes.select("id", "label"), "id", "left")
 
 

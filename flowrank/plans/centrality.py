@@ -37,7 +37,8 @@ def _centrality(spark: SparkSession, folder: str, job: str, reverse: bool = Fals
 
 def _top_labeled(spark: SparkSession, folder: str, x: DataFrame, k: int) -> DataFrame:
     best = top_k(x, k, score_order())
-    return g.attach_labels(best, nodes_of(spark, folder)).select("rank", "id", "label", "score")
+    return g.attach_labels(best, nodes_of(spark, folder), at_most=k) \
+        .select("rank", "id", "label", "score")
 
 
 def eigenvector_centrality_job(spark: SparkSession, folder: str) -> DataFrame:

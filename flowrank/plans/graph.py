@@ -145,7 +145,8 @@ def score_vector_normalized(spark: SparkSession, folder: str) -> DataFrame:
 def top_pages_labeled(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest start scores (ties by lower id) with their labels."""
     best = top_k(vector_of(spark, folder), 10, score_order(digits=None))
-    return g.attach_labels(best, nodes_of(spark, folder)).select("rank", "id", "label", "score")
+    return g.attach_labels(best, nodes_of(spark, folder), at_most=10) \
+        .select("rank", "id", "label", "score")
 
 
 def page_in_links_with_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,8 @@ def test_link_parsing_stays_in_generated_code(spark, small_tables):
     text = _plan(edges_of(spark, small_tables))
     assert "lambdafunction" not in text
     assert "regexp_replace" not in text
+
+
+def test_top_k_labels_filter_nodes_by_broadcast_ids(spark, small_tables):
+    text = _plan(graph.top_pages_labeled(spark, small_tables))
+    assert "LeftSemi" in text
