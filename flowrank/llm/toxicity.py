@@ -247,7 +247,9 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
             continue
         chosen.add(piece)
         left -= found[piece][0]
-    terms = {term for text in toxic for term in text if any(p in term for p in chosen)}
+    times = Counter(term for text in toxic for term in text)
+    ordinary = Counter(term for text in clean for term in text)
+    terms = {t for t in times if 10 * weight * ordinary[t] <= times[t] and any(p in t for p in chosen)}
     return sorted(terms or {max(text, key=len) for text in toxic if text})
 
 
