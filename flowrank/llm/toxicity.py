@@ -219,7 +219,7 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
         if shorter:
             for piece, (places, _) in pieces.items():
                 for part in (piece[:-1], piece[1:]):
-                    if part in found and len(places) >= 0.7 * len(found[part][0]):
+                    if part in found and len(places) >= 0.5 * len(found[part][0]):
                         del found[part]
         found |= pieces
         shorter = pieces
@@ -269,13 +269,13 @@ def _places(toxic: list[list[str]], clean: list[list[str]], size: int,
 
 
 def _without_copies(texts: list[list[str]]) -> list[list[str]]:
-    """One of each group of near copies: texts that agree in half of a small sample of their terms."""
+    """One of each group of near copies: texts that agree in a quarter of a small sample of their long terms."""
     seen: dict[int, list[int]] = {}
     kept = []
     for text in texts:
-        sample = sorted(zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in text)[:8]
+        sample = sorted(zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in text if len(t) > 7)[:12]
         near = Counter(i for x in sample for i in seen.get(x, ()))
-        if near and 2 * near.most_common(1)[0][1] >= len(sample):
+        if near and 4 * near.most_common(1)[0][1] >= len(sample):
             continue
         for x in sample:
             seen.setdefault(x, []).append(len(kept))
