@@ -229,6 +229,8 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
         return k * np.log(k / (k + n) / share) + (n * np.log(n / (k + n) / (1 - share)) if n else 0)
 
     chosen = {p for p, (s, n) in found.items() if n * 50 < len(s) and chance(len(s), n) > enough}
+    pure = set().union(*(found[p][0] for p in chosen if not found[p][1]))
+    chosen = {p for p in chosen if not found[p][1] or len(found[p][0] - pure) > 0.1 * len(found[p][0])}
     left = set(range(len(toxic))).difference(*(found[p][0] for p in chosen))
 
     def worth(piece: str) -> float:
