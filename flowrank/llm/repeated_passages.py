@@ -3,9 +3,10 @@
 Only suffixes at minimisers are kept: of every ``window`` neighbouring positions
 the one with the smallest hash, so that equal passages keep equal positions. The
 suffixes are ordered by their first words (by a hash of them, which brings equal
-ones together), and those shared by two documents form runs. The first and last
-suffix of each run are then sorted by the words around them and compared with
-their neighbours, which extends the run word by word to the left and right.
+ones together), and those shared by two documents form runs. The suffixes at the
+ends of runs are then sorted, together with all that share their first words, by
+the words before or after these, and compared with their neighbours. That
+extends the runs word by word to the left and right.
 """
 
 from __future__ import annotations
@@ -99,31 +100,44 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     numbered = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
     kept = numbered.select("row", "text").mapInArrow(keep, "key bigint, row bigint, at int")
     shared = kept.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
-    places = kept.join(shared, "key", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("places"))
+    places = cut_lineage(kept.join(shared, "key", "left_semi").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("at", "key"))).alias("places")))
+    # Suffixes that end a run somewhere are compared with all suffixes of the same first words.
+    around = F.expr(f"""transform(places, (p, i) -> struct(p.at, p.key,
+        i = 0 or p.at - places[greatest(i, 1) - 1].at > {window} as opens,
+        i = size(places) - 1 or places[least(i + 1, size(places) - 1)].at - p.at > {window} as closes))""")
+    marked = places.select("row", F.inline(around))
+    ending = (marked.filter("opens or closes").groupBy("key")
+              .agg(F.bool_or("opens").alias("left"), F.bool_or("closes").alias("right")))
+    compared = marked.join(ending, "key").groupBy("row").agg(F.sort_array(F.collect_list(
+        F.struct("at", "key", "left", "right"))).alias("compared"))
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Two rows for each run of shared suffixes: the words before its first and after its last."""
+        """The words before and after each compared suffix, with the run that it opens or closes."""
         for batch in slices(batches):
-            words, firsts = _word_hashes(batch)
             out = []
-            for i, (row, doc_id, places) in enumerate(zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "places")), strict=True)):
-                own = words[firsts[i]:firsts[i + 1]]
-                text = [w.decode() for w in batch["text"][i].as_py().encode().lower().split()]
-                at = np.array(places)
-                breaks = np.flatnonzero(np.diff(at) > window) + 1
-                for run in np.split(at, breaks):
-                    start, end = int(run[0]), int(run[-1]) + prefix
-                    for side, place, around in ((0, start, text[max(0, start - window):start][::-1]),
-                                                (1, end - prefix, text[end:end + window])):
-                        key = int(_run_hashes(own[place:place + prefix], prefix).view(np.int64)[0])
-                        out.append((side, key, " ".join(around), row, doc_id, start, end))
+            for row, doc_id, text, places, compared in zip(
+                    *(batch[c].to_pylist() for c in ("row", "doc_id", "text", "places", "compared")), strict=True):
+                words = [w.decode("utf-8", "replace") for w in text.encode("utf-8", "surrogatepass").lower().split()]
+                at = np.array([p["at"] for p in places])
+                runs = [(int(r[0]), int(r[-1])) for r in np.split(at, np.flatnonzero(np.diff(at) > window) + 1)]
+                opened, closed = {a: b for a, b in runs}, {b: a for a, b in runs}
+                for p in compared:
+                    start, end = p["at"], p["at"] + prefix
+                    if p["left"]:
+                        last = opened.get(start, -1)
+                        out.append((0, p["key"], " ".join(words[max(0, start - window):start][::-1]), row, doc_id,
+                                    start if last >= 0 else -1, last + prefix))
+                    if p["right"]:
+                        out.append((1, p["key"], " ".join(words[end:end + window]), row, doc_id,
+                                    closed.get(start, -1), end))
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(
                 zip(*out, strict=True) if out else [()] * 7, types, strict=True)], names=names)
 
     names = ["side", "key", "around", "row", "doc_id", "start", "end"]
     types = [pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     ddl = "side int, key bigint, around string, row bigint, doc_id bigint, start int, end int"
-    runs = numbered.join(places, "row").select("row", "doc_id", "text", "places").mapInArrow(ends, ddl)
+    runs = numbered.join(places.join(compared, "row"), "row").select("row", "doc_id", "text", "places", "compared").mapInArrow(ends, ddl)
     order = ["side", "key", "around", "row", "start"]
     count = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = cut_lineage(runs.repartitionByRange(count, *order).sortWithinPartitions(*order))
@@ -159,7 +173,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             names=["row", "doc_id", "start", "end", "left", "right"])
 
     return (ordered.mapInArrow(compare, "row bigint, doc_id bigint, start int, end int, left int, right int")
-            .groupBy("row", "doc_id", "start", "end").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+            .filter("start >= 0").groupBy("row", "doc_id", "start", "end").agg(F.max("left").alias("left"), F.max("right").alias("right"))
             .select("doc_id", (F.col("start") - F.col("left")).alias("first_word"),
                     (F.col("end") + F.col("right") - F.col("start") + F.col("left")).alias("words"))
             .filter(F.col("words") >= min_words))
