@@ -17,9 +17,10 @@ The trained machine is linear in the subsequences. Its weights fit one table of
 from __future__ import annotations
 
 import heapq
+import sys
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +38,7 @@ DECAY = 0.6               # weight of each letter skipped
 SPELLED = 4               # so many single letters in a row are one spaced-out term
 
 #: Documents of either label that training reads at most.
-MOST_PER_LABEL = 2000
+MOST_PER_LABEL = 1500
 LANDMARKS = 400
 SHORTEST, LONGEST = 4, 10  # letters of the strings that tell toxic texts
 LOWEST = -10.0             # score of a text without words
@@ -111,6 +112,8 @@ class ToxicityModel:
         """The machine's score of each term, that of its worst window."""
         if not terms:
             return np.zeros(0, np.float32)
+        if len(terms) > 10_000:
+            return np.concatenate([self.term_scores(terms[i:i + 10_000]) for i in range(0, len(terms), 10_000)])
         windows, term = term_windows(terms)
         return np.maximum.reduceat(_window_scores(self, windows), np.flatnonzero(np.diff(term, prepend=-1)))
 
@@ -212,14 +215,14 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
     toxic, clean = _without_copies(toxic), _without_copies(clean)
     share = len(toxic) / (len(toxic) + len(clean))
     weight = 5 * len(toxic) / max(len(clean), 1)
-    found: dict[str, tuple[set[int], int]] = {}
-    shorter: dict[str, tuple[set[int], int]] | None = None
+    found: dict[str, tuple[int, int]] = {}  # the toxic texts as a bit mask, and the number of clean ones
+    shorter: dict[str, tuple[int, int]] | None = None
     for size in range(SHORTEST, LONGEST + 1):
         pieces = _places(toxic, clean, size, shorter)
         if shorter:
             for piece, (places, _) in pieces.items():
                 for part in (piece[:-1], piece[1:]):
-                    if part in found and len(places) >= 0.5 * len(found[part][0]):
+                    if part in found and places.bit_count() >= 0.5 * found[part][0].bit_count():
                         del found[part]
         found |= pieces
         shorter = pieces
@@ -228,13 +231,13 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
     def chance(k: int, n: int) -> float:
         return k * np.log(k / (k + n) / share) + (n * np.log(n / (k + n) / (1 - share)) if n else 0)
 
-    chosen = {p for p, (s, n) in found.items() if n * 50 < len(s) and chance(len(s), n) > enough}
-    pure = set().union(*(found[p][0] for p in chosen if not found[p][1]))
-    chosen = {p for p in chosen if not found[p][1] or len(found[p][0] - pure) > 0.1 * len(found[p][0])}
-    left = set(range(len(toxic))).difference(*(found[p][0] for p in chosen))
+    chosen = {p for p, (s, n) in found.items() if n * 50 < s.bit_count() and chance(s.bit_count(), n) > enough}
+    pure = _union(found[p][0] for p in chosen if not found[p][1])
+    chosen = {p for p in chosen if not found[p][1] or (found[p][0] & ~pure).bit_count() > 0.1 * found[p][0].bit_count()}
+    left = (1 << len(toxic)) - 1 & ~_union(found[p][0] for p in chosen)
 
     def worth(piece: str) -> float:
-        return len(found[piece][0] & left) - weight * found[piece][1]
+        return (found[piece][0] & left).bit_count() - weight * found[piece][1]
 
     least = max(2, len(toxic) / 100)  # fewer texts may share a string by chance
     heap = [(-worth(p), -len(p), p) for p in found]
@@ -248,7 +251,7 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
             heapq.heappush(heap, (-now, size, piece))
             continue
         chosen.add(piece)
-        left -= found[piece][0]
+        left &= ~found[piece][0]
     times = Counter(term for text in toxic for term in text)
     ordinary = Counter(term for text in clean for term in text)
     terms = {t for t in times if 10 * weight * ordinary[t] <= times[t] and any(p in t for p in chosen)}
@@ -256,18 +259,26 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
 
 
 def _places(toxic: list[list[str]], clean: list[list[str]], size: int,
-            shorter: dict[str, tuple[set[int], int]] | None) -> dict[str, tuple[set[int], int]]:
+            shorter: dict[str, tuple[int, int]] | None) -> dict[str, tuple[int, int]]:
     """Strings of ``size`` letters in several toxic texts: those texts, and how many clean texts have it."""
     def pieces(text: list[str]) -> set[str]:
         own = {t[i:i + size] for t in text for i in range(len(t) - size + 1)}
         return own if shorter is None else {p for p in own if p[:-1] in shorter and p[1:] in shorter}
 
-    places: dict[str, set[int]] = {}
+    places: dict[str, int] = {}
     for i, text in enumerate(toxic):
         for piece in pieces(text):
-            places.setdefault(piece, set()).add(i)
+            places[piece] = places.get(piece, 0) | 1 << i
+    places = {p: s for p, s in places.items() if s & s - 1}
     elsewhere = Counter(p for text in clean for p in pieces(text) if p in places)
-    return {p: (s, elsewhere[p]) for p, s in places.items() if len(s) > 1 and 10 * elsewhere[p] < len(s)}
+    return {p: (s, elsewhere[p]) for p, s in places.items() if 10 * elsewhere[p] < s.bit_count()}
+
+
+def _union(masks: Iterable[int]) -> int:
+    whole = 0
+    for mask in masks:
+        whole |= mask
+    return whole
 
 
 def _without_copies(texts: list[list[str]]) -> list[list[str]]:
@@ -317,8 +328,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = MOS
                                   names=["id", "toxic", "terms"])
 
     rows = chosen.select(F.col("_id").cast("bigint"), "_toxic", "text").mapInArrow(
-        terms, "id bigint, toxic int, terms array<string>").toPandas().sort_values("id")
-    return fit_machine([list(t) for t in rows.terms], rows.toxic.to_numpy() == 1)
+        terms, "id bigint, toxic int, terms array<string>").toArrow().sort_by("id")
+    texts = [[sys.intern(t) for t in row.as_py()] for row in rows["terms"]]
+    return fit_machine(texts, rows["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
