@@ -11,6 +11,8 @@ spared, so results are exact.
 
 from __future__ import annotations
 
+import struct
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +30,21 @@ SLOTS = 4
 #: Filters and spared lines beyond this size are not copied to every task; the texts are joined instead.
 MOST_COPIED_BYTES = 64 << 20
 
-_UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+_CLEANED = "text string, n_lines bigint, n_dropped bigint"
+_CLEANED_TYPE = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
 
-def line_key(line: str) -> tuple[int, int]:
-    """Two signed 64-bit numbers that stand for the trimmed, lower-cased line."""
-    digest = xxhash.xxh3_128_intdigest(line.strip(BLANKS).translate(_UPPER).encode("utf-8", "surrogatepass"))
-    return (digest >> 64) - (1 << 63), (digest & ((1 << 64) - 1)) - (1 << 63)
+def line_digests(text: str) -> list[bytes]:
+    """16 bytes for each line of a text, trimmed and with A-Z in lower case; none for a blank line."""
+    digest = xxhash.xxh3_128_digest
+    # bytes.strip() and bytes.lower() know ASCII white space and letters only.
+    return [digest(line) if (line := raw.strip()) else b""
+            for raw in text.encode("utf-8", "surrogatepass").lower().split(b"\n")]
+
+
+def _keys(digests: list[bytes]) -> np.ndarray:
+    """Two signed 64-bit numbers for each digest."""
+    return np.frombuffer(b"".join(digests), ">i8").reshape(-1, 2).astype(np.int64)
 
 
 class CuckooFilter:
@@ -111,19 +121,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
     """Rows (k1, k2, n): the lines of each slice of documents and how many of its documents hold them."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts: dict[tuple[int, int], int] = {}
-            known: dict[str, tuple[int, int]] = {}
+            counts = Counter()
             for text in batch["text"].to_pylist():
-                own = set()
-                for line in text.split("\n"):
-                    if line not in known:
-                        known[line] = line_key(line) if line.strip(BLANKS) else None
-                    own.add(known[line])
-                for key in own - {None}:
-                    counts[key] = counts.get(key, 0) + 1
-            rows = np.array(list(counts), np.int64).reshape(-1, 2)
+                counts.update(set(line_digests(text)))
+            del counts[b""]
+            rows = _keys(list(counts))
             yield pa.record_batch([pa.array(rows[:, 0]), pa.array(rows[:, 1]),
-                                   pa.array(np.array(list(counts.values()), np.int64))], names=["k1", "k2", "n"])
+                                   pa.array(np.fromiter(counts.values(), np.int64, len(counts)))], names=["k1", "k2", "n"])
 
     return id_and_text(docs).mapInArrow(keys, "k1 bigint, k2 bigint, n bigint")
 
@@ -217,22 +221,24 @@ class LineIndex:
         mistaken = cut_lineage(self._mistaken(tables))
         if mistaken.count() * 16 > MOST_COPIED_BYTES:
             return self._clean_by_join(docs, text_col, count_cols)
-        shared = self.spark.sparkContext.broadcast((tables, {(r.k1, r.k2) for r in mistaken.collect()}))
+        shared = self.spark.sparkContext.broadcast((tables, {struct.pack(">qq", r.k1, r.k2) for r in mistaken.collect()}))
         shards = self.shards
 
-        @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
-        def keep(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf(_CLEANED)
+        def keep(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tables, spared = shared.value
             found = _Filters(tables, shards)
-            for texts in parts:
-                yield pd.DataFrame([_without(text, found, spared) for text in texts],
-                                   columns=["text", "n_lines", "n_dropped"])
+            for part in parts:
+                pieces = [_without(b["text"].to_pylist(), found, spared)
+                          for b in slices([pa.record_batch([part], names=["text"])])]
+                yield pa.concat_arrays(pieces) if pieces else pa.array([], _CLEANED_TYPE)
 
         return _with_result(docs, keep(F.coalesce(F.col(text_col), F.lit(""))), text_col, count_cols)
 
     def _clean_by_join(self, docs: DataFrame, text_col: str, count_cols: tuple[str, str] | None) -> DataFrame:
         """The same result from a join of all lines with the exact table, for very many frequent lines."""
-        key = F.udf(lambda line: line_key(line) if line.strip(BLANKS) else None, "struct<k1:bigint,k2:bigint>")
+        key = F.udf(lambda line: _keys(line_digests(line))[0].tolist() if line.strip(BLANKS) else None,
+                    "struct<k1:bigint,k2:bigint>")
         marked = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
         lines = marked.select("_row", F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1))
                               .alias("_at", "_line"))
@@ -270,15 +276,19 @@ class _Filters:
         return out
 
 
-def _without(text: str, filters: _Filters, spared: set[tuple[int, int]]) -> tuple[str, int, int]:
-    lines = text.split("\n")
-    full = [i for i, line in enumerate(lines) if line.strip(BLANKS)]
-    if not full:
-        return text, len(lines), 0
-    keys = np.array([line_key(lines[i]) for i in full], np.int64)
-    hits = np.flatnonzero(filters.contains(keys[:, 0], keys[:, 1]))
-    gone = {full[i] for i in hits.tolist() if (int(keys[i, 0]), int(keys[i, 1])) not in spared}
-    return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(lines), len(gone)
+def _without(texts: list[str], filters: _Filters, spared: set[bytes]) -> pa.Array:
+    """Each text without its frequent lines, and how many lines it had and lost."""
+    digests = [line_digests(t) for t in texts]
+    known = [d for own in digests for d in own if d]
+    keys = _keys(known)
+    gone = {known[i] for i in np.flatnonzero(filters.contains(keys[:, 0], keys[:, 1])).tolist()} - spared
+    kept, lost = [], []
+    for text, own in zip(texts, digests, strict=True):
+        drop = 0 if gone.isdisjoint(own) else sum(d in gone for d in own)
+        lost.append(drop)
+        kept.append("\n".join(line for line, d in zip(text.split("\n"), own, strict=True) if d not in gone) if drop else text)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array([len(d) for d in digests], pa.int64()),
+                                       pa.array(lost, pa.int64())], fields=list(_CLEANED_TYPE))
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, text_col: str = "text",
