@@ -9,7 +9,6 @@ from flowrank.functions.parse import (
     label_text,
     link_tokens,
     strict_bigint,
-    strip_blanks,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "label_text",
     "link_tokens",
     "strict_bigint",
-    "strip_blanks",
 ]

@@ -3,7 +3,8 @@
 Every rule here is a regular expression plus a checked cast, so parsing runs
 inside whole-stage code generation and never calls Python per row. Java regular
 expressions match ``[0-9]`` against ASCII digits only, so digits of other
-scripts are rejected, and ``try_cast`` turns 64-bit overflow into NULL.
+scripts are rejected, and ``try_cast`` turns 64-bit overflow into NULL. Patterns
+end with ``\\z``: ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -13,29 +14,24 @@ from pyspark.sql import functions as F
 
 # A whole line holding one integer: optional sign, ASCII digits, with
 # surrounding spaces or tabs allowed.
-INTEGER_LINE = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INTEGER_LINE = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 # A whole line holding one decimal number: optional sign, digits, an optional
 # fraction and an optional exponent, with surrounding spaces or tabs allowed.
-DECIMAL_LINE = r"^[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*$"
+DECIMAL_LINE = r"^[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*\z"
 
 # A start-vector line: a page id, a run of spaces or tabs, a decimal number.
-SCORE_LINE = r"^[ \t]*([0-9]+)[ \t]+([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t]*$"
+SCORE_LINE = r"^[ \t]*([0-9]+)[ \t]+([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t]*\z"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_blanks(c: Column | str) -> Column:
-    """Remove leading and trailing spaces and tabs (and nothing else)."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
-
-
 def trim_blanks(c: Column | str) -> Column:
-    """Like :func:`strip_blanks`, as a plain trim (cheaper than a regular expression)."""
+    """Remove leading and trailing spaces and tabs (and nothing else)."""
     return F.trim(_col(c), F.lit(" \t"))
 
 
@@ -68,7 +64,7 @@ def link_tokens(c: Column | str) -> tuple[Column, Column]:
     """
     c = _col(c)
     ids = F.split(trim_blanks(c), r"[ \t]+").try_cast("array<bigint>")
-    digits_only = c.rlike(r"^[ \t]*[0-9][0-9 \t]*$")
+    digits_only = c.rlike(r"^[ \t]*[0-9][0-9 \t]*\z")
     fits = ~c.rlike(r"[0-9]{19}") | F.sort_array(ids)[0].isNotNull()
     return ids, digits_only & fits
 

@@ -237,12 +237,13 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
     return x, done
 
 
-def restrict_to_nodes(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
-    """Keep only links whose source and target are both nodes."""
-    ids = node_ids.select("id")
-    return (edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .select("src", "dst"))
+def from_nodes(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
+    """Keep only links whose source is a node.
+
+    When every score belongs to a node, links to other ids never find one, so
+    the targets need no check of their own.
+    """
+    return edges.join(node_ids.select(F.col("id").alias("src")), "src", "left_semi").select("src", "dst")
 
 
 def eigenvector_centrality(edges: DataFrame, nodes: DataFrame, iterations: int = 9,
@@ -256,7 +257,7 @@ def eigenvector_centrality(edges: DataFrame, nodes: DataFrame, iterations: int =
     :func:`power_iteration`.
     """
     if shift:
-        edges = restrict_to_nodes(edges, nodes)
+        edges = from_nodes(edges, nodes)
     x, _ = power_iteration(edges, uniform_vector(nodes), iterations, shift, **kwargs)
     return x
 
@@ -287,7 +288,7 @@ def most_central(edges: DataFrame, nodes: DataFrame, k: int = 1, iterations: int
 
 def top_walk_score(edges: DataFrame, vector: DataFrame, steps: int = 1) -> DataFrame:
     """The page with the largest positive ``(A^steps x)[i]`` (ties: lower id), or no row."""
-    from flowrank.operators.ranking import score_order, top_k
+    from flowrank.operators.ranking import significant, top_k
 
     y = walk_scores(edges, vector, steps, keep="endpoints")
-    return top_k(y.where(F.col("score") > 0), 1, score_order(digits=None), rank_col=None)
+    return top_k(y.where(F.col("score") > 0), 1, [significant("score").desc(), F.col("id").asc()], rank_col=None)

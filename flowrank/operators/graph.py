@@ -24,7 +24,7 @@ def adjacency(rows: DataFrame) -> DataFrame:
     than one per link.
     """
     return (rows.groupBy("src")
-            .agg(F.array_sort(F.flatten(F.collect_list("targets"))).alias("neighbors"))
+            .agg(F.sort_array(F.flatten(F.collect_list("targets"))).alias("neighbors"))
             .withColumn("out_degree", F.size("neighbors").cast("bigint")))
 
 
@@ -35,7 +35,7 @@ def in_neighbors(edges: DataFrame) -> DataFrame:
     its in-degree; everything else about the aggregate is distributed.
     """
     return (edges.groupBy(F.col("dst").alias("id"))
-            .agg(F.array_sort(F.collect_list("src")).alias("sources"),
+            .agg(F.sort_array(F.collect_list("src")).alias("sources"),
                  F.count(F.lit(1)).alias("in_degree")))
 
 
@@ -142,5 +142,5 @@ def label_conflicts(label_rows: DataFrame) -> DataFrame:
     """
     return (label_rows.groupBy("id")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.array_sort(F.collect_set("label")).alias("labels"))
+                 F.sort_array(F.collect_set("label")).alias("labels"))
             .where(F.col("lines") >= 2))

@@ -43,7 +43,7 @@ def l2_normalize(vector: DataFrame) -> DataFrame:
 
 def fits_broadcast(vector: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether the vector is small enough to copy to every task (counted, not guessed)."""
-    return vector.limit(max_rows + 1).count() <= max_rows
+    return vector.count() <= max_rows
 
 
 def attach_scores(edges: DataFrame, vector: DataFrame, strategy: str = "auto",

@@ -24,6 +24,11 @@ def score_order(score: str = "score", id_col: str = "id", digits: int | None = 9
     return [key.desc_nulls_last(), F.col(id_col).asc()]
 
 
+def significant(score: str, digits: int = 12) -> Column:
+    """A score cut to ``digits`` significant digits, so that the order of a sum cannot break a tie."""
+    return F.format_string(f"%.{digits - 1}e", F.col(score)).cast("double")
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, optionally numbered 1..k in ``rank_col``."""
     best = df.orderBy(*order).limit(k)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.operators import graph as g
-from flowrank.operators.centrality import (RoundStats, RoundStore, eigenvector_centrality,
+from flowrank.operators.centrality import (RoundStats, RoundStore, StopAfterRound, eigenvector_centrality,
                                            power_iteration)
 from flowrank.operators.linalg import uniform_vector
 from flowrank.operators.ranking import rank_rows, score_order, top_k
@@ -23,6 +23,7 @@ from flowrank.session import new_job_dir
 from flowrank.sources.sinks import read_vector_text, write_vector
 
 ROUNDS = 9
+STOPPED_AFTER = 4
 SHIFTED_ROUNDS = 10
 
 
@@ -130,8 +131,12 @@ def resumable_centrality(spark: SparkSession, folder: str, state_dir: str,
 
 
 def centrality_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Nine-round centrality whose completed rounds are saved durably: id, score."""
+    """Nine-round centrality, stopped after a round and resumed from the saved ones: id, score."""
     out = quarantine(spark, folder, "centrality_resume_after_stop", LINKS, LABELS)
+    try:
+        resumable_centrality(spark, folder, f"{out}/rounds", stop_after=STOPPED_AFTER)
+    except StopAfterRound:
+        pass  # the second run goes on from the saved rounds
     return resumable_centrality(spark, folder, f"{out}/rounds")
 
 

@@ -9,7 +9,7 @@ rows adds one partial row per task, not its rows, to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.operators import stats
@@ -108,3 +108,38 @@ def feed_sequence_sliding_mean(spark: SparkSession, folder: str) -> DataFrame:
     readings = distinct_readings(_feed(spark, folder))
     return (sequence_window_stats(readings, "seq", "value", ["feed_id"])
             .select("feed_id", "window_end", F.col("rows").alias("readings"), "mean_value"))
+
+
+SEQUENCE_BLOCK = 10_000
+
+
+def feed_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken ranges of sequence numbers that never arrived: feed_id, first_missing, last_missing.
+
+    A feed's numbers are looked at in blocks, so that a hot feed is spread over
+    tasks; gaps between blocks come from one row per block.
+    """
+    seen = (_feed(spark, folder).select("feed_id", "seq").distinct()
+            .withColumn("block", F.floor(F.col("seq") / SEQUENCE_BLOCK)))
+    blocks = seen.groupBy("feed_id", "block").agg(F.min("seq").alias("first"), F.max("seq").alias("seq"))
+    within = seen.withColumn("next", F.lead("seq").over(Window.partitionBy("feed_id", "block").orderBy("seq")))
+    between = blocks.withColumn("next", F.lead("first").over(Window.partitionBy("feed_id").orderBy("block")))
+    steps = within.select("feed_id", "seq", "next").union(between.select("feed_id", "seq", "next"))
+    return (steps.filter(F.col("next") > F.col("seq") + 1)
+            .select("feed_id", (F.col("seq") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing")))
+
+
+def feed_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the exact median and 95th percentile of all delivered values, both values it sent.
+
+    Equal values are counted first, so the running sum of a feed has one row per distinct value.
+    """
+    counts = _feed(spark, folder).groupBy("feed_id", "value").agg(F.count(F.lit(1)).alias("rows"))
+    held = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
+    feed = Window.partitionBy("feed_id")
+    ranked = counts.select("feed_id", "value", F.sum(held).over(feed.orderBy(F.col("value").asc_nulls_first())).alias("upto"),
+                           F.sum(held).over(feed).alias("all"))
+    # Whole numbers keep the comparison exact: 50% and 95% as hundredths.
+    at = {name: F.min(F.when(F.col("upto") * 100 >= F.col("all") * share, F.col("value"))).alias(name)
+          for name, share in (("median_value", 50), ("p95_value", 95))}
+    return ranked.groupBy("feed_id").agg(*at.values())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flowrank.operators import graph as g
 from flowrank.operators import linalg
 from flowrank.operators.centrality import walk_scores
-from flowrank.operators.ranking import score_order, top_k
+from flowrank.operators.components import connected_components
+from flowrank.operators.ranking import score_order, significant, top_k
 from flowrank.session import new_job_dir
 from flowrank.sources import labels, links, scores
 from flowrank.sources.lines import read_line_table, table_path
@@ -210,7 +211,7 @@ def walk_score_top_page(spark: SparkSession, folder: str) -> DataFrame:
     """The page with the largest positive ``(A x)[i]``, written as one ``id<TAB>value``."""
     out = quarantine(spark, folder, "walk_score_top_page", LINKS, SCORES)
     y = linalg.matvec(edges_of(spark, folder), vector_of(spark, folder), "auto")
-    best = top_k(y.where(F.col("score") > 0), 1, score_order(digits=None), rank_col=None)
+    best = top_k(y.where(F.col("score") > 0), 1, [significant("score").desc(), F.col("id").asc()], rank_col=None)
     write_vector(best, f"{out}/winner", sep="\t")
     return read_vector_text(spark, f"{out}/winner")
 
@@ -225,3 +226,12 @@ def uniform_walk_top_page(spark: SparkSession, folder: str) -> DataFrame:
     best = top_k(_uniform_product(spark, folder), 1,
                  [F.col("links").desc(), F.col("id").asc()], rank_col=None)
     return best.select("id", "score")
+
+
+def page_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected group of every id, named by its smallest id: id, component."""
+    edges = edges_of(spark, folder)
+    groups = connected_components(edges, "src", "dst")
+    ids = (node_ids_of(spark, folder).select("id").union(edges.select("src")).union(edges.select("dst")).distinct())
+    return (ids.join(groups, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

@@ -95,3 +95,19 @@ def number_file_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.count("value").alias("valid_lines"),
         F.count_if(F.col("value").isNull()).alias("invalid_lines"),
         *stats.value_stats("value"))
+
+
+def number_copied_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose content another file already has: file_name, copy_of, lines.
+
+    Files are compared by two 64-bit checksums over all numbered lines, which do
+    not depend on row order. The file with the shortest name is the original.
+    """
+    contents = _lines(spark, folder).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("sum_1"),
+        F.bit_xor(F.xxhash64("line", "line_no")).alias("sum_2"))
+    content = ["lines", "sum_1", "sum_2"]
+    originals = contents.groupBy(*content).agg(
+        F.min(F.struct(F.length("file_name").alias("size"), F.col("file_name").alias("name"))).alias("first"))
+    return (contents.join(originals, content).filter(F.col("file_name") != F.col("first.name"))
+            .select("file_name", F.col("first.name").alias("copy_of"), "lines"))

@@ -3,7 +3,8 @@
 Each job reads its table's files as a stream with a declared schema, keeps its
 checkpoint and output in a fresh folder under the shared checkpoint folder,
 processes everything present (``availableNow``) and returns the final table
-read back from the sink. Deployed, the same ``start_*`` functions keep running
+read back from the sink. The sliding maximum and mean run on the 60-second
+trigger and stop once caught up. Deployed, the same ``start_*`` functions keep running
 on their default 60-second processing-time trigger; both triggers give the same
 final table, because results do not depend on micro-batch boundaries.
 """
@@ -16,7 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowrank.session import new_job_dir
 from flowrank.sources.feed import read_feed_stream, read_line_stream
 from flowrank.streaming import jobs
-from flowrank.streaming.sinks import read_or_empty
 
 TO_END = {"availableNow": True}
 
@@ -27,11 +27,14 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
-             stats: list[str]) -> DataFrame:
+             stats: list[str], trigger: dict = TO_END) -> DataFrame:
     out, ckpt = _dirs(spark, job)
     query, sink = jobs.start_arrival_windows(read_feed_stream(spark, folder), out, ckpt,
-                                             keys, TO_END)
-    jobs.run_to_end(query)
+                                             keys, trigger)
+    if trigger == TO_END:
+        jobs.run_to_end(query)
+    else:
+        jobs.run_once_caught_up(query)
     schema = jobs.ARRIVAL_WINDOW_SCHEMA
     if keys:
         schema = StructType([StructField(k, StringType()) for k in keys] + schema.fields)
@@ -41,12 +44,12 @@ def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
 
 def feed_sliding_max_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed; max per 180 s arrival window sliding by 60 s."""
-    return _arrival(spark, folder, "feed_sliding_max_stream", None, ["max_value"])
+    return _arrival(spark, folder, "feed_sliding_max_stream", None, ["max_value"], jobs.EVERY_MINUTE)
 
 
 def feed_sliding_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed; mean per 180 s arrival window sliding by 60 s."""
-    return _arrival(spark, folder, "feed_sliding_mean_stream", None, ["mean_value"])
+    return _arrival(spark, folder, "feed_sliding_mean_stream", None, ["mean_value"], jobs.EVERY_MINUTE)
 
 
 def feed_sliding_stats_by_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +91,7 @@ def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     queries = jobs.start_ingest(read_feed_stream(spark, folder), f"{base}/readings",
                                 f"{base}/quarantine", f"{base}/checkpoint", TO_END)
     jobs.run_to_end(queries)
-    readings = read_or_empty(spark, f"{base}/readings", jobs.READING_SCHEMA)
-    return readings.select(*jobs.READING_COLUMNS)
+    return jobs.ingested_readings(spark, f"{base}/readings")
 
 
 def feed_latest_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,15 +34,15 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one table in ``folder`` as a file stream.
 
-    A file stream watches a folder; ``pathGlobFilter`` picks the table's files
-    (``<table>.parquet`` or ``<table>*.parquet`` parts). Each new file is read
-    once, and the source offsets are kept in the query's checkpoint.
+    The table may be one file or a folder of part files. A file stream needs a
+    folder or a pattern, so the path is a pattern that only this name matches.
+    Each new file is read once, and the source offsets are kept in the query's
+    checkpoint.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str = "number_feed",
@@ -57,11 +57,6 @@ def read_line_stream(spark: SparkSession, folder: str, table: str,
     return read_table_stream(spark, folder, table, LINE_SCHEMA, max_files_per_trigger)
 
 
-def epoch_micros(c: str) -> F.Column:
-    """Microseconds since 1970-01-01 00:00 UTC of a timestamp column."""
-    return F.unix_micros(F.col(c))
-
-
 def valid_readings(feed: DataFrame) -> DataFrame:
     """Rows with both an event time and a value."""
     return feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())

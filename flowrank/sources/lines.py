@@ -37,7 +37,7 @@ def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     and a carriage return before a newline is dropped.
     """
     whole = spark.read.text(paths, wholetext=True)
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    text = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")) \
              .otherwise(F.split(text, r"\r?\n"))
     return (whole

@@ -18,7 +18,7 @@ def _tokenised(lines: DataFrame) -> DataFrame:
     ids, valid = link_tokens("line")
     return lines.select("file_name", "line_no", "line",
                         ids.alias("ids"), valid.alias("valid"),
-                        F.col("line").rlike(r"^[ \t]*$").alias("blank"))
+                        F.col("line").rlike(r"^[ \t]*\z").alias("blank"))
 
 
 def link_rows(lines: DataFrame) -> DataFrame:

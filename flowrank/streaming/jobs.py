@@ -10,7 +10,9 @@ points and the tests run them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -18,7 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from flowrank.operators.windows import window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
 from flowrank.sources.feed import first_copy_columns, first_copy_keys
-from flowrank.streaming.sinks import ChangelogSink, NewKeyAppend, VersionedTable
+from flowrank.streaming.sinks import ChangelogSink, VersionedTable
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 
@@ -52,11 +54,12 @@ def start_stream(df: DataFrame, name: str, checkpoint: str, mode: str, trigger:
 
 
 def arrival_window_stats(feed: DataFrame, keys: list[str] | None = None,
-                         watermark: str = "10 minutes") -> DataFrame:
+                         watermark: str | None = None) -> DataFrame:
     """Rows, max and mean per 180 s arrival window sliding by 60 s, every delivery counted.
 
-    Rows reach the stream in arrival order, so a watermark on arrival time only
-    lets the state of finished windows go; it drops nothing that is in order.
+    Part files of a table have no time order, so by default there is no watermark
+    and rows count whenever they are read. Where files do come in arrival order,
+    a ``watermark`` such as "10 minutes" lets the state of finished windows go.
     """
     timed = feed.withWatermark("arrival_ts", watermark) if watermark else feed
     return window_stats_stream(timed, "arrival_ts", "value", keys)
@@ -64,7 +67,7 @@ def arrival_window_stats(feed: DataFrame, keys: list[str] | None = None,
 
 def start_arrival_windows(feed: DataFrame, out: str, checkpoint: str,
                           keys: list[str] | None = None, trigger: dict = EVERY_MINUTE,
-                          watermark: str = "10 minutes") -> tuple[StreamingQuery, ChangelogSink]:
+                          watermark: str | None = None) -> tuple[StreamingQuery, ChangelogSink]:
     """Start the sliding arrival-window query; results go to a changelog sink."""
     sink = ChangelogSink(out)
     windows = arrival_window_stats(feed, keys, watermark)
@@ -145,17 +148,22 @@ def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
                  trigger: dict = EVERY_MINUTE) -> list[StreamingQuery]:
     """Start the ingest: clean readings table plus quarantine, each with its checkpoint.
 
-    The readings query keeps one state row per (feed_id, seq) and appends a
-    reading only in the micro-batch that first saw it, at its earliest
-    arrival in that batch; repeats and later redeliveries add nothing.
+    The readings query keeps one state row per (feed_id, seq). Repeats add nothing;
+    an earlier copy that is read later corrects the reading. The table is a
+    changelog: :func:`ingested_readings` reads its one current row per reading.
     """
     ckpt = checkpoint.rstrip("/")
-    readings = start_stream(first_copies(feed), "readings", f"{ckpt}/readings", "update", trigger,
-                      NewKeyAppend(table, READING_COLUMNS))
+    readings = start_stream(first_copies(feed).select(*READING_COLUMNS), "readings", f"{ckpt}/readings", "update", trigger,
+                      ChangelogSink(table))
     bad = start_quarantine(feed, quarantine, f"{ckpt}/quarantine", trigger)
     return [readings, bad]
 
 
+def ingested_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The clean readings written by :func:`start_ingest`, one row per (feed_id, seq)."""
+    return ChangelogSink(table).current(spark, ["feed_id", "seq"], READING_SCHEMA).select(*READING_COLUMNS)
+
+
 def _keep_latest(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.select("feed_id", *[F.col(c).alias(f"o_{c}") for c in
                                 ("seq", "event_ts", "value", "readings")])
@@ -223,6 +231,20 @@ def start_event_windows(feed: DataFrame, path: str, checkpoint: str, delay: str
                   "append", trigger, path=path)
 
 
+def run_once_caught_up(query: StreamingQuery) -> None:
+    """Let a query on a timed trigger finish its first micro-batch, then stop it.
+
+    The first micro-batch starts at once and reads all files present (unless the
+    source limits files per trigger), so nothing waits for the next trigger.
+    """
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.1)
+    error = query.exception()
+    query.stop()
+    if error is not None:
+        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+
 def run_to_end(*queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` and raise the first error, if any."""
     flat = [q for item in queries for q in (item if isinstance(item, list) else [item])]

@@ -18,7 +18,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a Parquet folder, or an empty frame of ``schema`` if nothing was written."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -97,34 +99,14 @@ class VersionedTable:
         spark = updates.sparkSession
         old = self.read(spark, below=batch_id)
         cols = [f.name for f in self.schema.fields]
+        updates = updates.persist()  # the batch is read twice below
         changed = combine(old, updates) if combine else updates
         merged = old.join(updates.select(*self.keys), self.keys, "left_anti") \
                     .unionByName(changed.select(*cols))
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        updates.unpersist()
         spark.createDataFrame([(batch_id,)], self.MARKER_SCHEMA).write.mode("append") \
              .parquet(self._marks(spark))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch, batch_id)
-
-
-class NewKeyAppend:
-    """Appends the keys an update-mode aggregate saw for the first time.
-
-    The aggregate carries ``first_seen`` and ``last_seen``, the smallest and
-    largest micro-batch time at which a key received rows. A key is new in a
-    batch exactly when both equal that batch's time; such rows are written
-    under ``batch_id=N`` and every other update is ignored, so each key is
-    written once. The state store, not the table, remembers which keys were
-    seen, so a batch costs only its own rows.
-    """
-
-    def __init__(self, path: str, columns: list[str]):
-        self.path = path.rstrip("/")
-        self.columns = columns
-
-    def new_rows(self, updates: DataFrame) -> DataFrame:
-        return updates.where(F.col("first_seen") == F.col("last_seen")).select(*self.columns)
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.new_rows(updates).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")

@@ -44,8 +44,9 @@ def _stage(spark, tmp_path, rows, schema, table, parts=4):
         chunk = rows[p * size:(p + 1) * size]
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(str(tmp_path / f"stage{p}"))
         staged.append(next(f for f in (tmp_path / f"stage{p}").iterdir() if f.suffix == ".parquet"))
-    (tmp_path / "in").mkdir(exist_ok=True)
-    return [(f, tmp_path / "in" / f"{table}-{p:03d}.parquet") for p, f in enumerate(staged)]
+    folder = tmp_path / "in" / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    return [(f, folder / f"part-{p:03d}.parquet") for p, f in enumerate(staged)]
 
 
 def _deliver(files):
@@ -102,7 +103,8 @@ def test_distinct_count_survives_restart(spark, tmp_path):
 
 def test_ingest_deduplicates_across_batches_and_restarts(spark, tmp_path):
     rows = _feed_rows()
-    files = _stage(spark, tmp_path, rows, FEED_SCHEMA, "number_feed")
+    # The latest rows come first: earlier copies that follow must correct them.
+    files = _stage(spark, tmp_path, rows, FEED_SCHEMA, "number_feed")[::-1]
     folder = str(tmp_path / "in")
     table, quarantine, ck = (str(tmp_path / n) for n in ("readings", "quarantine", "ck"))
     _deliver(files[:1])
@@ -119,7 +121,7 @@ def test_ingest_deduplicates_across_batches_and_restarts(spark, tmp_path):
                                table, quarantine, ck, ONCE)
     jobs.run_to_end(second)
     assert min(p["batchId"] for p in second[0].recentProgress) == 0
-    got = spark.read.parquet(table).select(*jobs.READING_COLUMNS).collect()
+    got = jobs.ingested_readings(spark, table).collect()
     keys = [(r["feed_id"], r["seq"]) for r in got]
     assert len(keys) == len(set(keys))
     valid = [r for r in rows if r[2] is not None and r[4] is not None]
@@ -182,7 +184,7 @@ def test_event_windows_drop_late_rows(spark, tmp_path):
     # batch's watermark).
     _stream_folder(spark, tmp_path, early, FEED_SCHEMA, "number_feed", parts=2)
     extra = _stage(spark, tmp_path / "late", [late], FEED_SCHEMA, "number_feed", parts=1)
-    _deliver([(src, tmp_path / "in" / "number_feed-900.parquet") for src, _ in extra])
+    _deliver([(src, tmp_path / "in" / "number_feed.parquet" / "part-900.parquet") for src, _ in extra])
     out = str(tmp_path / "w")
     query = jobs.start_event_windows(
         read_feed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1),
