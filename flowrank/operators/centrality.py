@@ -3,10 +3,10 @@
 Each round computes ``y = A x`` (plus ``shift * x`` when a page also counts its
 own score) and ``x = y / |y|``. The edges are repartitioned on the target once
 and persisted for all rounds, so a round shuffles only the vector and the
-partial sums, never the edges. Links
-to hot targets (in-degree above a share of all links; at most ``1 / share`` of
-them) are kept apart and joined with a broadcast of just those targets' scores,
-so one popular page cannot overload a task. Every round's product is written as
+partial sums, never the edges. Links to hot targets (those with more links than
+a task's fair share, so there are fewer of them than tasks) are kept apart and
+joined with a broadcast of just those targets' scores, so one popular page
+cannot overload a task. Every round's product is written as
 Parquet to the shared checkpoint folder in one job that also measures its norm,
 which keeps the plan from growing and survives lost executors; only the row
 count, the norm and the change reach the driver.
@@ -15,7 +15,7 @@ count, the norm and the change reach the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from flowrank.operators.linalg import uniform_vector
 from flowrank.session import cut_lineage, new_job_dir
 
-# A target is hot when it receives more than this share of all links.
-HOT_SHARE = 0.01
-
 
 @dataclass
 class RoundStats:
@@ -40,55 +37,59 @@ class RoundStats:
 
 @dataclass
 class LinkMatrix:
-    """The edges of ``A`` prepared for repeated products."""
+    """The edges of ``A`` prepared for repeated products.
+
+    ``hot`` holds the links to hot targets and ``hot_ids`` those targets; both
+    are None if there are none.
+    """
     cold: DataFrame
-    hot: DataFrame | None
-    hot_ids: list[int]
-    _cached: list[DataFrame] = field(default_factory=list)
+    hot: DataFrame | None = None
+    hot_ids: DataFrame | None = None
 
     @classmethod
-    def prepare(cls, edges: DataFrame, hot_share: float | None = HOT_SHARE) -> "LinkMatrix":
+    def prepare(cls, edges: DataFrame, hot_share: float | None = None) -> "LinkMatrix":
         """Split and cache the edges once for all rounds.
 
-        The edges are computed once (persisted); a target is hot when it has
-        more than ``hot_share`` of all links, so at most ``1 / hot_share`` ids
-        can be hot and their list is collected to the driver safely.
+        A target is hot when it has more than ``hot_share`` of all links, by
+        default one shuffle partition's fair share. At most ``1 / hot_share``
+        targets can be hot, so a table of them is small enough to broadcast.
         """
+        if hot_share is None:
+            hot_share = 1 / int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-        hot: list[int] = []
-        if hot_share is not None:
-            total = links.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("t")).scalar()
-            hot = [r[0] for r in links.groupBy("dst").count()
-                   .where(F.col("count") > F.greatest(total, F.lit(1))).select("dst").collect()]
-        if not hot:
-            cold = links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-            cold.count()
-            links.unpersist()
-            return cls(cold, None, [], [cold])
-        is_hot = F.col("dst").isin(hot)
-        cold = links.where(~is_hot).repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-        hot_links = links.where(is_hot).persist(StorageLevel.MEMORY_AND_DISK)
-        cold.count()
-        hot_links.count()
+        least = links.select(F.count(F.lit(1)) * F.lit(hot_share)).scalar()
+        hot_ids = cut_lineage(links.groupBy("dst").count()
+                              .where(F.col("count") > F.greatest(least, F.lit(1))).select("dst"))
+        if hot_ids.isEmpty():
+            matrix = cls(links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK))
+        else:
+            few = F.broadcast(hot_ids)
+            matrix = cls(links.join(few, "dst", "left_anti").repartition("dst").persist(StorageLevel.MEMORY_AND_DISK),
+                         links.join(few, "dst", "left_semi").persist(StorageLevel.MEMORY_AND_DISK), hot_ids)
+            matrix.hot.count()
+        matrix.cold.count()
         # The split copies are materialised, so the full copy can go: the
         # cache holds each link once.
         links.unpersist()
-        return cls(cold, hot_links, hot, [cold, hot_links])
+        return matrix
 
     def product_terms(self, x: DataFrame) -> DataFrame:
-        """The terms ``(id = i, score = x[j])`` of ``A x``, one per link ``i -> j``."""
+        """The terms ``(id = i, score = x[j])`` of ``A x``, one per link ``i -> j``.
+
+        The hash join is built on the vector, so the cached links are never sorted.
+        """
         scores = x.select(F.col("id").alias("dst"), "score")
-        terms = self.cold.join(scores, "dst").select(F.col("src").alias("id"), "score")
+        terms = self.cold.join(scores.hint("shuffle_hash"), "dst").select(F.col("src").alias("id"), "score")
         if self.hot is not None:
-            # At most 1 / HOT_SHARE rows: the scores of the hot targets only.
-            hot_scores = F.broadcast(scores.where(F.col("dst").isin(self.hot_ids)))
+            hot_scores = F.broadcast(scores.join(F.broadcast(self.hot_ids), "dst", "left_semi"))
             hot_terms = self.hot.join(hot_scores, "dst").select(F.col("src").alias("id"), "score")
             terms = terms.unionByName(hot_terms)
         return terms
 
     def release(self) -> None:
-        for df in self._cached:
-            df.unpersist()
+        self.cold.unpersist()
+        if self.hot is not None:
+            self.hot.unpersist()
 
 
 def multiply(matrix: LinkMatrix, x: DataFrame, shift: float = 0.0) -> DataFrame:
@@ -107,9 +108,11 @@ class RoundStore:
     no extra pass; ``x_r`` is read back as ``y_r / |y_r|``. The written table
     cuts the lineage and survives lost executors. With ``durable=True`` a
     marker holding the round's figures is written after the round, and a new
-    run resumes after the last marked round.
+    run resumes after the last marked round. Otherwise only the last ``KEPT``
+    rounds stay: each takes the folder of an older one.
     """
 
+    KEPT = 3
     MARKER_SCHEMA = "round bigint, rows bigint, norm double, change double"
 
     def __init__(self, spark: SparkSession, path: str, durable: bool = True):
@@ -139,12 +142,15 @@ class RoundStore:
         observed = y.select("id", "score", "previous").observe(
             seen, F.count("score").alias("rows"),
             F.sum(F.col("score") * F.col("score")).alias("sumsq"))
-        observed.write.mode("overwrite").parquet(f"{self.path}/round={r}")
+        observed.write.mode("overwrite").parquet(self._folder(r))
         figures = seen.get
         return int(figures.get("rows") or 0), figures.get("sumsq")
 
+    def _folder(self, r: int) -> str:
+        return f"{self.path}/round={r if self.durable else r % self.KEPT}"
+
     def _written(self, r: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/round={r}")
+        return self.spark.read.parquet(self._folder(r))
 
     def vector(self, r: int, norm: float | None) -> DataFrame:
         y = self._written(r).where(F.col("score").isNotNull()).select("id", "score")
@@ -185,7 +191,7 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
                     tolerance: float | None = None, store: RoundStore | None = None,
                     on_round: Callable[[RoundStats], None] | None = None,
                     track_change: bool = False, stop_after: int | None = None,
-                    hot_share: float | None = HOT_SHARE) -> tuple[DataFrame, int]:
+                    hot_share: float | None = None) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` normalised products from ``start``.
 
     Returns the final vector and the number of the last round run. A vector
@@ -204,7 +210,8 @@ def power_iteration(edges: DataFrame, start: DataFrame, rounds: int, shift: floa
     if resumed is not None:
         first = min(resumed.round, rounds) + 1
         x = store.vector(resumed.round, resumed.norm)
-        if resumed.rows == 0:
+        converged = tolerance is not None and resumed.change is not None and resumed.change < tolerance
+        if resumed.rows == 0 or converged:
             return x, resumed.round
     done = first - 1
     need_change = track_change or tolerance is not None
@@ -268,8 +275,10 @@ def walk_scores(edges: DataFrame, vector: DataFrame, steps: int = 1,
     from flowrank.operators.linalg import matvec
 
     x = vector.select("id", "score")
+    links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(steps):
-        x = cut_lineage(matvec(edges, x, "auto", keep))
+        x = cut_lineage(matvec(links, x, "auto", keep))
+    links.unpersist()
     return x
 
 

@@ -47,10 +47,11 @@ def fits_broadcast(vector: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> boo
 
 
 def attach_scores(edges: DataFrame, vector: DataFrame, strategy: str = "auto",
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
     """Give every link the score of its target: ``src, dst, score``.
 
-    Links to unscored ids are dropped. ``strategy``:
+    Links to unscored ids are dropped, or keep a NULL score if ``how`` is
+    ``"left"``. ``strategy``:
 
     * ``"broadcast"`` copies the vector to every task, after checking that it
       has at most ``max_broadcast_rows`` rows; a larger vector falls back to
@@ -72,7 +73,7 @@ def attach_scores(edges: DataFrame, vector: DataFrame, strategy: str = "auto",
         scores = scores.hint("shuffle_hash")
     elif strategy != "auto":
         raise ValueError(f"unknown strategy {strategy!r}")
-    return edges.select("src", "dst").join(scores, "dst").select("src", "dst", "score")
+    return edges.select("src", "dst").join(scores, "dst", how).select("src", "dst", "score")
 
 
 def matvec(edges: DataFrame, vector: DataFrame, strategy: str = "auto",
@@ -84,10 +85,13 @@ def matvec(edges: DataFrame, vector: DataFrame, strategy: str = "auto",
     or not anything links on from it. Partial sums are combined map-side before
     the shuffle on the id.
     """
-    contrib = attach_scores(edges, vector, strategy).select(F.col("src").alias("id"), "score")
-    if keep == "endpoints":
-        zeros = edges.select(F.col("dst").alias("id"), F.lit(0.0).alias("score"))
-        contrib = contrib.unionByName(zeros)
-    elif keep != "sources":
+    if keep == "sources":
+        terms = attach_scores(edges, vector, strategy).select(F.col("src").alias("id"), "score")
+    elif keep == "endpoints":
+        # Every link gives its source a term, if it has one, and its target a zero.
+        ends = F.inline(F.array(F.struct(F.col("src").alias("id"), "score"),
+                                F.struct(F.col("dst").alias("id"), F.lit(0.0).alias("score"))))
+        terms = attach_scores(edges, vector, strategy, how="left").select(ends).where(F.col("score").isNotNull())
+    else:
         raise ValueError(f"unknown keep {keep!r}")
-    return contrib.groupBy("id").agg(F.sum("score").alias("score"))
+    return terms.groupBy("id").agg(F.sum("score").alias("score"))

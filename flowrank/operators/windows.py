@@ -26,6 +26,9 @@ def _pane_table(df: DataFrame, keys: list[str], pane: F.Column, value: str) -> D
 
 
 def _windows_from_panes(panes: DataFrame, keys: list[str], panes_per_window: int) -> DataFrame:
+    if panes_per_window == 1:
+        return panes.select(*keys, F.col("pane").alias("last_pane"), F.col("n").alias("rows"),
+                            F.col("top").alias("max_value"), (F.col("total") / F.col("n")).alias("mean_value"))
     # A pane p lies in the windows whose last pane is p, p + 1, ..., p + k - 1.
     last = F.explode(F.sequence(F.col("pane"), F.col("pane") + (panes_per_window - 1)))
     return (panes.select(*keys, last.alias("last_pane"), "n", "total", "top")

@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from flowrank.functions.parse import digits_bigint, label_id_text, label_text
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", "line_no", "line",
-                        digits_bigint(label_id_text("line")).alias("id"),
-                        label_text("line").alias("label"))
-
-
 def label_rows(lines: DataFrame) -> DataFrame:
     """Valid lines as (id, label), one row per line, repeats kept."""
-    return _parsed(lines).where(F.col("id").isNotNull()).select("id", "label")
+    return (lines.select(digits_bigint(label_id_text("line")).alias("id"), label_text("line").alias("label"))
+            .where(F.col("id").isNotNull()))
 
 
 def read_nodes(lines: DataFrame) -> DataFrame:
@@ -38,13 +33,11 @@ def node_ids(lines: DataFrame) -> DataFrame:
 
 def invalid_label_lines(lines: DataFrame) -> DataFrame:
     """The quarantine of the label reader, blank lines included."""
-    return (_parsed(lines)
-            .where(F.col("id").isNull())
-            .select("file_name", "line_no", "line"))
+    return lines.where(digits_bigint(label_id_text("line")).isNull()).select("file_name", "line_no", "line")
 
 
 def read_labels(spark, paths) -> DataFrame:
     """Read label text files as the node set (id, label)."""
-    from flowrank.sources.lines import read_line_files
+    from flowrank.sources.lines import read_text_lines
 
-    return read_nodes(read_line_files(spark, paths))
+    return read_nodes(read_text_lines(spark, paths))

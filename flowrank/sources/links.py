@@ -56,6 +56,6 @@ def invalid_link_lines(lines: DataFrame) -> DataFrame:
 def read_adjacency(spark, paths) -> DataFrame:
     """Read adjacency text files (one or many shards) as (src, neighbors, out_degree)."""
     from flowrank.operators.graph import adjacency
-    from flowrank.sources.lines import read_line_files
+    from flowrank.sources.lines import read_text_lines
 
-    return adjacency(link_rows(read_line_files(spark, paths)))
+    return adjacency(link_rows(read_text_lines(spark, paths)))

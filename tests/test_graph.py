@@ -80,7 +80,7 @@ def test_hot_target_split_gives_same_product(spark):
     edges = edge_frame(spark, pairs)
     nodes = _nodes(spark, list(range(0, 200)))
     split = as_dict(eigenvector_centrality(edges, nodes, 5, hot_share=0.05))
-    plain = as_dict(eigenvector_centrality(edges, nodes, 5, hot_share=None))
+    plain = as_dict(eigenvector_centrality(edges, nodes, 5, hot_share=1.0))
     assert split == pytest.approx(plain, rel=1e-12)
 
 

@@ -38,7 +38,7 @@ def test_partial_aggregation_before_shuffle(spark, small_tables):
 
 def test_round_plan_does_not_grow(spark):
     edges = edge_frame(spark, [(i, (i * 7) % 50) for i in range(50)])
-    matrix = LinkMatrix.prepare(edges, None)
+    matrix = LinkMatrix.prepare(edges, 1.0)
     x = vector_frame(spark, [(i, 1.0) for i in range(50)])
     sizes = []
     from flowrank.session import cut_lineage
