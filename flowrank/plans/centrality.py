@@ -17,6 +17,7 @@ from flowrank.operators import graph as g
 from flowrank.operators.centrality import (RoundStats, RoundStore, StopAfterRound, eigenvector_centrality,
                                            power_iteration)
 from flowrank.operators.linalg import uniform_vector
+from flowrank.operators.pagerank import clicks_to_top_page, page_rank
 from flowrank.operators.ranking import rank_rows, score_order, top_k
 from flowrank.plans.graph import LABELS, LINKS, edges_of, node_ids_of, nodes_of, quarantine
 from flowrank.session import new_job_dir
@@ -111,12 +112,32 @@ def centrality_to_tolerance(spark: SparkSession, folder: str, tolerance: float =
                             max_rounds: int = 100) -> DataFrame:
     """Rounds until the L1 change drops below ``tolerance`` (or ``max_rounds``)."""
     quarantine(spark, folder, "centrality_to_tolerance", LINKS, LABELS)
-    ids = node_ids_of(spark, folder)
-    x, done = power_iteration(edges_of(spark, folder), uniform_vector(ids), max_rounds,
-                              tolerance=tolerance)
+    return _to_tolerance(edges_of(spark, folder), node_ids_of(spark, folder), tolerance, max_rounds)
+
+
+def in_link_centrality_to_tolerance(spark: SparkSession, folder: str, tolerance: float = 1e-6,
+                                    max_rounds: int = 100) -> DataFrame:
+    """The same over incoming links: id, score, and the rounds it took."""
+    quarantine(spark, folder, "in_link_centrality_to_tolerance", LINKS, LABELS)
+    return _to_tolerance(g.reverse_edges(edges_of(spark, folder)), node_ids_of(spark, folder), tolerance, max_rounds)
+
+
+def _to_tolerance(edges: DataFrame, ids: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    x, done = power_iteration(edges, uniform_vector(ids), max_rounds, tolerance=tolerance)
     return x.select("id", "score", F.lit(done).cast("bigint").alias("rounds"))
 
 
+def page_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every node over the links between nodes: id, score."""
+    quarantine(spark, folder, "page_rank", LINKS, LABELS)
+    return page_rank(edges_of(spark, folder), node_ids_of(spark, folder))
+
+
+def click_distance_to_top_page(spark: SparkSession, folder: str) -> DataFrame:
+    """How many links a reader must follow at least to get to the most linked page: id, clicks."""
+    return clicks_to_top_page(edges_of(spark, folder))
+
+
 def resumable_centrality(spark: SparkSession, folder: str, state_dir: str,
                          stop_after: int | None = None) -> DataFrame:
     """Nine rounds, each saved under ``state_dir``; a rerun resumes after the last saved.

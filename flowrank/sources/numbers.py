@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowrank.functions.parse import finite_double, strict_bigint
+from flowrank.sources.lines import read_line_files, text_line
 
 
 def with_integer_value(lines: DataFrame) -> DataFrame:
@@ -51,12 +52,24 @@ def invalid_decimal_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line"))
 
 
+def read_number_stream(spark, path, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Number text files arriving in ``path``, as a stream of (file_name, line, arrival_ts, value).
+
+    A line arrives when its micro-batch starts; invalid lines have no value.
+    Folders called ``file_name=<name>`` name the files in them.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(path)
+    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_path").alias("file_name")
+    return with_integer_value(lines.select(name, text_line(), F.current_timestamp().alias("arrival_ts")))
+
+
 def read_numbers(spark, paths, dtype: str = "bigint") -> DataFrame:
     """Read number text files: valid lines as (file_name, line_no, value).
 
     ``dtype`` "bigint" applies the integer rule, "double" the decimal rule.
     """
-    from flowrank.sources.lines import read_line_files
-
     lines = read_line_files(spark, paths)
     return decimal_values(lines) if dtype == "double" else integer_values(lines)

@@ -11,14 +11,23 @@ from pyspark.sql import functions as F
 
 from flowrank.functions.parse import SCORE_LINE
 
-def _parsed(lines: DataFrame) -> DataFrame:
+
+def _id_and_score() -> tuple[F.Column, F.Column]:
     id_text = F.regexp_extract("line", SCORE_LINE, 1)
     score = F.regexp_extract("line", SCORE_LINE, 2).try_cast("double")
     ok = F.col("line").rlike(SCORE_LINE)
-    return lines.select(
-        "file_name", "line_no", "line",
-        F.when(ok, id_text.try_cast("bigint")).alias("id"),
-        F.when(ok & (F.abs(score) < F.lit(float("inf"))), score).alias("score"))
+    return (F.when(ok, id_text.try_cast("bigint")).alias("id"),
+            F.when(ok & (F.abs(score) < F.lit(float("inf"))), score).alias("score"))
+
+
+def is_score_line() -> F.Column:
+    """Whether ``line`` is a valid line of a vector."""
+    node, score = _id_and_score()
+    return node.isNotNull() & score.isNotNull()
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", "line", *_id_and_score())
 
 
 def score_rows(lines: DataFrame) -> DataFrame:

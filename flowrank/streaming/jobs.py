@@ -97,6 +97,16 @@ def start_replay_windows(lines: DataFrame, out: str, checkpoint: str, decimal: b
                   trigger, sink), sink
 
 
+def start_number_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                        trigger: dict = EVERY_MINUTE) -> list[StreamingQuery]:
+    """Append the valid lines of a number stream to ``table`` and the others to ``quarantine``, each exactly once."""
+    valid = lines.where(F.col("value").isNotNull()).select("file_name", "value", "arrival_ts")
+    invalid = lines.where(F.col("value").isNull()).select("file_name", "line", "arrival_ts")
+    ckpt = checkpoint.rstrip("/")
+    return [start_stream(valid, "numbers", f"{ckpt}/numbers", "append", trigger, path=table),
+            start_stream(invalid, "invalid_numbers", f"{ckpt}/invalid", "append", trigger, path=quarantine)]
+
+
 def start_distinct_count(feed: DataFrame, out: str, checkpoint: str,
                          trigger: dict = EVERY_MINUTE) -> tuple[StreamingQuery, ChangelogSink]:
     """Running count of distinct non-null values per feed.
