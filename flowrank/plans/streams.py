@@ -1,9 +1,10 @@
 """Streaming jobs run to the end of the available input.
 
-Each job reads its table's files as a stream with a declared schema, keeps its
-checkpoint and output in a fresh folder under the shared checkpoint folder,
-processes everything present (``availableNow``) and returns the final table
-read back from the sink. The sliding maximum and mean run on the 60-second
+Each job reads its table's files as a stream with a declared schema, processes
+everything present (``availableNow``) and returns the final table read back from
+the sink. Checkpoint and output go to ``state_folder``; called again with the same
+one, a job goes on where it stopped and reads only new files. Without one it takes
+a fresh folder under the shared checkpoint folder. The sliding maximum and mean run on the 60-second
 trigger and stop once caught up. Deployed, the same ``start_*`` functions keep running
 on their default 60-second processing-time trigger; both triggers give the same
 final table, because results do not depend on micro-batch boundaries.
@@ -21,14 +22,14 @@ from flowrank.streaming import jobs
 TO_END = {"availableNow": True}
 
 
-def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = new_job_dir(spark, job)
+def _dirs(spark: SparkSession, job: str, state_folder: str | None) -> tuple[str, str]:
+    base = state_folder or new_job_dir(spark, job)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
-             stats: list[str], trigger: dict = TO_END) -> DataFrame:
-    out, ckpt = _dirs(spark, job)
+             stats: list[str], state_folder: str | None, trigger: dict = TO_END) -> DataFrame:
+    out, ckpt = _dirs(spark, job, state_folder)
     query, sink = jobs.start_arrival_windows(read_feed_stream(spark, folder), out, ckpt,
                                              keys, trigger)
     if trigger == TO_END:
@@ -42,24 +43,25 @@ def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
     return table.select(*(keys or []), "window_start", "window_end", "rows", *stats)
 
 
-def feed_sliding_max_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_sliding_max_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Stream the feed; max per 180 s arrival window sliding by 60 s."""
-    return _arrival(spark, folder, "feed_sliding_max_stream", None, ["max_value"], jobs.EVERY_MINUTE)
+    return _arrival(spark, folder, "feed_sliding_max_stream", None, ["max_value"], state_folder, jobs.EVERY_MINUTE)
 
 
-def feed_sliding_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_sliding_mean_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Stream the feed; mean per 180 s arrival window sliding by 60 s."""
-    return _arrival(spark, folder, "feed_sliding_mean_stream", None, ["mean_value"], jobs.EVERY_MINUTE)
+    return _arrival(spark, folder, "feed_sliding_mean_stream", None, ["mean_value"], state_folder, jobs.EVERY_MINUTE)
 
 
-def feed_sliding_stats_by_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_sliding_stats_by_feed_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Stream the feed; per feed rows, max and mean per sliding arrival window."""
     return _arrival(spark, folder, "feed_sliding_stats_by_feed_stream", ["feed_id"],
-                    ["max_value", "mean_value"])
+                    ["max_value", "mean_value"], state_folder)
 
 
-def _replay(spark: SparkSession, folder: str, job: str, decimal: bool, stat: str) -> DataFrame:
-    out, ckpt = _dirs(spark, job)
+def _replay(spark: SparkSession, folder: str, job: str, decimal: bool, stat: str,
+            state_folder: str | None) -> DataFrame:
+    out, ckpt = _dirs(spark, job, state_folder)
     lines = read_line_stream(spark, folder, "number_lines")
     query, sink = jobs.start_replay_windows(lines, out, ckpt, decimal, TO_END)
     jobs.run_to_end(query)
@@ -67,45 +69,45 @@ def _replay(spark: SparkSession, folder: str, job: str, decimal: bool, stat: str
     return table.select("file_name", "window_end", "rows", stat)
 
 
-def number_replay_sliding_max(spark: SparkSession, folder: str) -> DataFrame:
+def number_replay_sliding_max(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Replay each number file as ten-line batches; max over three-batch windows."""
-    return _replay(spark, folder, "number_replay_sliding_max", False, "max_value")
+    return _replay(spark, folder, "number_replay_sliding_max", False, "max_value", state_folder)
 
 
-def number_replay_sliding_mean(spark: SparkSession, folder: str) -> DataFrame:
+def number_replay_sliding_mean(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Replay each number file as ten-line batches; mean over three-batch windows."""
-    return _replay(spark, folder, "number_replay_sliding_mean", True, "mean_value")
+    return _replay(spark, folder, "number_replay_sliding_mean", True, "mean_value", state_folder)
 
 
-def feed_stream_distinct_count(spark: SparkSession, folder: str) -> DataFrame:
+def feed_stream_distinct_count(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Running distinct count of values per feed over the feed stream."""
-    out, ckpt = _dirs(spark, "feed_stream_distinct_count")
+    out, ckpt = _dirs(spark, "feed_stream_distinct_count", state_folder)
     query, sink = jobs.start_distinct_count(read_feed_stream(spark, folder), out, ckpt, TO_END)
     jobs.run_to_end(query)
     return sink.current(spark, ["feed_id"], jobs.DISTINCT_COUNT_SCHEMA)
 
 
-def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_ingest_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Ingest the feed stream into a clean readings table, one row per reading."""
-    base = new_job_dir(spark, "feed_ingest_stream")
+    base = state_folder or new_job_dir(spark, "feed_ingest_stream")
     queries = jobs.start_ingest(read_feed_stream(spark, folder), f"{base}/readings",
                                 f"{base}/quarantine", f"{base}/checkpoint", TO_END)
     jobs.run_to_end(queries)
     return jobs.ingested_readings(spark, f"{base}/readings")
 
 
-def feed_latest_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def feed_latest_reading_upsert(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Upsert each feed's latest reading into a table keyed by feed_id, batch by batch."""
-    base = new_job_dir(spark, "feed_latest_reading_upsert")
+    base = state_folder or new_job_dir(spark, "feed_latest_reading_upsert")
     query, table = jobs.start_latest_reading(read_feed_stream(spark, folder),
                                              f"{base}/table", f"{base}/checkpoint", TO_END)
     jobs.run_to_end(query)
     return table.read(spark)
 
 
-def feed_event_window_stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
+def feed_event_window_stream_watermark(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Per feed event windows with a 10-minute watermark: windows closed so far."""
-    base = new_job_dir(spark, "feed_event_window_stream_watermark")
+    base = state_folder or new_job_dir(spark, "feed_event_window_stream_watermark")
     query = jobs.start_event_windows(read_feed_stream(spark, folder), f"{base}/windows",
                                      f"{base}/checkpoint", "10 minutes", TO_END)
     jobs.run_to_end(query)

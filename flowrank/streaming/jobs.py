@@ -245,9 +245,10 @@ def run_once_caught_up(query: StreamingQuery) -> None:
     """Let a query on a timed trigger finish its first micro-batch, then stop it.
 
     The first micro-batch starts at once and reads all files present (unless the
-    source limits files per trigger), so nothing waits for the next trigger.
+    source limits files per trigger), so nothing waits for the next trigger. A
+    restarted query that finds no new files runs no micro-batch and stops too.
     """
-    while query.isActive and query.lastProgress is None:
+    while query.isActive and query.lastProgress is None and query.status["message"] != "Waiting for data to arrive":
         time.sleep(0.1)
     error = query.exception()
     query.stop()

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowrank.operators.windows import sliding_window_stats
+from flowrank.plans import streams
 from flowrank.sources.feed import FEED_SCHEMA, read_feed_stream, read_line_stream
 from flowrank.sources.lines import LINE_SCHEMA
 from flowrank.streaming import jobs
@@ -234,3 +235,15 @@ def test_latest_reading_upsert_replays_a_batch_once(spark, tmp_path):
         if event is not None and value is not None:
             expected.setdefault(feed, set()).add(seq)
     assert got == {f: (max(s), len(s)) for f, s in expected.items()}
+
+
+@pytest.mark.parametrize("job", [streams.feed_sliding_max_stream, streams.feed_ingest_stream])
+def test_registered_job_goes_on_from_its_state_folder(spark, tmp_path, job):
+    files = _stage(spark, tmp_path, _feed_rows(), FEED_SCHEMA, "number_feed")
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    _deliver(files[:2])
+    assert job(spark, folder, state).count() > 0
+    _deliver(files[2:])
+    resumed = sorted(job(spark, folder, state).collect(), key=str)
+    assert resumed == sorted(job(spark, folder).collect(), key=str)
+    assert sorted(job(spark, folder, state).collect(), key=str) == resumed  # nothing new to read
