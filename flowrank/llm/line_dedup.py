@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from flowrank.llm.arrow import id_and_text, read_table, slices
 from flowrank.session import cut_lineage, new_job_dir
 
-BLANKS = " \t\n\x0b\x0c\r"
 SLOTS = 4
 #: Filters and spared lines beyond this size are not copied to every task; the texts are joined instead.
 MOST_COPIED_BYTES = 64 << 20
@@ -192,7 +191,7 @@ class LineIndex:
                    .join(full, "shard", "left_semi").groupBy("shard")
                    .applyInPandas(lambda key, rows: pd.DataFrame(
                        {"shard": [key[0]], "data": [CuckooFilter.of(_unsigned(rows.k2)).dump()]}), "shard int, data binary"))
-        filters.filter(F.length("data") > 0).union(rebuilt).coalesce(1).write.parquet(self._path("filters", number))
+        filters.filter(F.length("data") > 0).union(rebuilt).write.parquet(self._path("filters", number))
         self.version = number
 
     def _mistaken(self, tables: dict[int, bytes]) -> DataFrame:
@@ -237,20 +236,31 @@ class LineIndex:
 
     def _clean_by_join(self, docs: DataFrame, text_col: str, count_cols: tuple[str, str] | None) -> DataFrame:
         """The same result from a join of all lines with the exact table, for very many frequent lines."""
-        key = F.udf(lambda line: _keys(line_digests(line))[0].tolist() if line.strip(BLANKS) else None,
-                    "struct<k1:bigint,k2:bigint>")
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                for row, text in zip(batch["_row"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                    own = line_digests(text)
+                    at = np.flatnonzero([bool(d) for d in own])
+                    both = _keys(own)
+                    yield pa.record_batch([pa.array(np.full(len(at), row)), pa.array(at.astype(np.int32)),
+                                           pa.array(both[:, 0]), pa.array(both[:, 1])], names=["_row", "_at", "k1", "k2"])
+
+        @F.arrow_udf(_CLEANED)
+        def keep(texts: pa.Array, drop: pa.Array) -> pa.Array:
+            rows = []
+            for text, gone in zip(texts, drop, strict=True):
+                lines, gone = text.as_py().split("\n"), set(gone.as_py() or ())
+                rows.append({"text": "\n".join(line for i, line in enumerate(lines) if i not in gone),
+                             "n_lines": len(lines), "n_dropped": len(gone)})
+            return pa.array(rows, _CLEANED_TYPE)
+
+        whole = F.coalesce(F.col(text_col), F.lit(""))
         marked = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-        lines = marked.select("_row", F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1))
-                              .alias("_at", "_line"))
-        keyed = lines.withColumn("_key", key("_line")).select("_row", "_at", "_key.k1", "_key.k2")
-        drop = (keyed.join(self.counts().filter(F.col("docs") >= self.limit), ["k1", "k2"], "left_semi")
-                .groupBy("_row").agg(F.collect_set("_at").alias("_drop")))
-        parts = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-        gone = F.coalesce("_drop", F.array().cast("array<int>"))
-        result = F.struct(
-            F.array_join(F.filter(parts, lambda x, i: ~F.array_contains(gone, i)), "\n").alias("text"),
-            F.size(parts).cast("bigint").alias("n_lines"), F.size(gone).cast("bigint").alias("n_dropped"))
-        return _with_result(marked.join(drop, "_row", "left"), result, text_col, count_cols).drop("_row", "_drop")
+        lines = marked.select("_row", whole.alias("text")).mapInArrow(keys, "_row bigint, _at int, k1 bigint, k2 bigint")
+        drop = (lines.join(self.counts().filter(F.col("docs") >= self.limit), ["k1", "k2"], "left_semi")
+                .groupBy("_row").agg(F.collect_list("_at").alias("_drop")))
+        return _with_result(marked.join(drop, "_row", "left"), keep(whole, F.col("_drop")), text_col, count_cols).drop(
+            "_row", "_drop")
 
 
 def _with_result(docs: DataFrame, result, text_col: str, count_cols: tuple[str, str] | None) -> DataFrame:

@@ -81,7 +81,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Passages of at least ``min_words`` words are found, wherever they stand and
     however often. Words lie between ASCII white space, A-Z count as lower case,
     and ``first_word`` counts from 0. A document without such a passage has no
-    row. Equal texts under different rows are repeats of each other. Null and
+    row. Equal texts under different rows are repeats of each other. Overlapping
+    passages shared with different documents are given as one. Null and
     short texts have no passages; null ids stay; other columns are ignored.
     """
     window = min_words // 2

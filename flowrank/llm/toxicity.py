@@ -313,13 +313,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = MOS
 
     At most ``most_per_label`` documents of either label are read, picked by a
     hash of their id; more labels do not change the model's size. Rows with a
-    null id or label are left out.
+    null id or label are left out. An id labelled both ways counts as toxic, and
+    of several documents with one id the smallest text is read.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).filter(
-        "_id is not null and _toxic is not null")
+        "_id is not null and _toxic is not null").groupBy("_id").agg(F.max("_toxic").alias("_toxic"))
     picked = [known.filter(F.col("_toxic") == x).orderBy(F.xxhash64("_id"), "_id").limit(most_per_label) for x in (0, 1)]
     chosen = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
-        F.broadcast(picked[0].union(picked[1])), "_id")
+        F.broadcast(picked[0].union(picked[1])), "_id").groupBy("_id", "_toxic").agg(F.min("text").alias("text"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

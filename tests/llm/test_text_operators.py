@@ -142,6 +142,26 @@ def test_frequent_lines_go_and_come_back(spark, tmp_path):
     assert {r["doc_id"]: r["text"] for r in _all(index.clean(docs))} == clean
 
 
+def test_very_many_frequent_lines_are_joined_with_the_same_result(spark, docs, monkeypatch):
+    more = docs.union(spark.createDataFrame([(i, f"Same {i % 3}\n\n own {i}\nsame {i % 3} ", 0, "", 0) for i in range(20, 50)],
+                                            docs.schema))
+    copied = _all(line_dedup.drop_frequent_lines(more, count_cols=("lines", "dropped")))
+    monkeypatch.setattr(line_dedup, "MOST_COPIED_BYTES", 0)
+    joined = _all(line_dedup.drop_frequent_lines(more, count_cols=("lines", "dropped")))
+    assert sorted(copied, key=str) == sorted(joined, key=str)
+    assert sum(r["dropped"] for r in joined) == 60
+
+
+def test_toxicity_sample_is_bounded_whatever_ids_repeat(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(toxicity, "fit_machine", lambda texts, toxic: read.append((texts, toxic.tolist())))
+    docs = spark.createDataFrame([(1, f"copy {i}") for i in range(50)] + [(2, None), (3, "three"), (None, "none")],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (2, 0), (3, 0), (None, 1), (3, None)], "doc_id bigint, toxic int")
+    toxicity.train_toxicity(docs, labels)
+    assert read == [([["0", "copy"], [], ["three"]], [True, False, False])]
+
+
 def test_cuckoo_filter_forgets():
     numbers = np.random.default_rng(0).integers(0, 2**64, 5000, dtype=np.uint64)
     table = line_dedup.CuckooFilter.of(numbers[:4000])
