@@ -5,10 +5,11 @@ the longest context that has seen it; every step to a shorter context costs an
 escape, estimated from the number of different bytes the context has seen, and
 the bytes of the longer contexts are excluded from the shorter ones.
 
-The 63 most frequent bytes have classes of their own and the others share one,
-so a trie of three context bytes has at most 64**4 leaves however large the
-corpus is. The probability of every leaf is computed once in each worker; a
-text's score is then a sum of look-ups.
+A context has up to six bytes. A byte and the six before it form a string of
+seven, and the trie is a table of all such strings, which grows with the corpus.
+The probability of each string's last byte is computed once, next to the
+strings that share the three bytes before it. Tasks hold the most frequent
+strings; the others are joined.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 from flowrank.llm.arrow import id_and_text, read_table, slices, word_lists
 from flowrank.session import cut_lineage, new_job_dir
 
-CLASSES = 64
 END = 0                       # the byte that ends each text and pads the contexts at its start
-ORDER = 3
-LEAVES = CLASSES ** (ORDER + 1)
+ORDER = 6                     # bytes of the longest context; with the next byte they fit a 64-bit number
+NEAR = 3                      # strings that agree in so many bytes before the last are scored together
+#: So many of the most frequent strings are copied to every task at most.
+MOST_COPIED = 2 ** 21
+SLICE_BYTES = 2 << 20         # text whose strings a task looks up at once
+SCORED_ROWS = 1 << 20         # strings that a task scores at once, besides those of its last context
 END_KEY = 1                   # stands for the end token among word hashes
 #: Words with at least this share of all tokens are copied to every task: at most 2**22 of them.
 COMMON_SHARE = 2.0 ** -22
@@ -48,109 +52,169 @@ def _bytes_with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(sizes) - sizes
 
 
-def _leaves(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The trie leaf of each byte after the first ``ORDER``: its context's classes, then its own."""
-    codes = classes[data]
-    leaf = codes[:-ORDER].astype(np.uint32)
-    for k in range(1, ORDER + 1):
-        leaf = leaf * np.uint32(CLASSES) + codes[k:len(codes) - ORDER + k]
-    return leaf
+def _strings(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Each byte and end with the ``ORDER`` bytes before it, as a number, and each text's first one.
 
-
-def _padding(starts: np.ndarray, total: int) -> np.ndarray:
-    """Leaves that only code padding: all but the first end byte after each text."""
-    ends = np.append(starts[1:], total)
-    return np.concatenate([ends - k for k in range(1, ORDER)])
+    The second array has one entry more than there are texts.
+    """
+    data, starts = _bytes_with_ends(texts)
+    size = len(data) - ORDER
+    strings = np.zeros(size, np.int64)
+    for k in range(ORDER + 1):
+        strings <<= 8
+        strings |= data[k:k + size]
+    ends = np.append(starts[1:], size)
+    coded = np.ones(size, bool)
+    for k in range(1, ORDER):  # of the end bytes after a text, only the first is coded
+        coded[ends - k] = False
+    return pa.array(strings[coded]).dictionary_encode(), np.append(0, np.cumsum(ends - starts - ORDER + 1))
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Rows (kind, key, n): how often each word (kind "w", by hash) and each byte (kind "b") occurs."""
+    """Rows (key, n): how often each word, by its hash, and the end token occur."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text = pc.ascii_lower(batch["text"])
             words, _ = word_lists(text)
             keys = np.append(_word_keys(words.dictionary), END_KEY)
             times = np.append(np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary)), batch.num_rows)
-            data, starts = _bytes_with_ends(text)
-            seen = np.bincount(data, minlength=256)
-            seen[END] -= ORDER + (ORDER - 1) * batch.num_rows
-            yield pa.record_batch([pa.array(["w"] * len(keys) + ["b"] * 256),
-                                   pa.array(np.append(keys, np.arange(256))), pa.array(np.append(times, seen))],
-                                  names=["kind", "key", "n"])
+            yield pa.record_batch([pa.array(keys), pa.array(times)], names=["key", "n"])
 
-    return (id_and_text(docs).mapInArrow(count, "kind string, key bigint, n bigint")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    return id_and_text(docs).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_leaves(docs: DataFrame, classes: np.ndarray) -> DataFrame:
-    """Rows (leaf, n): how often each context of three byte classes is followed by each class."""
+def count_strings(docs: DataFrame, training: Column) -> DataFrame:
+    """Rows (string, n, seen): how often each string occurs in rows where ``training`` holds, and in all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(LEAVES, np.int32)
-        for batch in slices(batches):
-            data, starts = _bytes_with_ends(pc.ascii_lower(batch["text"]))
-            leaf = np.delete(_leaves(data, classes), _padding(starts, len(data) - ORDER))
-            keys, times = np.unique(leaf, return_counts=True)
-            total[keys] += times
-        seen = np.flatnonzero(total)
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))],
-                                  names=["leaf", "n"])
-
-    return id_and_text(docs).mapInArrow(count, "leaf int, n bigint").groupBy("leaf").agg(F.sum("n").alias("n"))
-
-
-def leaf_scores(leaves: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The log10 probability of every class after every context of three classes."""
-    full = np.zeros(LEAVES, np.float32)
-    full[leaves] = times
-    counts = [full.reshape(-1, CLASSES)]
-    for _ in range(ORDER):  # shorter contexts: sum over the oldest byte
-        counts.append(counts[-1].reshape(CLASSES, -1, CLASSES).sum(axis=0))
-    out = np.empty((CLASSES ** ORDER, CLASSES), np.float32)
-    step = CLASSES ** (ORDER - 1)
-    for first in range(0, len(out), step):
-        context = np.arange(first, first + step)
-        left = np.ones(step, np.float32)  # probability of having escaped so far
-        open_ = np.ones((step, CLASSES), bool)
-        prob = np.zeros((step, CLASSES), np.float32)
-        for k, table in enumerate(counts):
-            n = table[context % CLASSES ** (ORDER - k)] * open_
-            kinds = np.count_nonzero(n, axis=1).astype(np.float32)
-            whole = np.maximum(n.sum(axis=1) + kinds, 1)
-            prob += n * (left / whole)[:, None]
-            left *= np.where(kinds > 0, kinds / whole, 1)
-            open_ &= n == 0
-        rest = np.maximum(np.count_nonzero(open_, axis=1), 1)
-        out[first:first + step] = np.log10(np.where(open_, (left / rest)[:, None], prob))
-    return out.reshape(-1)
-
-
-class ByteModel:
-    """A trained PPM model, small enough to send to every task."""
-
-    def __init__(self, byte_counts: np.ndarray):
-        order = np.argsort(-byte_counts, kind="stable")
-        own = order[order != END][:CLASSES - 2]
-        self.classes = np.full(256, CLASSES - 1, np.uint8)
-        self.classes[END] = 0
-        self.classes[own] = np.arange(1, CLASSES - 1)
-        shared = self.classes == CLASSES - 1
-        weight = np.where(shared, byte_counts + 0.5, 0)
-        self.in_class = np.where(shared, np.log10(np.maximum(weight, 0.5) / weight.sum()), 0.0).astype(np.float32)
-        self.leaves = self.times = np.zeros(0, np.int64)
-        self._scores: np.ndarray | None = None
-
-    def __getstate__(self):
-        return self.__dict__ | {"_scores": None}
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text and its end."""
-        if self._scores is None:
-            self._scores = leaf_scores(self.leaves, self.times)
-        data, starts = _bytes_with_ends(texts)
-        values = self._scores[_leaves(data, self.classes)] + self.in_class[data[ORDER:]]
-        values[_padding(starts, len(values))] = 0
-        return np.add.reduceat(values, starts, dtype=np.float64)
+        for batch in slices(batches, limit=2 * SLICE_BYTES):
+            for learnt in (True, False):
+                text = batch["text"].filter(pc.equal(batch["learnt"], learnt))
+                if len(text):
+                    strings, _ = _strings(pc.ascii_lower(text))
+                    seen = np.bincount(strings.indices.to_numpy())
+                    yield pa.record_batch([strings.dictionary, pa.array(seen * learnt), pa.array(seen)],
+                                          names=["string", "n", "seen"])
+
+    texts = docs.select(F.coalesce(training, F.lit(False)).alias("learnt"), F.coalesce("text", F.lit("")).alias("text"))
+    return (texts.mapInArrow(count, "string bigint, n bigint, seen bigint")
+            .groupBy("string").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key in the sorted ``keys``, 0 where it is missing."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def _ends_of(strings: np.ndarray, times: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct last ``size`` bytes of the strings that occur, sorted, and how often each occurs."""
+    ends = strings[times > 0] & ((1 << 8 * size) - 1)
+    order = np.argsort(ends)
+    ends = ends[order]
+    first = np.flatnonzero(np.diff(ends, prepend=-1))
+    return ends[first], np.add.reduceat(times[times > 0][order], first) if len(first) else np.zeros(0, np.int64)
+
+
+def string_scores(strings: np.ndarray, times: np.ndarray, short: np.ndarray, short_times: np.ndarray) -> np.ndarray:
+    """The log10 probability of each string's last byte after the bytes before it.
+
+    For each string, all that agree with it in the ``NEAR`` bytes before the last
+    must be given too. ``short`` are all strings of ``NEAR`` bytes that occur.
+    """
+    out = np.zeros(len(strings))
+    left = np.ones(len(strings))   # probability of having escaped so far
+    open_ = np.arange(len(strings))  # strings whose last byte no context has seen so far
+    longer = None
+    for k in range(ORDER, -1, -1):
+        keys, n = _ends_of(strings, times, k + 1) if k >= NEAR else _ends_of(short, short_times, k + 1)
+        first = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+        contexts = keys[first] >> 8
+        total = np.add.reduceat(n, first) if len(first) else n
+        kinds = np.diff(np.append(first, len(keys)))
+        wanted = strings[open_] & ((1 << 8 * (k + 1)) - 1)
+        all_, different = _look_up(contexts, total, wanted >> 8), _look_up(contexts, kinds, wanted >> 8)
+        if longer:  # bytes that the longer context has seen are not coded here
+            long_keys, long_first, long_contexts, long_kinds = longer
+            again = _look_up(keys, n, long_keys & ((1 << 8 * (k + 1)) - 1))
+            again = np.add.reduceat(again, long_first) if len(long_first) else again
+            context = (strings[open_] & ((1 << 8 * (k + 2)) - 1)) >> 8
+            all_ = all_ - _look_up(long_contexts, again, context)
+            different = different - _look_up(long_contexts, long_kinds, context)
+        whole = np.maximum(all_ + different, 1)
+        own = _look_up(keys, n, wanted)
+        hit = own > 0
+        out[open_[hit]] = np.log10(left[hit] * own[hit] / whole[hit])
+        left = (left * np.where(different > 0, different / whole, 1))[~hit]
+        open_ = open_[~hit]
+        longer = keys, first, contexts, kinds
+    out[open_] = np.log10(left / max(256 - len(keys), 1))
+    return out
+
+
+def score_strings(counts: DataFrame) -> DataFrame:
+    """Rows (string, seen, score) from those of ``count_strings``."""
+    # At most 256**NEAR rows, however large the corpus is.
+    short = counts.filter("n > 0").groupBy(F.col("string").bitwiseAND((1 << 8 * NEAR) - 1).alias("short")).agg(
+        F.sum("n").alias("n")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((short["short"].to_numpy(), short["n"].to_numpy()))
+
+    def scored(rows: pa.Table) -> pa.RecordBatch:
+        strings, times = rows["string"].to_numpy(), rows["n"].to_numpy()
+        return pa.record_batch([pa.array(strings), pa.array(rows["seen"].to_numpy()),
+                                pa.array(string_scores(strings, times, *shared.value))], names=["string", "seen", "score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= SCORED_ROWS:
+                rows = pa.Table.from_batches(held)
+                near = rows["near"].to_numpy()
+                cut = int(np.searchsorted(near, near[-1]))  # more strings of the last context may follow
+                if cut:
+                    yield scored(rows.slice(0, cut))
+                held = rows.slice(cut).combine_chunks().to_batches()
+                size = 0 if not cut else len(near) - cut
+        if held:
+            yield scored(pa.Table.from_batches(held))
+
+    near = F.shiftright("string", 8).bitwiseAND((1 << 8 * NEAR) - 1)
+    return (counts.withColumn("near", near).repartition("near").sortWithinPartitions("near")
+            .mapInArrow(score, "string bigint, seen bigint, score double"))
+
+
+def _most_frequent(strings: DataFrame) -> Column:
+    """Whether a string is among the most frequent ones, of which there are at most ``MOST_COPIED``."""
+    level = F.floor(8 * F.log2("seen"))
+    least, number = None, 0
+    for row in strings.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        number += row["count"]
+        if number > MOST_COPIED:
+            break
+        least = row.level
+    return F.lit(False) if least is None else level >= least
+
+
+def _find(own: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``own`` keys are among the sorted ``keys``, and their values (0 for the others)."""
+    known = np.zeros(len(own), bool)
+    if len(keys):
+        known = keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own
+    return known, _look_up(keys, values, own)
+
+
+def _missing(own: np.ndarray, known: np.ndarray, index: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """For each text, its keys that are not known and how often it has them."""
+    rare = np.flatnonzero(~known[index])
+    doc = np.searchsorted(firsts, rare, side="right") - 1
+    pairs, many = np.unique(doc * len(own) + index[rare], return_counts=True)
+    return pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(pairs, np.arange(len(firsts)) * len(own)).astype(np.int32)),
+        pa.StructArray.from_arrays([pa.array(own[pairs % max(len(own), 1)]), pa.array(many.astype(np.int32))],
+                                   names=["key", "times"]))
 
 
 def materialised(df: DataFrame, job: str) -> DataFrame:
@@ -173,61 +237,58 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     as often as they occur, null ids stay, and other columns are ignored.
     """
     spark = docs.sparkSession
-    learnt = docs.filter(training)
-    counts = cut_lineage(count_tokens(learnt))
-    seen = np.zeros(256, np.int64)
-    for row in counts.filter("kind = 'b'").collect():
-        seen[row.key] = row.n
-    model = ByteModel(seen)
-    leaves = count_leaves(learnt, model.classes).toPandas()
-    model.leaves, model.times = leaves.leaf.to_numpy(np.int64), leaves.n.to_numpy(np.int64)
-
-    words = counts.filter("kind = 'w'").select("key", "n")
+    words = cut_lineage(count_tokens(docs.filter(training)))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(2, total * COMMON_SHARE)
     common = words.filter(F.col("n") >= least).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((model, common.key.to_numpy(np.int64), common.n.to_numpy(np.int64)))
+    strings = materialised(score_strings(materialised(count_strings(docs, training), "string-counts")), "string-scores")
+    frequent = _most_frequent(strings)
+    copied = strings.filter(frequent).select("string", F.col("score").cast("float")).toArrow()
+    order = np.argsort(copied["string"].to_numpy())
+    shared = spark.sparkContext.broadcast((common.key.to_numpy(np.int64), common.n.to_numpy(np.int64),
+                                           copied["string"].to_numpy()[order], copied["score"].to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, times = shared.value
+        keys, times, strings, scores = shared.value
         row = TaskContext.get().partitionId() << 33
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             text = pc.ascii_lower(batch["text"])
             words, firsts = word_lists(text)
-            own = _word_keys(words.dictionary)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            n = np.where(known, times[at], 0) if len(keys) else np.zeros(len(own), np.int64)
-            index = words.indices.to_numpy()
-            add_up = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x[index])])[firsts])
-            rare = np.flatnonzero(~known[index])
-            doc = np.searchsorted(firsts, rare, side="right") - 1
-            pairs, many = np.unique(doc * len(own) + index[rare], return_counts=True)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(pairs, np.arange(batch.num_rows + 1) * len(own)).astype(np.int32)),
-                pa.StructArray.from_arrays([pa.array(own[pairs % max(len(own), 1)]), pa.array(many.astype(np.int32))],
-                                           names=["key", "times"]))
+            own, index = _word_keys(words.dictionary), words.indices.to_numpy()
+            known, n = _find(own, keys, times)
+            add_up = lambda x, index, firsts: np.diff(np.concatenate([[0.0], np.cumsum(x[index], dtype=np.float64)])[firsts])
+            parts, starts = _strings(text)
+            own_parts, part = parts.dictionary.to_numpy(), parts.indices.to_numpy()
+            held, value = _find(own_parts, strings, scores)
             yield pa.record_batch([
                 pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], pa.array(np.diff(firsts) + 1),
-                pa.array(add_up(known).astype(np.int64)), pa.array(add_up(np.log10(n + 0.5))),
-                pa.array(model.scores(text)), lists], names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                pa.array(add_up(known, index, firsts).astype(np.int64)), pa.array(add_up(np.log10(n + 0.5), index, firsts)),
+                pa.array(add_up(value, part, starts)), _missing(own, known, index, firsts),
+                _missing(own_parts, held, part, starts)],
+                names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "rare_strings"])
             row += batch.num_rows
 
+    pairs = "array<struct<key:bigint,times:int>>"
     scored = materialised(id_and_text(docs).mapInArrow(
         score, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
-               "rare array<struct<key:bigint,times:int>>"), "word-scores")
+               f"rare {pairs}, rare_strings {pairs}"), "word-scores")
     # Words that are not common meet their counts in a join; those without a count stay at log10(0.5).
-    found = (scored.select("row", F.inline("rare")).join(words.filter(F.col("n") < least), "key")
-             .groupBy("row").agg(F.sum("times").alias("more"),
-                                 F.sum(F.col("times") * F.log10(2 * F.col("n") + 1)).alias("gain")))
+    found = scored.select("row", F.inline("rare")).join(words.filter(F.col("n") < least), "key").select(
+        "row", F.col("times").alias("more"), (F.col("times") * F.log10(2 * F.col("n") + 1)).alias("gain"),
+        F.lit(0.0).alias("bytes"))
+    # Every string of every text has a score, so none is left out.
+    others = scored.select("row", F.inline("rare_strings")).join(
+        strings.filter(~frequent).select(F.col("string").alias("key"), F.col("score").alias("each")), "key").select(
+        "row", F.lit(0).alias("more"), F.lit(0.0).alias("gain"), (F.col("times") * F.col("each")).alias("bytes"))
+    found = found.union(others).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "gain", "bytes")])
     ends = words.filter(F.col("key") == END_KEY).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     whole = float(np.log10(total + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return scored.drop("rare", "rare_strings").join(found, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("gain", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * whole)
-        .alias("base_score"), "score")
+        .alias("base_score"), (F.col("score") + F.coalesce("bytes", F.lit(0.0))).alias("score"))
 
 
 def held_out(modulus: int, remainder: int, id_col: str = "doc_id") -> Column:

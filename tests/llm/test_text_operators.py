@@ -190,12 +190,49 @@ def test_language_model_prefers_its_own_language(docs):
     assert by_id[5]["score"] / len(ODD[5][1]) > by_id[7]["score"] / 5000 - 1 and by_id[5]["n_known"] == 91
 
 
-def test_leaf_probabilities_sum_to_at_most_one():
+def _ppm(counts, context, byte):
+    """The probability of a byte by the definition: escape to shorter contexts, without the bytes already seen."""
+    left, gone = 1.0, set()
+    for k in range(len(context) + 1):
+        seen = {x: n for x, n in counts.get(context[k:], {}).items() if x not in gone}
+        if byte in seen:
+            return left * seen[byte] / (sum(seen.values()) + len(seen))
+        if seen:
+            left *= len(seen) / (sum(seen.values()) + len(seen))
+        gone |= set(seen)
+    return left / (256 - len(gone))
+
+
+@pytest.mark.parametrize("most_copied", [0, 40, 2 ** 21])
+def test_byte_scores_equal_the_definition_in_any_script(spark, monkeypatch, most_copied):
+    monkeypatch.setattr(language_model, "MOST_COPIED", most_copied)
+    monkeypatch.setattr(language_model, "SCORED_ROWS", 50)
+    texts = [_text(1, 60), _text(2, 30), "", "мама мыла раму, мама мыла", "漢字漢字", _text(3, 20), "мама мыла окно", "new 漢字"]
+    counts: dict[bytes, dict[int, int]] = {}
+    coded = [bytes(6) + t.encode() + b"\0" for t in texts]
+    for data in coded[:5]:
+        for i in range(6, len(data)):
+            for k in range(7):
+                follow = counts.setdefault(data[i - k:i], {})
+                follow[data[i]] = follow.get(data[i], 0) + 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["score"] for r in _all(language_model.score_documents(docs, F.col("doc_id") < 5))}
+    for i, data in enumerate(coded):
+        assert got[i] == pytest.approx(sum(np.log10(_ppm(counts, data[j - 6:j], data[j])) for j in range(6, len(data))), abs=1e-3)
+
+
+def test_byte_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
-    leaves = np.unique(rng.integers(0, language_model.LEAVES, 3000))
-    scores = language_model.leaf_scores(leaves, rng.integers(1, 9, len(leaves)))
-    total = (10.0 ** scores.reshape(-1, language_model.CLASSES)).sum(axis=1)
-    assert total.max() < 1.001 and total.min() > 0.9
+    learnt = [bytes(rng.integers(97, 101, language_model.ORDER + 1).tolist()) for _ in range(3000)]
+    every = [c + bytes([x]) for c in (learnt[0][:-1], b"zzaabb") for x in range(256)]
+    number = lambda strings: np.array([int.from_bytes(s) for s in strings], np.int64)
+    strings, times = np.unique(number(learnt), return_counts=True)
+    added = np.setdiff1d(number(every), strings)
+    scores = language_model.string_scores(np.append(strings, added), np.append(times, 0 * added),
+                                          *language_model._ends_of(strings, times, language_model.NEAR))
+    by_string = dict(zip(np.append(strings, added).tolist(), scores, strict=True))
+    for half in (every[:256], every[256:]):
+        assert sum(10 ** by_string[x] for x in number(half).tolist()) == pytest.approx(1)
 
 
 def test_toxicity_on_held_out_texts():
