@@ -29,7 +29,14 @@ _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9]+")
 _URL_REST = re.compile(r"[^\s\"'<>|]+")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+_IBAN_END = re.compile(r"[A-Z0-9](?![A-Za-z0-9])")
+#: Letters and digits of an international account number, by country.
+_IBAN_SIZES = {country: int(size) for size, countries in (row.split(":") for row in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA",
+    "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 _ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|id))?[ :=#]{1,3}([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19})(?![A-Za-z0-9])", re.I)
 
 
@@ -59,6 +66,24 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _find_iban(text: str, first: int, last: int) -> tuple[int, int] | None:
+    """The first valid international account number that starts from ``first`` to before ``last``.
+
+    Words in capitals and digits may follow it, so every end of a word is tried,
+    the one that gives the country's length before the others.
+    """
+    for start in _IBAN.finditer(text, first, last + 64):  # a number with spaces is no longer than that
+        if start.start() >= last:
+            break
+        usual = _IBAN_SIZES.get(start[1][:2])
+        ends = [m.end() for m in _IBAN_END.finditer(text, *start.span(1)) if m.end() == len(text) or not text[m.end()].isalnum()]
+        ends.sort(key=lambda end: (len(text[start.start():end].replace(" ", "")) != usual, -end))
+        for end in ends:
+            if iban_valid(text[start.start():end]):
+                return start.start(), end
+    return None
+
+
 def _digits(text: str) -> str:
     return "".join(_NUMBER.findall(text))
 
@@ -107,11 +132,11 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
                     found["url"].append((start, end))
                     done["url"] = end
         else:
-            where = _IBAN.search(text, last + 1, last + 48)
-            if where and where.start() >= done["iban"] and iban_valid(where[0]):
-                found["iban"].append(where.span())
-                done["iban"] = where.end()
-            elif (m := _ACCOUNT.match(text, last + 1)) and m.start(1) >= done["account"]:
+            if where := _find_iban(text, max(last + 1, done["iban"]), last + 48):
+                found["iban"].append(where)
+                done["iban"] = where[1]
+            m = _ACCOUNT.match(text, last + 1)
+            if m and m.start(1) >= done["account"] and not any(a < m.end(1) and m.start(1) < b for a, b in found["iban"][-1:]):
                 found["account"].append(m.span(1))
                 done["account"] = m.end(1)
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]

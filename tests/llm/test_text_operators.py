@@ -92,6 +92,17 @@ def test_account_numbers_and_web_addresses():
         "url": "https://example.org/a?b", "iban": "DE89 3704 0044 0532 0130 00", "account": "12345678"}
 
 
+@pytest.mark.parametrize("text, expected", [  # made-up texts around the standard's sample numbers
+    ("IBAN: GB82 WEST 1234 5698 7654 32 BIC: X", ["GB82 WEST 1234 5698 7654 32"]),
+    ("IBAN FR14 2004 1010 0505 0001 3M02 606 BIC PSSTFRPP", ["FR14 2004 1010 0505 0001 3M02 606"]),
+    ("IBAN DE89370400440532013000 12 2024", ["DE89370400440532013000"]),
+    ("IBAN of the association's main office: GB82 WEST 1234 5698 7654 32.", ["GB82 WEST 1234 5698 7654 32"]),
+    ("account 12345678, IBAN GB82 WEST 1234 5698 7654 32", ["GB82 WEST 1234 5698 7654 32", "12345678"]),
+    ("IBAN GB83 WEST 1234 5698 7654 32 BIC", [])])
+def test_account_numbers_before_other_capitals_and_digits(text, expected):
+    assert [text[a:b] for k, a, b in personal_data.personal_spans(text) if k in ("iban", "account")] == expected
+
+
 def _components(n, links):
     root = list(range(n))
     for _ in range(n):
