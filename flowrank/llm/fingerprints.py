@@ -52,7 +52,9 @@ def _subset_hashes(found: Column) -> Column:
         return F.transform(F.array(nested), lambda part: F.concat(
             digits(part), *[digits(F.filter(part, some(size, draw))) for size in SIZES[1:]]))[0]
 
-    return F.concat(*[hashes(draw) for draw in range(DRAWS)])
+    # A text whose few terms are in no subset is known by all of them together.
+    return F.replace(F.concat(*[hashes(draw) for draw in range(DRAWS)]), F.lit(_NONE * DRAWS * len(SIZES)),
+                     F.repeat(digits(found), DRAWS * len(SIZES)))
 
 
 def likeness(a: Column, b: Column) -> Column:

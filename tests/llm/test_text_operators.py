@@ -194,6 +194,15 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert len(prints) == len(ODD) and prints[5] == prints[6] and prints[0] == prints[1] and prints[3] != prints[5]
 
 
+def test_texts_with_one_lexicon_term_differ_by_it(spark):
+    words = [a + b for a in WORDS[:20] for b in WORDS[:15]]
+    docs = spark.createDataFrame([(i, w) for i, w in enumerate(words)] + [(1000 + i, f"{w} own{i}") for i, w in enumerate(words)],
+                                 "doc_id bigint, text string")
+    prints = {r["doc_id"]: r["fingerprint"] for r in _all(fingerprints.imatch_fingerprints(docs))}
+    assert len({prints[i] for i in range(len(words))}) == len(words)
+    assert all(prints[i] == prints[1000 + i] for i in range(len(words)))
+
+
 def test_language_model_prefers_its_own_language(docs):
     scored = _all(language_model.score_documents(docs, F.col("doc_id") != 5))
     by_id = {r["doc_id"]: r for r in scored}
