@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from flowrank.operators import stats
 from flowrank.operators.windows import (sequence_window_stats, sliding_window_stats,
                                         tumbling_window_stats)
-from flowrank.sources.feed import (distinct_readings, first_copy_columns, first_copy_keys,
-                                  read_feed, valid_readings)
+from flowrank.sources.feed import distinct_readings, first_copy, read_feed, valid_readings
 from flowrank.sources.lines import table_path
 
 TABLE = "number_feed"
@@ -46,11 +45,9 @@ def feed_stats_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     which both removes repeats and spreads the hot feed over all tasks; the
     per-feed aggregate then sees one row per reading.
     """
-    feed = _feed(spark, folder)
-    with_value = feed.withColumn("arrival_ts", F.when(F.col("value").isNotNull(), F.col("arrival_ts")))
-    per_reading = (with_value.groupBy("feed_id", "seq")
-                   .agg(F.count(F.lit(1)).alias("copies"), *first_copy_keys())
-                   .select("feed_id", "copies", first_copy_columns()[1]))
+    per_reading = (_feed(spark, folder).groupBy("feed_id", "seq")
+                   .agg(F.count(F.lit(1)).alias("copies"), first_copy(F.col("value").isNotNull()))
+                   .select("feed_id", "copies", "copy.value"))
     return per_reading.groupBy("feed_id").agg(
         F.sum("copies").alias("delivered_rows"),
         F.count("value").alias("readings"),

@@ -8,13 +8,9 @@ SELECT count(*) AS rows, count(*) - count(value) AS null_values, max(value) AS m
 FROM number_feed"""
 
 PER_FEED_READING_STATS_SQL = """
-WITH c AS (SELECT feed_id, seq, value, arrival_ts,
-                  min(CASE WHEN value IS NOT NULL THEN arrival_ts END)
-                    OVER (PARTITION BY feed_id, seq) AS first_arrival
-           FROM number_feed),
-r AS (SELECT feed_id, seq, count(*) AS copies,
-             min(value) FILTER (WHERE arrival_ts = first_arrival) AS value
-      FROM c GROUP BY feed_id, seq)
+WITH r AS (SELECT feed_id, seq, count(*) AS copies,
+                  first(value ORDER BY arrival_ts, event_ts NULLS LAST, value) FILTER (WHERE value IS NOT NULL) AS value
+           FROM number_feed GROUP BY feed_id, seq)
 SELECT feed_id, sum(copies)::BIGINT AS delivered_rows, count(value) AS readings,
        max(value) AS max_value, avg(value) AS mean_value, count(DISTINCT value) AS distinct_values
 FROM r GROUP BY feed_id"""
@@ -35,22 +31,19 @@ SELECT feed_id, seq, count(*) AS copies, min(arrival_ts) AS first_arrival_ts,
 FROM number_feed GROUP BY feed_id, seq HAVING count(*) >= 2"""
 
 
-
-def _first_copies(condition: str) -> str:
+def first_copies(condition: str) -> str:
     """One row per (feed_id, seq) among rows meeting ``condition``: its first delivered copy.
 
-    Copies are ranked by arrival; among those that arrived first, the smallest
-    value and the earliest event time stand for the reading.
+    Copies are ordered by arrival, then by event time, then by value.
     """
     return f"""
-(SELECT feed_id, seq, min(event_ts) AS event_ts, min(value) AS value, min(arrival_ts) AS arrival_ts
- FROM (SELECT *, min(arrival_ts) OVER (PARTITION BY feed_id, seq) AS first_arrival
-       FROM number_feed WHERE {condition})
- WHERE arrival_ts = first_arrival GROUP BY feed_id, seq)"""
+(SELECT feed_id, seq, event_ts, value, arrival_ts FROM number_feed WHERE {condition}
+ QUALIFY row_number() OVER (PARTITION BY feed_id, seq
+                            ORDER BY arrival_ts, event_ts NULLS LAST, value) = 1)"""
 
 
 # One row per reading with event time and value present.
-_READINGS = _first_copies("event_ts IS NOT NULL AND value IS NOT NULL")
+READINGS = first_copies("event_ts IS NOT NULL AND value IS NOT NULL")
 
 
 def _windows(source: str, time_col: str, keys: str, size_panes: int, stats: str) -> str:
@@ -77,16 +70,16 @@ ARRIVAL_WINDOW_MEAN_SQL = _windows("number_feed", "arrival_ts", "", 3,
 ARRIVAL_WINDOW_STATS_PER_FEED_SQL = _windows("number_feed", "arrival_ts", "feed_id", 3, _ALL_STATS)
 
 EVENT_WINDOW_READING_STATS_PER_FEED_SQL = _windows(
-    _READINGS, "event_ts", "feed_id", 3,
+    READINGS, "event_ts", "feed_id", 3,
     "count(*) AS readings, max(value) AS max_value, avg(value) AS mean_value")
 
 EVENT_MINUTE_READING_STATS_PER_FEED_SQL = f"""
 SELECT feed_id, window_start AS minute_start, readings, max_value, mean_value FROM ({_windows(
-    _READINGS, "event_ts", "feed_id", 1,
+    READINGS, "event_ts", "feed_id", 1,
     "count(*) AS readings, max(value) AS max_value, avg(value) AS mean_value")})"""
 
 SEQUENCE_WINDOW_MEAN_PER_FEED_SQL = f"""
-WITH r AS {_first_copies("value IS NOT NULL")},
+WITH r AS {first_copies("value IS NOT NULL")},
 w AS (SELECT feed_id, (floor(seq / 10)::BIGINT + k + 1) * 60 AS window_end, value
       FROM r, range(0, 3) t(k))
 SELECT feed_id, window_end::BIGINT AS window_end, count(*) AS readings, avg(value) AS mean_value
@@ -94,10 +87,10 @@ FROM w GROUP BY feed_id, window_end"""
 
 # The clean readings table of the ingest stream: one row per reading with a
 # valid copy, as first delivered.
-FIRST_ARRIVAL_READINGS_SQL = f"SELECT feed_id, seq, event_ts, value, arrival_ts FROM {_READINGS}"
+FIRST_ARRIVAL_READINGS_SQL = f"SELECT feed_id, seq, event_ts, value, arrival_ts FROM {READINGS}"
 
 # Each feed's reading with the largest valid seq, and its number of valid seqs.
 LATEST_READING_PER_FEED_SQL = f"""
 SELECT feed_id, max(seq) AS seq, arg_max(event_ts, seq) AS event_ts, arg_max(value, seq) AS value,
        count(*) AS readings
-FROM {_READINGS} GROUP BY feed_id"""
+FROM {READINGS} GROUP BY feed_id"""

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowrank.session import new_job_dir
 from flowrank.sources.feed import read_feed_stream, read_line_stream
 from flowrank.streaming import jobs
+from flowrank.streaming.sinks import ChangelogSink
 
 TO_END = {"availableNow": True}
 
@@ -30,16 +31,18 @@ def _dirs(spark: SparkSession, job: str, state_folder: str | None) -> tuple[str,
 def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
              stats: list[str], state_folder: str | None, trigger: dict = TO_END) -> DataFrame:
     out, ckpt = _dirs(spark, job, state_folder)
-    query, sink = jobs.start_arrival_windows(read_feed_stream(spark, folder), out, ckpt,
-                                             keys, trigger)
+
+    def start() -> tuple:
+        return jobs.start_arrival_windows(read_feed_stream(spark, folder), out, ckpt, keys, trigger)
+
     if trigger == TO_END:
-        jobs.run_to_end(query)
+        jobs.run_to_end(start()[0])
     else:
-        jobs.run_once_caught_up(query)
+        jobs.run_until_idle(lambda: start()[0])
     schema = jobs.ARRIVAL_WINDOW_SCHEMA
     if keys:
         schema = StructType([StructField(k, StringType()) for k in keys] + schema.fields)
-    table = sink.current(spark, [*(keys or []), "window_start"], schema)
+    table = ChangelogSink(out).current(spark, [*(keys or []), "window_start"], schema)
     return table.select(*(keys or []), "window_start", "window_end", "rows", *stats)
 
 

@@ -8,8 +8,6 @@ file stream with the same declared schema.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -62,50 +60,15 @@ def valid_readings(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())
 
 
-# Shift that puts the microseconds of any timestamp of years 1 to 9999 above 0.
-_SHIFT_US = 300_000_000_000_000_000
-# Shift that puts any BIGINT value above 0.
-_VALUE_SHIFT = 2**63
-_TEN20 = 10**20
-_TEN18 = 10**18
-_NO_EVENT = _TEN18 - 1
-
-
-def _dec(c: F.Column) -> F.Column:
-    return c.cast("decimal(38,0)")
-
-
-def _big(n: int) -> F.Column:
-    return _dec(F.lit(Decimal(n)))
+def first_copy(counts: F.Column | None = None) -> F.Column:
+    """Aggregate of a reading's rows: its first delivered copy as (arrival_ts, event_ts, value, ...).
 
-
-def first_copy_keys() -> list[F.Column]:
-    """Aggregates that find the first delivered copy of a reading.
-
-    A reading is identified by (feed_id, seq). Its copies are ranked by
-    arrival; among the copies that arrived first, the smallest value and the
-    earliest event time stand for the reading, so the choice never depends on
-    row order. Each rule is one ``min`` over a ``decimal(38,0)`` that packs
-    the arrival time above the value (or the event time), which keeps the
-    aggregate hash-based and combinable map-side.
+    Copies are ordered by arrival, then by event time (a missing one last), then
+    by value, and one whole copy is taken, so the choice never depends on row
+    order. With ``counts`` only the rows that meet it are copies.
     """
-    arrival = _dec(F.unix_micros("arrival_ts") + F.lit(_SHIFT_US))
-    value = _dec(F.col("value")) + _big(_VALUE_SHIFT)
-    # A missing event time packs as the largest slot, so it loses to any real one.
-    event = F.coalesce(_dec(F.unix_micros("event_ts") + F.lit(_SHIFT_US)), _big(_NO_EVENT))
-    return [F.min(arrival * _big(_TEN20) + value).alias("_first_av"),
-            F.min(arrival * _big(_TEN18) + event).alias("_first_ae")]
-
-
-def first_copy_columns() -> list[F.Column]:
-    """Decode :func:`first_copy_keys` into ``event_ts``, ``value`` and ``arrival_ts``."""
-    av, ae = F.col("_first_av"), F.col("_first_ae")
-    arrival_us = ((av - F.pmod(av, _big(_TEN20))) / _big(_TEN20)).cast("bigint") - F.lit(_SHIFT_US)
-    value = (F.pmod(av, _big(_TEN20)) - _big(_VALUE_SHIFT)).cast("bigint")
-    event_slot = F.pmod(ae, _big(_TEN18)).cast("bigint")
-    event_us = F.when(event_slot != F.lit(_NO_EVENT), event_slot - F.lit(_SHIFT_US))
-    return [F.timestamp_micros(event_us).alias("event_ts"), value.alias("value"),
-            F.timestamp_micros(arrival_us).alias("arrival_ts")]
+    copy = F.struct("arrival_ts", F.col("event_ts").isNull().alias("untimed"), "event_ts", "value")
+    return F.min(copy if counts is None else F.when(counts, copy)).alias("copy")
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:
@@ -114,6 +77,5 @@ def distinct_readings(feed: DataFrame) -> DataFrame:
     The aggregate shuffles on (feed_id, seq), which spreads a hot feed over all
     tasks, and combines copies map-side.
     """
-    return (feed.where(F.col("value").isNotNull())
-            .groupBy("feed_id", "seq").agg(*first_copy_keys())
-            .select("feed_id", "seq", *first_copy_columns()))
+    return (feed.where(F.col("value").isNotNull()).groupBy("feed_id", "seq").agg(first_copy())
+            .select("feed_id", "seq", "copy.event_ts", "copy.value", "copy.arrival_ts"))

@@ -62,7 +62,11 @@ def read_number_stream(spark, path, max_files_per_trigger: int | None = None) ->
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(path)
-    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_path").alias("file_name")
+    name = "_metadata.file_path"
+    if "file_name" in lines.columns:  # declared as a string, or a file called 0001 would become number 1
+        name = "file_name"
+        lines = reader.schema("value string, file_name string").text(path)
+    name = F.col(name).alias("file_name")
     return with_integer_value(lines.select(name, text_line(), F.current_timestamp().alias("arrival_ts")))
 
 

@@ -11,6 +11,7 @@ points and the tests run them.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from flowrank.operators.windows import window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
-from flowrank.sources.feed import first_copy_columns, first_copy_keys
+from flowrank.sources.feed import first_copy
 from flowrank.streaming.sinks import ChangelogSink, VersionedTable
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
@@ -142,10 +143,8 @@ def first_copies(feed: DataFrame) -> DataFrame:
     """
     seen = feed.where(_is_valid()).withColumn("seen", F.current_timestamp())
     return (seen.groupBy("feed_id", "seq")
-            .agg(*first_copy_keys(),
-                 F.min("seen").alias("first_seen"),
-                 F.max("seen").alias("last_seen"))
-            .select("feed_id", "seq", *first_copy_columns(), "first_seen", "last_seen"))
+            .agg(first_copy(), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+            .select("feed_id", "seq", "copy.event_ts", "copy.value", "copy.arrival_ts", "first_seen", "last_seen"))
 
 
 def start_quarantine(feed: DataFrame, path: str, checkpoint: str,
@@ -178,7 +177,7 @@ def _keep_latest(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.select("feed_id", *[F.col(c).alias(f"o_{c}") for c in
                                 ("seq", "event_ts", "value", "readings")])
     j = new.join(o, "feed_id", "left")
-    newer = F.col("o_seq").isNull() | (F.col("seq") > F.col("o_seq"))
+    newer = F.col("o_seq").isNull() | (F.col("seq") >= F.col("o_seq"))
     return j.select(
         "feed_id",
         *[F.when(newer, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c)
@@ -189,18 +188,18 @@ def _keep_latest(old: DataFrame, new: DataFrame) -> DataFrame:
 class LatestReadingUpsert:
     """The ``foreachBatch`` body that merges a batch's new readings per feed.
 
-    A feed's stored reading is replaced only by a new reading with a larger
-    seq (an equal seq keeps it); ``readings`` grows by the batch's new seqs.
+    A feed's stored reading is replaced by one with a larger seq, and by an
+    earlier copy of itself that is read later; ``readings`` grows by the batch's
+    new seqs.
     """
 
     def __init__(self, table: VersionedTable):
         self.table = table
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        new = updates.where(F.col("first_seen") == F.col("last_seen"))
-        per_feed = (new.groupBy("feed_id")
+        per_feed = (updates.groupBy("feed_id")
                     .agg(F.max(F.struct("seq", "event_ts", "value")).alias("top"),
-                         F.count(F.lit(1)).alias("readings"))
+                         F.count_if(F.col("first_seen") == F.col("last_seen")).alias("readings"))
                     .select("feed_id", "top.seq", "top.event_ts", "top.value", "readings"))
         self.table.merge(per_feed, batch_id, _keep_latest)
 
@@ -241,19 +240,23 @@ def start_event_windows(feed: DataFrame, path: str, checkpoint: str, delay: str
                   "append", trigger, path=path)
 
 
-def run_once_caught_up(query: StreamingQuery) -> None:
-    """Let a query on a timed trigger finish its first micro-batch, then stop it.
+def run_until_idle(start: Callable[[], StreamingQuery]) -> None:
+    """Start a query on a timed trigger again and again until it finds no new files.
 
-    The first micro-batch starts at once and reads all files present (unless the
-    source limits files per trigger), so nothing waits for the next trigger. A
-    restarted query that finds no new files runs no micro-batch and stops too.
+    A query looks for files as soon as it starts, so nothing waits for the next
+    trigger. One run may not do: after a stop in mid-batch the first micro-batch
+    only repeats the one broken off, without the files that came since.
     """
-    while query.isActive and query.lastProgress is None and query.status["message"] != "Waiting for data to arrive":
-        time.sleep(0.1)
-    error = query.exception()
-    query.stop()
-    if error is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+    found = True
+    while found:
+        query = start()
+        while query.isActive and query.lastProgress is None and query.status["message"] != "Waiting for data to arrive":
+            time.sleep(0.1)
+        last, error = query.lastProgress, query.exception()
+        found = last is not None and "addBatch" in last["durationMs"]  # a look without new files is reported as well
+        query.stop()
+        if error is not None:
+            raise RuntimeError(f"streaming query {query.name} failed: {error}")
 
 
 def run_to_end(*queries: StreamingQuery | list[StreamingQuery]) -> None:

@@ -25,10 +25,8 @@ def _brute_force(rows):
             copies.setdefault((feed_id, seq), []).append((arrival, event, value))
     result = {}
     for key, group in copies.items():
-        first = min(a for a, _, _ in group)
-        tied = [(e, v) for a, e, v in group if a == first]
-        events = [e for e, _ in tied if e is not None]
-        result[key] = (min(events) if events else None, min(v for _, v in tied), first)
+        arrival, event, value = min(group, key=lambda c: (c[0], c[1] is None, c[1] or 0, c[2]))
+        result[key] = (event, value, arrival)
     return result
 
 

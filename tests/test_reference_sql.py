@@ -13,8 +13,8 @@ import os
 import duckdb
 import pytest
 
-from flowrank.plans import centrality, feed, graph, numbers, streams
-from flowrank.plans import centrality_sql, feed_sql, graph_sql, numbers_sql
+from flowrank.plans import centrality, feed, graph, numbers, readings, streams
+from flowrank.plans import centrality_sql, feed_sql, graph_sql, numbers_sql, readings_sql
 
 TABLES = ["number_lines", "number_feed", "link_lines", "label_lines", "score_lines"]
 
@@ -37,6 +37,10 @@ CASES = [
     (feed.feed_event_window_stats_by_feed, feed_sql.EVENT_WINDOW_READING_STATS_PER_FEED_SQL),
     (feed.feed_tumbling_event_minute_stats, feed_sql.EVENT_MINUTE_READING_STATS_PER_FEED_SQL),
     (feed.feed_sequence_sliding_mean, feed_sql.SEQUENCE_WINDOW_MEAN_PER_FEED_SQL),
+    (readings.feed_bursts, readings_sql.BURSTS_SQL),
+    (readings.feed_outages, readings_sql.OUTAGES_SQL),
+    (readings.feed_readings_beside_reference, readings_sql.READINGS_BESIDE_REFERENCE_SQL),
+    (readings.feed_outlier_readings, readings_sql.OUTLIER_READINGS_SQL),
     (graph.link_lines_edges, graph_sql.LINK_EDGES_SQL),
     (graph.link_lines_rejected, graph_sql.INVALID_LINK_LINES_SQL),
     (graph.page_adjacency, graph_sql.ADJACENCY_SQL),

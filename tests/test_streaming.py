@@ -33,6 +33,8 @@ def _feed_rows():
     rows += [rows[10], rows[11]]                                    # identical repeats
     rows.append(rows[20][:3] + (rows[20][3] + dt.timedelta(seconds=300),) + rows[20][4:])
     rows.append(("only-null", 1, BASE, BASE + dt.timedelta(seconds=5), None))
+    # Two copies that arrive together but differ: the one with the earlier event time counts, whole.
+    rows += [("odd", 1, BASE, BASE + dt.timedelta(hours=1), 9), ("odd", 1, BASE + dt.timedelta(minutes=5), BASE + dt.timedelta(hours=1), 3)]
     return sorted(rows, key=lambda r: r[3])
 
 
@@ -126,18 +128,10 @@ def test_ingest_deduplicates_across_batches_and_restarts(spark, tmp_path):
     keys = [(r["feed_id"], r["seq"]) for r in got]
     assert len(keys) == len(set(keys))
     valid = [r for r in rows if r[2] is not None and r[4] is not None]
-    # Earliest arrival; among the copies that arrived then, the earliest event
-    # time and the smallest value.
-    first_arrival: dict = {}
-    for r in valid:
-        k = (r[0], r[1])
-        first_arrival[k] = min(first_arrival.get(k, r[3]), r[3])
-    first_copy = {}
-    for r in valid:
-        k = (r[0], r[1])
-        if r[3] == first_arrival[k]:
-            _, event, value = first_copy.get(k, (r[3], r[2], r[4]))
-            first_copy[k] = (r[3], min(event, r[2]), min(value, r[4]))
+    first_copy: dict = {}  # the earliest arrival, then the earliest event time, then the smallest value
+    for feed, seq, *copy in valid:
+        copy = (copy[1], copy[0], copy[2])
+        first_copy[feed, seq] = min(first_copy.get((feed, seq), copy), copy)
     assert {(r["feed_id"], r["seq"]): (r["arrival_ts"], r["event_ts"], r["value"])
             for r in got} == first_copy
     bad = spark.read.parquet(quarantine).count()
