@@ -94,3 +94,22 @@ LATEST_READING_PER_FEED_SQL = f"""
 SELECT feed_id, max(seq) AS seq, arg_max(event_ts, seq) AS event_ts, arg_max(value, seq) AS value,
        count(*) AS readings
 FROM {READINGS} GROUP BY feed_id"""
+
+# Gaps between a feed's arrivals of more than half an hour, and the last one if the table goes on that long.
+SILENCE_ALARMS_SQL = """
+WITH a AS (SELECT DISTINCT feed_id, arrival_ts FROM number_feed),
+n AS (SELECT *, lead(arrival_ts) OVER (PARTITION BY feed_id ORDER BY arrival_ts) AS following,
+             max(arrival_ts) OVER () AS now FROM a)
+SELECT feed_id, arrival_ts AS last_arrival_ts, arrival_ts + INTERVAL 30 MINUTE AS alarm_ts
+FROM n WHERE CASE WHEN following IS NULL THEN arrival_ts + INTERVAL 30 MINUTE <= now
+             ELSE following > arrival_ts + INTERVAL 30 MINUTE END"""
+
+REDELIVERIES_SQL = """
+WITH d AS (SELECT DISTINCT feed_id, seq, arrival_ts FROM number_feed),
+p AS (SELECT b.feed_id, b.seq, b.arrival_ts, min(a.arrival_ts) AS earlier_arrival_ts
+      FROM d a JOIN d b ON a.feed_id = b.feed_id AND a.seq = b.seq AND a.arrival_ts < b.arrival_ts
+                       AND b.arrival_ts <= a.arrival_ts + INTERVAL 900 SECOND GROUP BY ALL)
+SELECT p.*, EXISTS (SELECT 1 FROM number_feed r WHERE (r.feed_id, r.seq, r.arrival_ts) = (p.feed_id, p.seq, p.arrival_ts)
+                    AND NOT EXISTS (SELECT 1 FROM number_feed e WHERE (e.feed_id, e.seq, e.arrival_ts) = (p.feed_id, p.seq, p.earlier_arrival_ts)
+                                    AND e.event_ts IS NOT DISTINCT FROM r.event_ts AND e.value IS NOT DISTINCT FROM r.value)) AS changed
+FROM p"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flowrank.session import new_job_dir
 from flowrank.sources.feed import read_feed_stream, read_line_stream
-from flowrank.streaming import jobs
+from flowrank.streaming import alerts, jobs
 from flowrank.streaming.sinks import ChangelogSink
 
 TO_END = {"availableNow": True}
@@ -116,3 +116,19 @@ def feed_event_window_stream_watermark(spark: SparkSession, folder: str, state_f
     jobs.run_to_end(query)
     return spark.read.parquet(f"{base}/windows").select(
         "feed_id", "window_start", "window_end", "readings", "max_value", "mean_value")
+
+
+def feed_silence_alarms_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
+    """One alarm for every half hour or more in which a feed sent nothing."""
+    out, ckpt = _dirs(spark, "feed_silence_alarms_stream", state_folder)
+    query, alarms = alerts.start_silence_alarms(read_feed_stream(spark, folder), out, ckpt, trigger=TO_END)
+    jobs.run_to_end(query)
+    return alarms.raised(spark)
+
+
+def feed_redeliveries_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
+    """Readings delivered again within 15 minutes, and whether they were changed on the way."""
+    out, ckpt = _dirs(spark, "feed_redeliveries_stream", state_folder)
+    jobs.run_to_end(alerts.start_repeated_deliveries(read_feed_stream(spark, folder), read_feed_stream(spark, folder),
+                                                     out, ckpt, trigger=TO_END))
+    return alerts.redeliveries(spark.read.parquet(out))

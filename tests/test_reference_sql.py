@@ -85,6 +85,8 @@ CASES = [
     (streams.number_replay_sliding_mean, numbers_sql.REPLAY_WINDOW_MEAN_SQL),
     (streams.feed_stream_distinct_count, feed_sql.DISTINCT_VALUES_PER_FEED_SQL),
     (streams.feed_ingest_stream, feed_sql.FIRST_ARRIVAL_READINGS_SQL),
+    (streams.feed_silence_alarms_stream, feed_sql.SILENCE_ALARMS_SQL),
+    (streams.feed_redeliveries_stream, feed_sql.REDELIVERIES_SQL),
     (streams.feed_latest_reading_upsert, feed_sql.LATEST_READING_PER_FEED_SQL),
 ]
 

@@ -16,7 +16,7 @@ from flowrank.operators.windows import sliding_window_stats
 from flowrank.plans import streams
 from flowrank.sources.feed import FEED_SCHEMA, read_feed_stream, read_line_stream
 from flowrank.sources.lines import LINE_SCHEMA
-from flowrank.streaming import jobs
+from flowrank.streaming import alerts, jobs
 
 ONCE = {"availableNow": True}
 BASE = dt.datetime(2026, 3, 2, 0, 0)
@@ -241,3 +241,53 @@ def test_registered_job_goes_on_from_its_state_folder(spark, tmp_path, job):
     resumed = sorted(job(spark, folder, state).collect(), key=str)
     assert resumed == sorted(job(spark, folder).collect(), key=str)
     assert sorted(job(spark, folder, state).collect(), key=str) == resumed  # nothing new to read
+
+
+def _in_three_runs(spark, tmp_path, job, rows):
+    """Run ``job`` again and again while files arrive, once as if it had died just before a commit."""
+    files = _stage(spark, tmp_path, rows, FEED_SCHEMA, "number_feed", parts=5)
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for start, stop in ((0, 2), (2, 3), (3, 5)):
+        _deliver(files[start:stop])
+        result = job(spark, folder, state).collect()
+        commits = tmp_path / "state" / "checkpoint" / "commits"
+        if stop == 3:
+            last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+            for name in (str(last), f".{last}.crc"):
+                (commits / name).unlink(missing_ok=True)
+    return sorted(map(tuple, result)), sorted(map(tuple, job(spark, folder).collect()))
+
+
+def test_one_alarm_per_silence_over_restarts(spark, tmp_path):
+    def at(minutes):
+        return BASE + dt.timedelta(minutes=minutes)
+
+    sent = {"steady": range(0, 200, 10), "gone": [3, 5], "back": [0, 30, 75, 80, 199], "ends": [169], "late": [170]}
+    rows = sorted((("f-" + feed, i, None, at(m), None) for feed, ms in sent.items() for i, m in enumerate(ms)), key=lambda r: r[3])
+    expected = [("f-back", at(30), at(60)), ("f-back", at(80), at(110)), ("f-ends", at(169), at(199)), ("f-gone", at(5), at(35))]
+    resumed, at_once = _in_three_runs(spark, tmp_path, streams.feed_silence_alarms_stream, rows)
+    assert resumed == at_once == expected
+
+
+def test_redeliveries_are_matched_once_over_restarts(spark, tmp_path):
+    def at(seconds):
+        return BASE + dt.timedelta(seconds=seconds)
+
+    rows = [("f", 1, at(0), at(10), 5), ("f", 1, at(0), at(10), 5),                 # a repeat, not a redelivery
+            ("f", 1, at(0), at(910), 5), ("f", 1, at(0), at(1000), 6),              # the first is 990 s before the last
+            ("f", 2, None, at(20), None), ("f", 2, None, at(30), None), ("f", 2, at(1), at(40), None),
+            ("g", 2, None, at(35), None), ("f", 3, at(0), at(50), 1), ("f", 3, at(0), at(951), 1)]
+    rows += [("h", i, at(i), at(60 * i), 1) for i in range(60)]                     # an hour passes
+    resumed, at_once = _in_three_runs(spark, tmp_path, streams.feed_redeliveries_stream, sorted(rows, key=lambda r: r[3]))
+    assert resumed == at_once == [("f", 1, at(910), at(10), False), ("f", 1, at(1000), at(910), True),
+                                  ("f", 2, at(30), at(20), False), ("f", 2, at(40), at(20), True)]
+
+
+def test_deliveries_out_of_reach_are_forgotten(spark, tmp_path):
+    rows = [("f", i, BASE, BASE + dt.timedelta(minutes=i), 1) for i in range(400)]
+    folder = _stream_folder(spark, tmp_path, rows, FEED_SCHEMA, "number_feed", parts=4)
+    feed, again = (read_feed_stream(spark, folder, max_files_per_trigger=1) for _ in range(2))
+    query = alerts.start_repeated_deliveries(feed, again, str(tmp_path / "out"), str(tmp_path / "ck"), trigger=ONCE)
+    jobs.run_to_end(query)
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    assert len(kept) >= 4 and kept[-1] < 60  # both sides of the last quarter of an hour, not of 400 minutes
