@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.llm.arrow import id_and_text, read_table, slices, word_lists
@@ -38,6 +38,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 WEAK = 2                  # parts with so few n-grams say little about a set
 BLOCK_SETS = 1024         # sets and n-grams that one tree holds, except that any two sets fit
 BLOCK_GRAMS = 1 << 19
+MOST_SENT = 1 << 21       # ids that are copied to all workers
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -232,6 +233,33 @@ def _fingerprints(docs: DataFrame, size: int, similar: Similarity) -> DataFrame:
         describe, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>")
 
 
+def _near(prints: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets with a part in common; a set is named by ``set_a``.
+
+    Every part goes through one shuffle. Sets that meet in a batch are linked
+    there, and only one of them goes on, so that a part of very many sets
+    becomes a few rows.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch["parts"].flatten().to_numpy()
+            name = np.repeat(batch["set_a"].to_numpy(), pc.list_value_length(batch["parts"]).to_numpy())
+            order = np.lexsort((name, part))
+            part, name = part[order], name[order]
+            again = np.zeros(len(part), bool)
+            again[1:] = part[1:] == part[:-1]
+            met = np.flatnonzero(again)
+            met = met[name[met] != name[met - 1]]
+            yield pa.record_batch(
+                [pa.array(np.concatenate([part[~again], name[met]])), pa.array(np.concatenate([name[~again], name[met]])),
+                 pa.concat_arrays([pa.nulls(int((~again).sum()), pa.int64()), pa.array(name[met - 1])])],
+                names=["part", "a", "met"])
+
+    held = prints.select("set_a", "parts").mapInArrow(meet, "part bigint, a bigint, met bigint")
+    before = F.lag("a").over(Window.partitionBy("part", F.col("met").isNull()).orderBy("a"))
+    return held.select("a", F.when(F.col("met").isNull(), before).otherwise(F.col("met")).alias("b")).filter("a <> b")
+
+
 def _dealt(candidates: DataFrame) -> DataFrame:
     """Rows (id, block): every two ids of one component meet in some block, and no block is too large.
 
@@ -274,7 +302,10 @@ def similar_links(docs: DataFrame, candidates: DataFrame, size: int, similar: Si
         return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"]) if len(a) else pa.record_batch(
             [pa.array([], pa.int64())] * 2, names=["a", "b"])
 
-    wanted = id_and_text(docs).join(candidates.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    ids = candidates.select(F.col("id").alias("doc_id")).distinct()
+    if ids.count() <= MOST_SENT:  # then the texts stay where they are; otherwise all of them are shuffled
+        ids = F.broadcast(ids)
+    wanted = id_and_text(docs).join(ids, "doc_id", "left_semi")
     return (wanted.mapInArrow(grams, "id bigint, grams binary").join(_dealt(candidates), "id")
             .repartition("block").sortWithinPartitions("block").mapInArrow(join, "a bigint, b bigint"))
 
@@ -296,12 +327,9 @@ def ngram_groups(docs: DataFrame, size: int = 3, least: Fraction = Fraction(9, 1
     prints = cut_lineage(_fingerprints(docs, size, similar))
     same = ["n_shingles", "set_a", "set_b"]
     sets = cut_lineage(prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")))
-    keyed = (prints.join(sets, same).filter("doc_id = id").select("id", F.explode("parts").alias("part")))
-    shared = keyed.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    near = connected_components(keyed.join(shared.select("part", "first"), "part").select("id", "first"), "id", "first")
     candidates = cut_lineage(
-        near.join(sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), near["node"] == F.col("id"))
-        .select("id", "component", "n_shingles"))
+        connected_components(_near(prints)).join(sets, F.col("node") == F.col("set_a"))
+        .groupBy("id", "component").agg(F.max("n_shingles").alias("n_shingles")))
     groups = connected_components(similar_links(docs, candidates, size, similar))
     classes = sets.join(groups, sets["id"] == groups["node"], "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
