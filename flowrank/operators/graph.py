@@ -6,7 +6,7 @@ are DataFrames of distinct ``id`` values (with an optional ``label``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -144,3 +144,34 @@ def label_conflicts(label_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sort_array(F.collect_set("label")).alias("labels"))
             .where(F.col("lines") >= 2))
+
+
+def unreturned_links(edges: DataFrame) -> DataFrame:
+    """Rows (src, dst, links): how many more links a page has to another than back.
+
+    Links one way count up and those back count down, per pair of pages, so both
+    directions meet in one aggregate that combines map-side. Self-links return
+    themselves.
+    """
+    up = F.col("src") < F.col("dst")
+    more = edges.where("src <> dst").groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        F.sum(F.when(up, 1).otherwise(-1)).alias("more"))
+    return more.where("more <> 0").select(F.when(F.col("more") > 0, F.col("low")).otherwise(F.col("high")).alias("src"),
+                                          F.when(F.col("more") > 0, F.col("high")).otherwise(F.col("low")).alias("dst"),
+                                          F.abs("more").alias("links"))
+
+
+def title_index(edges: DataFrame, titles: DataFrame, most: int = 10) -> DataFrame:
+    """Rows (word, rank, id, in_links): for each word the most linked pages with it in a title.
+
+    ``titles`` has rows (id, label), several for a page if it has several titles.
+    Words are runs of letters, marks and digits of any script, in lower case.
+    Tasks keep only their best pages of a word before the shuffle, so a word of
+    very many titles does not fill one task.
+    """
+    words = F.explode(F.array_distinct(F.split(F.lower("label"), r"[^\p{L}\p{M}\p{Nd}]+")))
+    held = titles.select("id", words.alias("word")).where("word <> ''").distinct()
+    linked = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
+    found = held.join(linked, "id", "left").fillna(0, ["in_links"])
+    rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("in_links"), "id")).cast("bigint")
+    return found.select("word", rank.alias("rank"), "id", "in_links").where(F.col("rank") <= most)

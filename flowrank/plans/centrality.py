@@ -17,6 +17,7 @@ from flowrank.operators import graph as g
 from flowrank.operators.centrality import (RoundStats, RoundStore, StopAfterRound, eigenvector_centrality,
                                            power_iteration)
 from flowrank.operators.linalg import uniform_vector
+from flowrank.operators.hubs import hubs_and_authorities
 from flowrank.operators.pagerank import clicks_to_top_page, page_rank
 from flowrank.operators.ranking import rank_rows, score_order, top_k
 from flowrank.plans.graph import LABELS, LINKS, edges_of, node_ids_of, nodes_of, quarantine
@@ -133,6 +134,11 @@ def page_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     return page_rank(edges_of(spark, folder), node_ids_of(spark, folder))
 
 
+def page_hubs_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages scored as hubs, which link to authorities, and as authorities, which hubs link to."""
+    return hubs_and_authorities(edges_of(spark, folder))
+
+
 def click_distance_to_top_page(spark: SparkSession, folder: str) -> DataFrame:
     """How many links a reader must follow at least to get to the most linked page: id, clicks."""
     return clicks_to_top_page(edges_of(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.operators import stats
+from flowrank.operators.quantiles import exact_quantiles
 from flowrank.operators.windows import (sequence_window_stats, sliding_window_stats,
                                         tumbling_window_stats)
 from flowrank.sources.feed import distinct_readings, first_copy, read_feed, valid_readings
@@ -127,16 +128,5 @@ def feed_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed, the exact median and 95th percentile of all delivered values, both values it sent.
-
-    Equal values are counted first, so the running sum of a feed has one row per distinct value.
-    """
-    counts = _feed(spark, folder).groupBy("feed_id", "value").agg(F.count(F.lit(1)).alias("rows"))
-    held = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    feed = Window.partitionBy("feed_id")
-    ranked = counts.select("feed_id", "value", F.sum(held).over(feed.orderBy(F.col("value").asc_nulls_first())).alias("upto"),
-                           F.sum(held).over(feed).alias("all"))
-    # Whole numbers keep the comparison exact: 50% and 95% as hundredths.
-    at = {name: F.min(F.when(F.col("upto") * 100 >= F.col("all") * share, F.col("value"))).alias(name)
-          for name, share in (("median_value", 50), ("p95_value", 95))}
-    return ranked.groupBy("feed_id").agg(*at.values())
+    """Per feed, the exact median and 95th percentile of all delivered values, both values it sent."""
+    return exact_quantiles(_feed(spark, folder), "feed_id", "value", {"median_value": 50, "p95_value": 95})

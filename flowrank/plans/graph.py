@@ -235,3 +235,14 @@ def page_components(spark: SparkSession, folder: str) -> DataFrame:
     ids = (node_ids_of(spark, folder).select("id").union(edges.select("src")).union(edges.select("dst")).distinct())
     return (ids.join(groups, F.col("id") == F.col("node"), "left")
             .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def unreturned_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One-sided references: links that the target page does not return, repeats counted."""
+    return g.unreturned_links(edges_of(spark, folder))
+
+
+def page_title_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word, the ten most linked pages with that word in their title."""
+    quarantine(spark, folder, "page_title_search_index", LINKS, LABELS)
+    return g.title_index(edges_of(spark, folder), labels.label_rows(lines(spark, folder, LABELS)))

@@ -141,3 +141,8 @@ def _endpoint_steps(steps: int) -> str:
 
 # A^3 x without normalising, keeping every link endpoint.
 THREE_STEP_WALK_SQL = _endpoint_steps(3)
+
+UNRETURNED_LINKS_SQL = GRAPH_INPUTS + """,
+c AS (SELECT src, dst, count(*) AS n FROM edges WHERE src <> dst GROUP BY ALL)
+SELECT a.src, a.dst, a.n - coalesce(b.n, 0) AS links FROM c a LEFT JOIN c b ON a.src = b.dst AND a.dst = b.src
+WHERE a.n > coalesce(b.n, 0)"""

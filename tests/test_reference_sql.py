@@ -42,6 +42,7 @@ CASES = [
     (readings.feed_readings_beside_reference, readings_sql.READINGS_BESIDE_REFERENCE_SQL),
     (readings.feed_outlier_readings, readings_sql.OUTLIER_READINGS_SQL),
     (graph.link_lines_edges, graph_sql.LINK_EDGES_SQL),
+    (graph.unreturned_links, graph_sql.UNRETURNED_LINKS_SQL),
     (graph.link_lines_rejected, graph_sql.INVALID_LINK_LINES_SQL),
     (graph.page_adjacency, graph_sql.ADJACENCY_SQL),
     (graph.label_lines_nodes, graph_sql.NODES_SQL),
