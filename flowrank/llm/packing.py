@@ -39,7 +39,7 @@ PIECE_DDL = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, seq
 
 # Words of these letters are one token group whatever surrounds them.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 400_000  # when there are more, those not used since the last time go
 
 
 class WordTokenizer:
@@ -64,25 +64,30 @@ class WordTokenizer:
         self.marks = {m: self._encode(m) for m in ".,"}
         self.marks[""] = b""
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit numbers."""
-        known = self.known
-        if len(known) > _KEPT_WORDS:
-            known.clear()
+        if len(self.known) > _KEPT_WORDS:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         stems: dict[str, bytes] = {}
-        split = {}
+        split, others = {}, []
         for w in words:
-            if w not in known:
-                match = _PLAIN.fullmatch(w)
-                if match:
-                    split[w] = match.groups()
-                    stems[match[1]] = b""
-                else:
-                    known[w] = self._encode(w)
+            if w in known:
+                continue
+            if w in older:  # words in use stay when the oldest go
+                known[w] = older[w]
+            elif match := _PLAIN.fullmatch(w):
+                split[w] = match.groups()
+                stems[match[1]] = b""
+            else:
+                others.append(w)
+        for w, ids in zip(others, self.full.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[w] = np.array(ids.ids, "<u4").tobytes()
         if stems:
             ids = np.array(self.plain.encode(" ".join(stems), add_special_tokens=False).ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
