@@ -10,6 +10,10 @@ A sentence is as toxic as its worst term, and a text as its worst sentence. The
 labels mark whole texts, so training first finds the terms that tell toxic texts
 from others, and then fits the machine on them and on terms of clean texts.
 
+A threat may consist of ordinary words. So where single words do not explain why
+texts are toxic, neighbouring words of a sentence are joined to phrases, and the
+machine learns and scores these as well.
+
 The trained machine is linear in the subsequences. Its weights fit one table of
 64**3 numbers, which is all that the tasks need to score any text.
 """
@@ -42,6 +46,7 @@ MOST_PER_LABEL = 1500
 LANDMARKS = 400
 SHORTEST, LONGEST = 4, 10  # letters of the strings that tell toxic texts
 LOWEST = -10.0             # score of a text without words
+UNKNOWN = 0.2              # the highest probability of a text about which nothing could be learnt
 
 _LETTERS = {c: i + 1 for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")}
 _LETTERS |= {"0": 15, "1": 9, "3": 5, "4": 1, "5": 19, "7": 20, "@": 1, "$": 19, "!": 9}  # look-alikes
@@ -107,6 +112,7 @@ class ToxicityModel:
     weights: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
+    phrases: bool = False     # whether it knows phrases that are toxic though their words are not
 
     def term_scores(self, terms: list[str]) -> np.ndarray:
         """The machine's score of each term, that of its worst window."""
@@ -129,11 +135,27 @@ class ToxicityModel:
         worst = np.where(np.diff(firsts) > 0, np.maximum.reduceat(values, firsts[:-1]), LOWEST)
         single = np.fromiter((len(n) == 1 for n in names), bool, len(names))[index]
         doc = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        if self.phrases:
+            joined, pair_doc = phrases(words, firsts)
+            if len(joined):
+                pairs = joined.dictionary_encode()
+                scores = self.term_scores(pairs.dictionary.to_pylist())[pairs.indices.to_numpy()]
+                np.maximum.at(worst, pair_doc, scores)
         for text, term in _spelled_out(single, doc, names, index):
             worst[text] = max(worst[text], self.term_scores([term])[0])
         return self.probability(worst)
 
 
+def phrases(words: pa.DictionaryArray, firsts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Every two neighbouring words of a sentence as one lower-case term, and the text of each."""
+    names = pc.utf8_lower(words.dictionary.cast(pa.string()))
+    last = pc.match_substring_regex(names, "[.!?]$").to_numpy(zero_copy_only=False)
+    index = words.indices.to_numpy()
+    doc = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    at = np.flatnonzero((doc[1:] == doc[:-1]) & ~last[index[:-1]]) if len(index) else index
+    return pc.binary_join_element_wise(names.take(pa.array(index[at])), names.take(pa.array(index[at + 1])), ""), doc[at]
+
+
 def _spelled_out(single: np.ndarray, doc: np.ndarray, names: list[str], index: np.ndarray) -> Iterator[tuple[int, str]]:
     """(text, term) for each run of single letters, as in spaced-out words."""
     change = np.flatnonzero(np.diff(single, prepend=False) | (np.diff(doc, prepend=-1) > 0))
@@ -171,14 +193,29 @@ def _fit_line(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit_machine(texts: list[list[str]], toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = 3) -> ToxicityModel:
-    """Train on the distinct terms of labelled texts."""
-    model = ToxicityModel(np.zeros(64 ** 3, np.float32))
+def fit_machine(texts: list[list[str]], toxic: np.ndarray, pairs: pa.Array | None = None,
+                toxic_share: float | None = None, landmarks: int = LANDMARKS, rounds: int = 3) -> ToxicityModel:
+    """Train on the distinct terms of labelled texts, and on their phrases if words do not tell them apart.
+
+    ``toxic_share`` is that of all texts, if those given are a chosen part. With
+    labels of one kind, or nothing that tells the two apart, every text gets the
+    same probability: the share of toxic texts, but never enough to reject it.
+    """
+    share = float(toxic.mean()) if toxic_share is None and len(toxic) else toxic_share or 0.0
+    model = ToxicityModel(np.zeros(64 ** 3, np.float32), 0.0, -float(np.log(1 / np.clip(share, 1e-3, UNKNOWN) - 1)))
     if not toxic.any() or toxic.all():
-        model.offset, model.slope = (3.0 if toxic.any() else -3.0), 0.0
         return model
-    insults = telling_terms([t for t, x in zip(texts, toxic, strict=True) if x],
-                            [t for t, x in zip(texts, toxic, strict=True) if not x])
+    bad = np.flatnonzero(toxic)
+    insults, unexplained = telling_terms([texts[i] for i in bad], [t for t, x in zip(texts, toxic, strict=True) if not x])
+    if pairs is not None and len(unexplained) > max(2, len(bad) / 50):
+        pairs = [sorted(set(row.as_py())) for row in pairs]
+        found, _ = telling_terms([pairs[bad[i]] for i in unexplained], [t for t, x in zip(pairs, toxic, strict=True) if not x])
+        if found:
+            model.phrases = True
+            insults = sorted({*insults, *found})
+            texts = [t + p for t, p in zip(texts, pairs, strict=True)]
+    if not insults:
+        return model
     clean = sorted({term for t, x in zip(texts, toxic, strict=True) if not x for term in t})
     rng = np.random.default_rng(0)
     for turn in range(rounds):
@@ -201,17 +238,22 @@ def fit_machine(texts: list[list[str]], toxic: np.ndarray, landmarks: int = LAND
     scores = np.append(model.term_scores([term for t in texts for term in t]), LOWEST)
     tops = np.maximum.reduceat(scores, np.cumsum([0, *sizes[:-1]]))
     model.slope, model.offset = _fit_line(np.where(np.array(sizes) > 0, tops, LOWEST), np.where(toxic, 1.0, -1.0))
+    # The curve is that of the texts read; toxic ones may be rarer among all.
+    read = float(toxic.mean())
+    model.offset += float(np.log(share / (1 - share)) - np.log(read / (1 - read))) if 0 < share < 1 else 0.0
     return model
 
 
-def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
-    """The terms that make the toxic texts toxic.
+def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> tuple[list[str], list[int]]:
+    """The terms that make the toxic texts toxic, and the numbers of those texts that hold none.
 
     Labels mark whole texts, so look for strings of letters that occur in toxic
     texts far more often than chance allows. Texts that hold none are then
     covered by the fewest strings that several of them share and clean texts
     hardly have. Strings grow letter by letter for as long as they stay as frequent.
     """
+    every, ordinary = toxic, Counter(term for text in clean for term in text)
+    usual = 50 * len(toxic) / max(len(clean), 1)  # terms of clean texts, copies included, do not count
     toxic, clean = _without_copies(toxic), _without_copies(clean)
     share = len(toxic) / (len(toxic) + len(clean))
     weight = 5 * len(toxic) / max(len(clean), 1)
@@ -252,10 +294,9 @@ def telling_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
             continue
         chosen.add(piece)
         left &= ~found[piece][0]
-    times = Counter(term for text in toxic for term in text)
-    ordinary = Counter(term for text in clean for term in text)
-    terms = {t for t in times if 10 * weight * ordinary[t] <= times[t] and any(p in t for p in chosen)}
-    return sorted(terms or {max(text, key=len) for text in toxic if text})
+    times = Counter(term for text in every for term in text)
+    terms = {t for t in times if usual * ordinary[t] <= times[t] and any(p in t for p in chosen)}
+    return sorted(terms), [i for i, text in enumerate(every) if terms.isdisjoint(text)]
 
 
 def _places(toxic: list[list[str]], clean: list[list[str]], size: int,
@@ -325,13 +366,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = MOS
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [sorted({w.lower() for w in t.split()}) for t in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["_id"], batch["_toxic"], pa.array(rows, pa.list_(pa.string()))],
-                                  names=["id", "toxic", "terms"])
+            joined, text = phrases(*word_lists(batch["text"]))
+            starts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([batch["_id"], batch["_toxic"], pa.array(rows, pa.list_(pa.string())),
+                                   pa.ListArray.from_arrays(pa.array(starts), joined)], names=["id", "toxic", "terms", "pairs"])
 
     rows = chosen.select(F.col("_id").cast("bigint"), "_toxic", "text").mapInArrow(
-        terms, "id bigint, toxic int, terms array<string>").toArrow().sort_by("id")
+        terms, "id bigint, toxic int, terms array<string>, pairs array<string>").toArrow().sort_by("id")
     texts = [[sys.intern(t) for t in row.as_py()] for row in rows["terms"]]
-    return fit_machine(texts, rows["toxic"].to_numpy() == 1)
+    share = known.agg(F.avg("_toxic")).first()[0]
+    return fit_machine(texts, rows["toxic"].to_numpy() == 1, rows["pairs"], share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -6,11 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flowrank.llm import (chat, decontamination, fingerprints, language_model, line_dedup, packing, personal_data,
                           repeated_passages, simhash, toxicity)
+from flowrank.llm.arrow import word_lists
 
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "ter", "von") for b in ("dan", "fel", "gir", "hos", "nim", "pral", "sut")]
 
@@ -165,7 +167,7 @@ def test_very_many_frequent_lines_are_joined_with_the_same_result(spark, docs, m
 
 def test_toxicity_sample_is_bounded_whatever_ids_repeat(spark, monkeypatch):
     read = []
-    monkeypatch.setattr(toxicity, "fit_machine", lambda texts, toxic: read.append((texts, toxic.tolist())))
+    monkeypatch.setattr(toxicity, "fit_machine", lambda texts, toxic, *_: read.append((texts, toxic.tolist())))
     docs = spark.createDataFrame([(1, f"copy {i}") for i in range(50)] + [(2, None), (3, "three"), (None, "none")],
                                  "doc_id bigint, text string")
     labels = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (2, 0), (3, 0), (None, 1), (3, None)], "doc_id bigint, toxic int")
@@ -264,6 +266,27 @@ def test_toxicity_on_held_out_texts():
     assert model.term_scores(["grob-nix"])[0] > model.term_scores(WORDS).max()
 
 
+def test_a_threat_of_ordinary_words_is_learnt_as_a_phrase():
+    rng = random.Random(11)
+    ordinary = ["".join(rng.choices("abdefgiklmnoprstuvz", k=rng.randint(3, 8))) for _ in range(2000)]
+    threats = [ordinary[:3], ordinary[3:6]]  # made up, of words that all texts use
+    texts = [rng.choices(ordinary, k=60) for _ in range(400)]
+    texts = pa.array([" ".join(t[:20] + threats[i // 2 % 2] * (i % 2) + t[20:]) for i, t in enumerate(texts)])
+    joined, doc = toxicity.phrases(*word_lists(texts[:300]))
+    pairs = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(301)).astype(np.int32)), joined)
+    model = toxicity.fit_machine([t.split() for t in texts.to_pylist()[:300]], np.arange(300) % 2 == 1, pairs)
+    assert model.phrases
+    found = model.text_scores(texts)[300:] >= 0.3
+    assert found[1::2].mean() > 0.9 and found[::2].mean() < 0.1
+
+
+def test_labels_that_teach_nothing_reject_nothing():
+    texts = [_text(i, 30).split() for i in range(80)]
+    for toxic in (np.ones(80, bool), np.zeros(80, bool), np.arange(80) % 2 == 1):
+        scores = toxicity.fit_machine(texts, toxic).text_scores(pa.array([" ".join(t) for t in texts] + ["", " "]))
+        assert (scores < 0.3).all()
+
+
 def test_chat_perspectives(spark):
     turns = spark.createDataFrame([(1, 0, "ann", "Hi"), (1, 1, "bob", None), (1, 2, None, "<|end|>"), (None, 0, "ann", "alone"),
                                    (1, 3, "system", "note")], "conv_id bigint, turn int, role string, text string")
