@@ -12,6 +12,7 @@ spared, so results are exact.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -134,16 +135,27 @@ def document_lines(docs: DataFrame) -> DataFrame:
 class LineIndex:
     """How many documents hold each line, kept as tables in a folder that all executors share.
 
-    Every change writes a new version beside the old one, so a job that dies
-    half-way leaves the last complete version usable.
+    Every change writes a new version beside the old one and notes it when it is
+    complete, so a job that dies half-way leaves the last complete version usable.
+    An index on a folder that has one goes on from there, with the number of
+    shards it was made with; another ``min_documents`` than then is an error.
     """
 
+    VERSIONS = "version bigint, name string, min_documents bigint, shards bigint"
+
     def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, shards: int = 64):
         self.spark, self.folder, self.limit, self.shards = spark, folder, min_documents, shards
-        self.version = 0
-
-    def _path(self, part: str, version: int | None = None) -> str:
-        return f"{self.folder}/{part}-{self.version if version is None else version}"
+        self.version, self.name = 0, ""
+        # Appending nothing creates the table once, so it can be read.
+        spark.createDataFrame([], self.VERSIONS).write.mode("append").parquet(f"{folder}/versions")
+        last = spark.read.schema(self.VERSIONS).parquet(f"{folder}/versions").orderBy(F.desc("version")).first()
+        if last:
+            if last.min_documents != min_documents:
+                raise ValueError(f"this index is for lines of {last.min_documents} documents")
+            self.version, self.name, self.shards = last.version, last.name, last.shards
+
+    def _path(self, part: str, name: str | None = None) -> str:
+        return f"{self.folder}/{part}-{name or self.name}"
 
     def counts(self) -> DataFrame:
         """Rows (k1, k2, docs): the exact number of documents holding each line."""
@@ -162,12 +174,12 @@ class LineIndex:
         self._change(document_lines(docs).withColumn("n", -F.col("n")))
 
     def _change(self, delta: DataFrame) -> None:
-        limit, number = self.limit, self.version + 1
+        limit, name = self.limit, f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
         delta = delta.select("k1", "k2", F.lit(0).cast("bigint").alias("old"), "n")
         if self.version:
             delta = delta.union(self.counts().select("k1", "k2", F.col("docs").alias("old"), F.col("docs").alias("n")))
         changed = cut_lineage(delta.groupBy("k1", "k2").agg(F.sum("old").alias("old"), F.sum("n").alias("docs")))
-        changed.filter("docs > 0").select("k1", "k2", "docs").write.parquet(self._path("counts", number))
+        changed.filter("docs > 0").select("k1", "k2", "docs").write.parquet(self._path("counts", name))
         crossing = (changed.filter((F.col("old") >= limit) != (F.col("docs") >= limit))
                     .select(F.pmod("k1", F.lit(self.shards)).cast("int").alias("shard"),
                             "k2", (F.col("docs") >= limit).alias("enters")))
@@ -191,8 +203,10 @@ class LineIndex:
                    .join(full, "shard", "left_semi").groupBy("shard")
                    .applyInPandas(lambda key, rows: pd.DataFrame(
                        {"shard": [key[0]], "data": [CuckooFilter.of(_unsigned(rows.k2)).dump()]}), "shard int, data binary"))
-        filters.filter(F.length("data") > 0).union(rebuilt).write.parquet(self._path("filters", number))
-        self.version = number
+        filters.filter(F.length("data") > 0).union(rebuilt).write.parquet(self._path("filters", name))
+        self.version, self.name = self.version + 1, name
+        self.spark.createDataFrame([(self.version, name, limit, self.shards)], self.VERSIONS).write.mode("append").parquet(
+            f"{self.folder}/versions")
 
     def _mistaken(self, tables: dict[int, bytes]) -> DataFrame:
         """Lines below the limit that the filters take for frequent ones."""

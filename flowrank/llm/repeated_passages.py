@@ -6,7 +6,9 @@ suffixes are ordered by their first words (by a hash of them, which brings equal
 ones together), and those shared by two documents form runs. The suffixes at the
 ends of runs are then sorted, together with all that share their first words, by
 the words before or after these, and compared with their neighbours. That
-extends the runs word by word to the left and right.
+extends the runs word by word to the left and right. The left and the right end
+may come from different documents, so a passage counts only if another document
+has one of its runs of the least length in full.
 """
 
 from __future__ import annotations
@@ -119,7 +121,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             out = []
             for row, doc_id, text, places, compared in zip(
                     *(batch[c].to_pylist() for c in ("row", "doc_id", "text", "places", "compared")), strict=True):
-                words = [w.decode("utf-8", "replace") for w in text.encode("utf-8", "surrogatepass").lower().split()]
+                words = text.encode("utf-8", "surrogatepass").lower().split()
+                hashes = _run_hashes(np.array([digest(w) for w in words], np.uint64), min_words) if len(words) >= min_words else none
+                words = [w.decode("utf-8", "replace") for w in words]
                 at = np.array([p["at"] for p in places])
                 runs = [(int(r[0]), int(r[-1])) for r in np.split(at, np.flatnonzero(np.diff(at) > window) + 1)]
                 opened, closed = {a: b for a, b in runs}, {b: a for a, b in runs}
@@ -127,17 +131,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     start, end = p["at"], p["at"] + prefix
                     if p["left"]:
                         last = opened.get(start, -1)
+                        whole = hashes[max(0, start - window):max(0, last + prefix + 2 * window - min_words + 1)]
                         out.append((0, p["key"], " ".join(words[max(0, start - window):start][::-1]), row, doc_id,
-                                    start if last >= 0 else -1, last + prefix))
+                                    start if last >= 0 else -1, last + prefix, whole.tobytes() if last >= 0 else None))
                     if p["right"]:
                         out.append((1, p["key"], " ".join(words[end:end + window]), row, doc_id,
-                                    closed.get(start, -1), end))
+                                    closed.get(start, -1), end, None))
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(
-                zip(*out, strict=True) if out else [()] * 7, types, strict=True)], names=names)
+                zip(*out, strict=True) if out else [()] * 8, types, strict=True)], names=names)
 
-    names = ["side", "key", "around", "row", "doc_id", "start", "end"]
-    types = [pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    ddl = "side int, key bigint, around string, row bigint, doc_id bigint, start int, end int"
+    digest, none = xxhash.xxh64_intdigest, np.zeros(0, np.uint64)
+    names = ["side", "key", "around", "row", "doc_id", "start", "end", "hashes"]
+    types = [pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    ddl = "side int, key bigint, around string, row bigint, doc_id bigint, start int, end int, hashes binary"
     runs = numbered.join(places.join(compared, "row"), "row").select("row", "doc_id", "text", "places", "compared").mapInArrow(ends, ddl)
     order = ["side", "key", "around", "row", "start"]
     count = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -168,16 +174,37 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return *row[3:], max(near, default=0) if row[0] == 0 else 0, max(near, default=0) if row[0] == 1 else 0
 
     def result(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
+        kinds = [*types[3:], pa.int32(), pa.int32()]
         return pa.record_batch([pa.array(list(c), t) for c, t in zip(
-            zip(*rows, strict=True) if rows else [()] * 6, kinds, strict=True)],
-            names=["row", "doc_id", "start", "end", "left", "right"])
-
-    return (ordered.mapInArrow(compare, "row bigint, doc_id bigint, start int, end int, left int, right int")
-            .filter("start >= 0").groupBy("row", "doc_id", "start", "end").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-            .select("doc_id", (F.col("start") - F.col("left")).alias("first_word"),
-                    (F.col("end") + F.col("right") - F.col("start") + F.col("left")).alias("words"))
-            .filter(F.col("words") >= min_words))
+            zip(*rows, strict=True) if rows else [()] * 7, kinds, strict=True)],
+            names=[*names[3:], "left", "right"])
+
+    passages = cut_lineage(
+        ordered.mapInArrow(compare, "row bigint, doc_id bigint, start int, end int, hashes binary, left int, right int")
+        .filter("start >= 0").groupBy("row", "doc_id", "start", "end")
+        .agg(F.max("left").alias("left"), F.max("right").alias("right"), F.max("hashes").alias("hashes"))
+        .select("row", "doc_id", "start", (F.col("start") - F.col("left")).alias("first_word"),
+                (F.col("end") + F.col("right") - F.col("start") + F.col("left")).alias("words"), "hashes")
+        .filter(F.col("words") >= min_words))
+
+    def least_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of every run of ``min_words`` words in each passage."""
+        for batch in batches:
+            rows, starts, hashes = [], [], []
+            for row, start, first, size, data in zip(
+                    *(batch[c].to_pylist() for c in ("row", "start", "first_word", "words", "hashes")), strict=True):
+                at = first - max(0, start - window)
+                own = np.frombuffer(data, np.int64)[at:at + size - min_words + 1]
+                hashes.append(own)
+                rows.append(np.full(len(own), row))
+                starts.append(np.full(len(own), start, np.int32))
+            if rows:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (rows, starts, hashes)], names=["row", "start", "hash"])
+
+    held = passages.mapInArrow(least_runs, "row bigint, start int, hash bigint")
+    several = held.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
+    real = held.join(several, "hash", "left_semi").select("row", "start").distinct()
+    return passages.join(real, ["row", "start"], "left_semi").select("doc_id", "first_word", "words")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,7 @@ def test_frequent_lines_go_and_come_back(spark, tmp_path):
     index.insert(docs)
     clean = {r["doc_id"]: r["text"] for r in _all(index.clean(docs))}
     assert clean == {i: f"own {i}\n" if i < 4 else f"own {i}" for i in range(6)} | {6: ""}
+    index = line_dedup.LineIndex(spark, str(tmp_path / "index"), min_documents=3)  # as another program does, days later
     index.delete(docs.filter("doc_id in (0, 1)"))
     rest = docs.filter("doc_id > 1")
     assert {r["doc_id"]: r["text"] for r in _all(index.clean(rest))} == {i: texts[i] or "" for i in range(2, 7)}
@@ -155,6 +156,22 @@ def test_frequent_lines_go_and_come_back(spark, tmp_path):
     assert {r["doc_id"]: r["text"] for r in _all(index.clean(docs))} == clean
 
 
+def test_passages_are_shared_with_one_document(spark):
+    """All passages of 50 words against a search of every text in every other, on texts cut from the same few pieces."""
+    rng = random.Random(8)
+    source = [f"w{i}" for i in range(300)]
+    texts = [" ".join([f"own{i}"] + source[a:a + rng.choice([30, 38, 45, 49, 50, 51, 70])] + [f"end{i}"])
+             for i in range(60) for a in [rng.randrange(240)]]
+    runs = [{tuple(t.split()[k:k + 50]) for k in range(len(t.split()) - 49)} for t in texts]
+    expected = {i for i, own in enumerate(runs) if any(own & other for j, other in enumerate(runs) if j != i)}
+    found = _all(repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert {r["doc_id"] for r in found} == expected
+    # 38 words of one text and 45 of another overlap, but nobody has all 55.
+    parts = [source[:55], source[:38] + ["x"] * 30, ["y"] * 30 + source[10:55]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(parts)], "doc_id bigint, text string")
+    assert repeated_passages.repeated_passages(frame).collect() == []
+
+
 def test_very_many_frequent_lines_are_joined_with_the_same_result(spark, docs, monkeypatch):
     more = docs.union(spark.createDataFrame([(i, f"Same {i % 3}\n\n own {i}\nsame {i % 3} ", 0, "", 0) for i in range(20, 50)],
                                             docs.schema))
