@@ -200,10 +200,14 @@ def _most_frequent(strings: DataFrame) -> Column:
 
 def _find(own: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``own`` keys are among the sorted ``keys``, and their values (0 for the others)."""
-    known = np.zeros(len(own), bool)
+    known, found = np.zeros(len(own), bool), np.zeros(len(own), values.dtype)
     if len(keys):
-        known = keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own
-    return known, _look_up(keys, values, own)
+        order = np.argsort(own)  # neighbours in ``keys`` are then looked up one after the other
+        wanted = own[order]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        hit = keys[at] == wanted
+        known[order], found[order] = hit, np.where(hit, values[at], 0)
+    return known, found
 
 
 def _missing(own: np.ndarray, known: np.ndarray, index: np.ndarray, firsts: np.ndarray) -> pa.Array:
