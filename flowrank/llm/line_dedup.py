@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowrank.llm.arrow import id_and_text, read_table, slices
+from flowrank.llm.arrow import id_and_text, read_table, slices, unused_name
 from flowrank.session import cut_lineage, new_job_dir
 
 SLOTS = 4
@@ -269,19 +269,20 @@ class LineIndex:
             return pa.array(rows, _CLEANED_TYPE)
 
         whole = F.coalesce(F.col(text_col), F.lit(""))
-        marked = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-        lines = marked.select("_row", whole.alias("text")).mapInArrow(keys, "_row bigint, _at int, k1 bigint, k2 bigint")
+        number, gone = unused_name(docs, "line_row"), unused_name(docs, "line_drop")
+        marked = cut_lineage(docs.withColumn(number, F.monotonically_increasing_id()))
+        lines = marked.select(F.col(number).alias("_row"), whole.alias("text")).mapInArrow(keys, "_row bigint, _at int, k1 bigint, k2 bigint")
         drop = (lines.join(self.counts().filter(F.col("docs") >= self.limit), ["k1", "k2"], "left_semi")
-                .groupBy("_row").agg(F.collect_list("_at").alias("_drop")))
-        return _with_result(marked.join(drop, "_row", "left"), keep(whole, F.col("_drop")), text_col, count_cols).drop(
-            "_row", "_drop")
+                .groupBy(F.col("_row").alias(number)).agg(F.collect_list("_at").alias(gone)))
+        return _with_result(marked.join(drop, number, "left"), keep(whole, F.col(gone)), text_col, count_cols).drop(number, gone)
 
 
 def _with_result(docs: DataFrame, result, text_col: str, count_cols: tuple[str, str] | None) -> DataFrame:
-    done = docs.withColumn("_cleaned", result).withColumn(text_col, F.col("_cleaned.text"))
+    cleaned = unused_name(docs, "cleaned")
+    done = docs.withColumn(cleaned, result).withColumn(text_col, F.col(f"{cleaned}.text"))
     for name, field in zip(count_cols or (), ("n_lines", "n_dropped"), strict=False):
-        done = done.withColumn(name, F.col(f"_cleaned.{field}"))
-    return done.drop("_cleaned")
+        done = done.withColumn(name, F.col(f"{cleaned}.{field}"))
+    return done.drop(cleaned)
 
 
 class _Filters:
