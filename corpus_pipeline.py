@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowrank.llm.arrow import read_table
+from flowrank.llm.arrow import read_table, unused_name
 from flowrank.llm.decontamination import find_benchmark_passages
 from flowrank.llm.line_dedup import drop_frequent_lines
 from flowrank.llm.packing import pack_documents, word_tokenizer_path
@@ -27,8 +27,8 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity model, trained on all labels, takes for toxic."""
     model = train_toxicity(docs, read_table(spark, folder, "labels"))
-    scored = score_toxicity(docs, model, score_col="_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, score_col=score).filter(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,14 +44,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents with a null id are in no group and stay; of repeated rows with one id, all stay.
     """
-    others = simhash_groups(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    others = simhash_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"), matches_col="_matches")
-    return found.filter(F.size("_matches") == 0).drop("_matches")
+    matches = unused_name(docs, "matches")
+    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"), matches_col=matches)
+    return found.filter(F.size(matches) == 0).drop(matches)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
