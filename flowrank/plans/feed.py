@@ -16,7 +16,7 @@ from flowrank.operators import stats
 from flowrank.operators.quantiles import exact_quantiles
 from flowrank.operators.windows import (sequence_window_stats, sliding_window_stats,
                                         tumbling_window_stats)
-from flowrank.sources.feed import distinct_readings, first_copy, read_feed, valid_readings
+from flowrank.sources.feed import distinct_readings, first_deliveries, read_feed, valid_readings
 from flowrank.sources.lines import table_path
 
 TABLE = "number_feed"
@@ -46,10 +46,7 @@ def feed_stats_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     which both removes repeats and spreads the hot feed over all tasks; the
     per-feed aggregate then sees one row per reading.
     """
-    per_reading = (_feed(spark, folder).groupBy("feed_id", "seq")
-                   .agg(F.count(F.lit(1)).alias("copies"), first_copy(F.col("value").isNotNull()))
-                   .select("feed_id", "copies", "copy.value"))
-    return per_reading.groupBy("feed_id").agg(
+    return first_deliveries(_feed(spark, folder)).groupBy("feed_id").agg(
         F.sum("copies").alias("delivered_rows"),
         F.count("value").alias("readings"),
         F.max("value").alias("max_value"),

@@ -60,22 +60,45 @@ def valid_readings(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())
 
 
-def first_copy(counts: F.Column | None = None) -> F.Column:
-    """Aggregate of a reading's rows: its first delivered copy as (arrival_ts, event_ts, value, ...).
+def first_copy() -> F.Column:
+    """Aggregate of a reading's valid rows in a stream: its first delivered copy as (arrival_ts, event_ts, value).
 
-    Copies are ordered by arrival, then by event time (a missing one last), then
-    by value, and one whole copy is taken, so the choice never depends on row
-    order. With ``counts`` only the rows that meet it are copies.
+    Copies are ordered by arrival, then by event time, then by value, and one
+    whole copy is taken, so the choice never depends on row order.
     """
-    copy = F.struct("arrival_ts", F.col("event_ts").isNull().alias("untimed"), "event_ts", "value")
-    return F.min(copy if counts is None else F.when(counts, copy)).alias("copy")
+    return F.min(F.struct("arrival_ts", "event_ts", "value")).alias("copy")
+
+
+# Shift that puts the microseconds of any timestamp of years 1 to 9999 above 0, and a number above all of them.
+_SHIFT_US = 300_000_000_000_000_000
+_NO_EVENT = 10**18 - 1
+
+
+def _digits(number: F.Column) -> F.Column:
+    return number.cast("decimal(38,0)")
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """One row per (feed_id, seq): its rows (``copies``), and ``event_ts``, ``value`` and ``arrival_ts`` of its first copy.
+
+    The same rule as :func:`first_copy` in two steps, both hash-based and
+    combined map-side: rows of one arrival and event time become one, with the
+    smallest value, and of these the first is taken. The three columns are null
+    if the reading has no value. A reading that came very often is spread by its
+    arrivals before they meet.
+    """
+    each = feed.groupBy("feed_id", "seq", "arrival_ts", "event_ts").agg(F.count(F.lit(1)).alias("copies"),
+                                                                        F.min("value").alias("value"))
+    arrival = _digits(F.unix_micros("arrival_ts") + _SHIFT_US) * _digits(F.lit(10**18))
+    event = F.coalesce(F.unix_micros("event_ts") + _SHIFT_US, F.lit(_NO_EVENT))
+    order = F.when(F.col("value").isNotNull(), arrival + _digits(event))
+    return each.withColumn("order", order).groupBy("feed_id", "seq").agg(
+        F.sum("copies").alias("copies"), *(F.min_by(c, "order").alias(c) for c in ("event_ts", "value", "arrival_ts")))
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:
     """One row per (feed_id, seq) having a non-null value: its first delivered copy.
 
-    The aggregate shuffles on (feed_id, seq), which spreads a hot feed over all
-    tasks, and combines copies map-side.
+    The aggregate shuffles on (feed_id, seq), which spreads a hot feed over all tasks.
     """
-    return (feed.where(F.col("value").isNotNull()).groupBy("feed_id", "seq").agg(first_copy())
-            .select("feed_id", "seq", "copy.event_ts", "copy.value", "copy.arrival_ts"))
+    return first_deliveries(feed.where(F.col("value").isNotNull())).drop("copies")
