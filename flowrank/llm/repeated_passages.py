@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.llm.arrow import id_and_text, read_table, slices, word_lists
@@ -202,8 +202,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in (rows, starts, hashes)], names=["row", "start", "hash"])
 
     held = passages.mapInArrow(least_runs, "row bigint, start int, hash bigint")
-    several = held.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
-    real = held.join(several, "hash", "left_semi").select("row", "start").distinct()
+    same = Window.partitionBy("hash")  # one shuffle of all runs, where a join with the shared ones would take two
+    real = held.select("row", "start", (F.min("row").over(same) < F.max("row").over(same)).alias("shared")).filter(
+        "shared").select("row", "start").distinct()
     return passages.join(real, ["row", "start"], "left_semi").select("doc_id", "first_word", "words")
 
 
