@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,11 @@ PIECE_SCHEMA = pa.schema([
 PIECE_DDL = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
              "offset bigint, token_ids binary")
 
+_STOPS = pa.array([".", "!", "?"])
 # Words of these letters are one token group whatever surrounds them.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_KEPT_WORDS = 400_000  # when there are more, those not used since the last time go
+SLICE_BYTES = 4 << 20  # text that is tokenized at once
+_KEPT_WORDS = 250_000  # when there are more, those not used since the last time go
 
 
 class WordTokenizer:
@@ -76,9 +79,7 @@ class WordTokenizer:
         known, older = self.known, self.older
         stems: dict[str, bytes] = {}
         split, others = {}, []
-        for w in words:
-            if w in known:
-                continue
+        for w in [w for w in words if w not in known]:
             if w in older:  # words in use stay when the oldest go
                 known[w] = older[w]
             elif match := _PLAIN.fullmatch(w):
@@ -97,7 +98,7 @@ class WordTokenizer:
                 start = end
             for w, (stem, mark) in split.items():
                 known[w] = stems[stem] + self.marks[mark]
-        return [known[w] for w in words]
+        return list(map(known.__getitem__, words))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -161,8 +162,8 @@ class _Packer:
         words, firsts = word_lists(batch["text"])
         names = words.dictionary.to_pylist()
         encoded = self.tokenizer.words(names)
-        sizes = np.array([len(b) // 4 for b in encoded], np.int64)
-        stops = np.array([w[-1] in ".!?" for w in names], bool)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        stops = pc.is_in(pc.utf8_slice_codeunits(words.dictionary, -1), _STOPS).to_numpy(zero_copy_only=False)
         table, starts = np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes
         at = words.indices.to_numpy()
 
@@ -251,7 +252,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048) ->
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(tokenizer_path, length, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             if (rows := packer.add(batch)) is not None:
                 yield rows
         if (rows := packer.finish()) is not None:
