@@ -13,17 +13,21 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from flowrank.operators.windows import window_stats_stream, with_sequence_time
+from flowrank.operators.windows import sliding_window_stats, window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
 from flowrank.sources.feed import first_copy
 from flowrank.streaming.sinks import ChangelogSink, VersionedTable
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
+WINDOW_US, SLIDE_US = 180_000_000, 60_000_000
+#: A time in microseconds before that of any reading.
+NOTHING_CLOSED = -(2**62)
 
 ARRIVAL_WINDOW_SCHEMA = StructType([
     StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
@@ -218,26 +222,55 @@ def start_latest_reading(feed: DataFrame, table: str, checkpoint: str,
     return query, versioned
 
 
-def event_windows_with_watermark(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Per feed, readings, max and mean per 180 s event window sliding by 60 s.
+class ClosedWindows:
+    """The ``foreachBatch`` body that writes each feed's event windows once the watermark has passed their end.
 
-    Readings are deduplicated on (feed_id, seq, event_ts) while they are
-    within the watermark; a window is final once the watermark (largest event
-    time seen minus ``delay``) passes its end, and rows arriving for a closed
-    window are dropped.
+    A micro-batch is aggregated as a whole, like a table. Between micro-batches
+    only the readings of windows still open are kept, so a first run over a long
+    history holds no window in the state store. As in Spark's own windows, the
+    watermark comes from the micro-batches before, and a window is written once.
     """
-    timed = (feed.where(F.col("event_ts").isNotNull() & F.col("value").isNotNull())
-             .withWatermark("event_ts", delay)
-             .dropDuplicates(["feed_id", "seq", "event_ts"]))
-    return (window_stats_stream(timed, "event_ts", "value", ["feed_id"])
-            .withColumnRenamed("rows", "readings"))
+
+    OPEN = (StructType().add("feed_id", StringType()).add("event_ts", TimestampType()).add("value", LongType())
+            .add("written_until", LongType()))
+
+    def __init__(self, path: str, state: str, delay: str):
+        self.path = path.rstrip("/")
+        self.open = VersionedTable(state, ["feed_id"], self.OPEN)
+        self.delay = delay
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.open.read(batch.sparkSession, below=batch_id)
+        watermark, written = before.agg(F.unix_micros(F.max("event_ts") - F.expr(f"INTERVAL {self.delay}")),
+                                        F.max("written_until")).first()
+        # Nothing is closed before the first readings have come.
+        closed = NOTHING_CLOSED if watermark is None else watermark
+        written = NOTHING_CLOSED if written is None else written
+        columns = ["feed_id", "event_ts", "value"]
+        readings = before.select(columns).unionByName(batch.select(columns)).persist(StorageLevel.DISK_ONLY)
+        end = F.unix_micros("window_end")
+        (sliding_window_stats(readings.where(F.unix_micros("event_ts") < closed), "event_ts", "value", ["feed_id"])
+         .where((end > written) & (end <= closed)).withColumnRenamed("rows", "readings")
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+        event = F.unix_micros("event_ts")
+        last_end = event - F.pmod(event, F.lit(SLIDE_US)) + WINDOW_US
+        self.open.replace(readings.where(last_end > closed).withColumn("written_until", F.lit(closed)), batch_id)
+        readings.unpersist()
 
 
 def start_event_windows(feed: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
                         trigger: dict = EVERY_MINUTE) -> StreamingQuery:
-    """Start the watermarked event-window query; closed windows append to Parquet."""
-    return start_stream(event_windows_with_watermark(feed, delay), "event_windows", checkpoint,
-                  "append", trigger, path=path)
+    """Per feed, readings, max and mean per 180 s event window sliding by 60 s; closed windows append to Parquet.
+
+    Readings are deduplicated on (feed_id, seq, event_ts) while they are
+    within the watermark; a window is final once the watermark (largest event
+    time seen minus ``delay``) passes its end, and rows arriving for a closed
+    window are dropped.
+    """
+    readings = (feed.where(_is_valid()).withWatermark("event_ts", delay)
+                .dropDuplicates(["feed_id", "seq", "event_ts"]))
+    sink = ClosedWindows(path, f"{checkpoint.rstrip('/')}/open_readings", delay)
+    return start_stream(readings, "event_windows", checkpoint, "append", trigger, sink)
 
 
 def run_until_idle(start: Callable[[], StreamingQuery]) -> None:

@@ -103,8 +103,13 @@ class VersionedTable:
         changed = combine(old, updates) if combine else updates
         merged = old.join(updates.select(*self.keys), self.keys, "left_anti") \
                     .unionByName(changed.select(*cols))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        self.replace(merged, batch_id)
         updates.unpersist()
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table, as version ``batch_id``."""
+        spark = rows.sparkSession
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
         spark.createDataFrame([(batch_id,)], self.MARKER_SCHEMA).write.mode("append") \
              .parquet(self._marks(spark))
 

@@ -194,6 +194,21 @@ def test_event_windows_drop_late_rows(spark, tmp_path):
     assert windows.agg(F.max("window_end")).first()[0] <= BASE + dt.timedelta(minutes=29 - 10 + 1)
 
 
+def test_event_windows_keep_no_windows_in_the_state_store(spark, tmp_path):
+    rows = [(f"f{i % 3}", i, BASE + dt.timedelta(seconds=50 * i), BASE + dt.timedelta(seconds=50 * i), i) for i in range(120)]
+    folder = _stream_folder(spark, tmp_path, rows, FEED_SCHEMA, "number_feed", parts=3)
+    query = jobs.start_event_windows(read_feed_stream(spark, folder, max_files_per_trigger=1), str(tmp_path / "w"),
+                                     str(tmp_path / "ck"), "10 minutes", ONCE)
+    jobs.run_to_end(query)
+    # 40 readings a batch, and at most 13 left from the one before.
+    assert max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress) <= 53
+    closed = BASE + dt.timedelta(seconds=50 * 119 - 600)
+    batch = sliding_window_stats(spark.createDataFrame(rows, FEED_SCHEMA), "event_ts", "value", ["feed_id"])
+    columns = ["feed_id", "window_start", "window_end", "max_value", "mean_value"]
+    expected = batch.where(F.col("window_end") <= F.lit(closed)).select("rows", *columns)
+    assert sorted(spark.read.parquet(str(tmp_path / "w")).select("readings", *columns).collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize("decimal", [False, True])
 def test_replay_accepts_decimal_rule(spark, tmp_path, decimal):
     lines = [("a.txt", 1, "1.5"), ("a.txt", 2, "3")]
