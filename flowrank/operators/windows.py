@@ -31,7 +31,10 @@ def _windows_from_panes(panes: DataFrame, keys: list[str], panes_per_window: int
                             F.col("top").alias("max_value"), (F.col("total") / F.col("n")).alias("mean_value"))
     # A pane p lies in the windows whose last pane is p, p + 1, ..., p + k - 1.
     last = F.explode(F.sequence(F.col("pane"), F.col("pane") + (panes_per_window - 1)))
+    # Panes of sparse keys hardly combine, so they are dealt out first: one task never holds both panes and windows.
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (panes.select(*keys, last.alias("last_pane"), "n", "total", "top")
+            .repartition(tasks, *keys, "last_pane")
             .groupBy(*keys, "last_pane")
             .agg(F.sum("n").alias("rows"),
                  F.max("top").alias("max_value"),

@@ -78,17 +78,27 @@ def _digits(number: F.Column) -> F.Column:
     return number.cast("decimal(38,0)")
 
 
+#: Rows that a task holds while it looks for first copies: some 200 MB.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by_reading(feed: DataFrame) -> DataFrame:
+    """The same rows with all copies of a reading in one partition, and so many partitions that each stays small."""
+    tasks = feed.select(F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK)).first()[0]
+    return feed.repartition(max(tasks, feed.sparkSession.sparkContext.defaultParallelism), "feed_id", "seq")
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per (feed_id, seq): its rows (``copies``), and ``event_ts``, ``value`` and ``arrival_ts`` of its first copy.
 
-    The same rule as :func:`first_copy` in two steps, both hash-based and
-    combined map-side: rows of one arrival and event time become one, with the
-    smallest value, and of these the first is taken. The three columns are null
-    if the reading has no value. A reading that came very often is spread by its
-    arrivals before they meet.
+    The same rule as :func:`first_copy` in two steps, both hash-based: rows of
+    one arrival and event time become one, with the smallest value, and of these
+    the first is taken. The three columns are null if the reading has no value.
+    Few readings come twice, so rows are dealt out before they are grouped:
+    a task's memory then does not grow with the feed.
     """
-    each = feed.groupBy("feed_id", "seq", "arrival_ts", "event_ts").agg(F.count(F.lit(1)).alias("copies"),
-                                                                        F.min("value").alias("value"))
+    each = dealt_by_reading(feed).groupBy("feed_id", "seq", "arrival_ts", "event_ts").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("value").alias("value"))
     arrival = _digits(F.unix_micros("arrival_ts") + _SHIFT_US) * _digits(F.lit(10**18))
     event = F.coalesce(F.unix_micros("event_ts") + _SHIFT_US, F.lit(_NO_EVENT))
     order = F.when(F.col("value").isNotNull(), arrival + _digits(event))

@@ -6,7 +6,9 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from flowrank.sources import feed
 from flowrank.sources.feed import FEED_SCHEMA, distinct_readings
 
 UTC = dt.timezone.utc
@@ -43,3 +45,11 @@ def test_first_copy_matches_brute_force(spark, rows):
 
     expected = {k: (naive(e), v, naive(a)) for k, (e, v, a) in _brute_force(rows).items()}
     assert got == expected
+
+
+def test_tasks_stay_small_however_long_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 20)
+    at = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    readings = distinct_readings(spark.createDataFrame([("a", i, at, at, i) for i in range(1000)], FEED_SCHEMA))
+    sizes = readings.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) < 60

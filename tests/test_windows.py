@@ -81,3 +81,9 @@ def test_bad_window_sizes(spark):
     with pytest.raises(ValueError):
         sliding_window_stats(_seq_frame(spark).withColumn("ts", F.current_timestamp()), "ts",
                              size_seconds=100, slide_seconds=60)
+
+
+def test_windows_of_many_keys_are_spread_over_tasks(spark):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("k"), F.timestamp_seconds("id").alias("ts"), F.col("id").alias("value"))
+    parts = sliding_window_stats(rows, "ts", "value", ["k"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 8 and sum(r["count"] for r in parts) == 1200
