@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowrank.session import new_job_dir
 from flowrank.sources.feed import read_feed_stream, read_line_stream
 from flowrank.streaming import alerts, jobs
-from flowrank.streaming.sinks import ChangelogSink
 
 TO_END = {"availableNow": True}
 
@@ -42,7 +41,7 @@ def _arrival(spark: SparkSession, folder: str, job: str, keys: list[str] | None,
     schema = jobs.ARRIVAL_WINDOW_SCHEMA
     if keys:
         schema = StructType([StructField(k, StringType()) for k in keys] + schema.fields)
-    table = ChangelogSink(out).current(spark, [*(keys or []), "window_start"], schema)
+    table = jobs.BatchWindows(out, keys).current(spark, [*(keys or []), "window_start"], schema)
     return table.select(*(keys or []), "window_start", "window_end", "rows", *stats)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from flowrank.operators.windows import sliding_window_stats, window_stats_stream, with_sequence_time
 from flowrank.sources.numbers import with_decimal_value, with_integer_value
 from flowrank.sources.feed import first_copy
-from flowrank.streaming.sinks import ChangelogSink, VersionedTable
+from flowrank.streaming.sinks import ChangelogSink, VersionedTable, read_or_empty
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 WINDOW_US, SLIDE_US = 180_000_000, 60_000_000
@@ -70,13 +70,45 @@ def arrival_window_stats(feed: DataFrame, keys: list[str] | None = None,
     return window_stats_stream(timed, "arrival_ts", "value", keys)
 
 
+class BatchWindows(ChangelogSink):
+    """Keeps the arrival windows of each micro-batch on their own; the current table adds them up.
+
+    So no window waits in the state store, however long the stream runs.
+    """
+
+    #: Rows that a task adds up at a time.
+    ROWS_PER_TASK = 500_000
+
+    def __init__(self, path: str, keys: list[str] | None = None):
+        super().__init__(path)
+        self.keys = keys
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(sliding_window_stats(batch, "arrival_ts", "value", self.keys), batch_id)
+
+    def current(self, spark: SparkSession, keys: list[str], schema: StructType) -> DataFrame:
+        parts = read_or_empty(spark, self.path, schema)
+        tasks = parts.count() // self.ROWS_PER_TASK + 1
+        # A window of one batch keeps its mean to the last digit.
+        mean = F.when(F.count(F.lit(1)) == 1, F.max("mean_value")).otherwise(
+            F.sum(F.col("mean_value") * F.col("rows")) / F.sum("rows"))
+        return parts.repartition(tasks, *keys).groupBy(*keys).agg(
+            F.max("window_end").alias("window_end"), F.sum("rows").alias("rows"), F.max("max_value").alias("max_value"),
+            mean.alias("mean_value")).select(*schema.names)
+
+
 def start_arrival_windows(feed: DataFrame, out: str, checkpoint: str,
                           keys: list[str] | None = None, trigger: dict = EVERY_MINUTE,
                           watermark: str | None = None) -> tuple[StreamingQuery, ChangelogSink]:
-    """Start the sliding arrival-window query; results go to a changelog sink."""
-    sink = ChangelogSink(out)
-    windows = arrival_window_stats(feed, keys, watermark)
-    return start_stream(windows, "arrival_windows", checkpoint, "update", trigger, sink), sink
+    """Start the sliding arrival-window query; ``current`` of the returned sink reads its results.
+
+    With a ``watermark``, late rows are dropped as in :func:`arrival_window_stats`.
+    """
+    if watermark:
+        sink = ChangelogSink(out)
+        return start_stream(arrival_window_stats(feed, keys, watermark), "arrival_windows", checkpoint, "update", trigger, sink), sink
+    sink = BatchWindows(out, keys)
+    return start_stream(feed, "arrival_windows", checkpoint, "append", trigger, sink), sink
 
 
 def replay_windows(lines: DataFrame, decimal: bool = False) -> DataFrame:

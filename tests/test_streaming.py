@@ -81,6 +81,19 @@ def test_arrival_windows_match_batch_over_micro_batches(spark, tmp_path):
     assert sorted(got.select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
 
+def test_arrival_windows_do_not_wait_in_the_state_store(spark, tmp_path):
+    rows = [("f", i, BASE, BASE + dt.timedelta(seconds=i), i) for i in range(100)]
+    folder = _stream_folder(spark, tmp_path, rows, FEED_SCHEMA, "number_feed", parts=2)
+    query, sink = jobs.start_arrival_windows(read_feed_stream(spark, folder, max_files_per_trigger=1), str(tmp_path / "out"),
+                                             str(tmp_path / "ck"), None, ONCE)
+    jobs.run_to_end(query)
+    assert sum(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 0
+    got = sink.current(spark, ["window_start"], jobs.ARRIVAL_WINDOW_SCHEMA).orderBy("window_start")
+    # Seconds 0 to 59 lie in three windows, seconds 60 to 99 in the last of these two and one more.
+    assert [(r["rows"], r["max_value"], r["mean_value"]) for r in got.collect()] == [
+        (60, 59, 29.5), (100, 99, 49.5), (100, 99, 49.5), (40, 99, 79.5)]
+
+
 def test_distinct_count_survives_restart(spark, tmp_path):
     rows = _feed_rows()
     files = _stage(spark, tmp_path, rows, FEED_SCHEMA, "number_feed")
