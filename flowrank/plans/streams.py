@@ -128,6 +128,5 @@ def feed_silence_alarms_stream(spark: SparkSession, folder: str, state_folder: s
 def feed_redeliveries_stream(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Readings delivered again within 15 minutes, and whether they were changed on the way."""
     out, ckpt = _dirs(spark, "feed_redeliveries_stream", state_folder)
-    jobs.run_to_end(alerts.start_repeated_deliveries(read_feed_stream(spark, folder), read_feed_stream(spark, folder),
-                                                     out, ckpt, trigger=TO_END))
+    jobs.run_to_end(alerts.start_repeated_deliveries(read_feed_stream(spark, folder), out, ckpt, trigger=TO_END)[0])
     return alerts.redeliveries(spark.read.parquet(out))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StringType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from flowrank.operators.timeline import silences
+from flowrank.sources.feed import dealt_by_reading
 from flowrank.streaming.jobs import EVERY_MINUTE, start_stream
 from flowrank.streaming.sinks import VersionedTable, read_or_empty
 
@@ -96,8 +98,44 @@ def redeliveries(pairs: DataFrame) -> DataFrame:
                                            F.min_by("changed", "earlier_arrival_ts").alias("changed"))
 
 
-def start_repeated_deliveries(feed: DataFrame, again: DataFrame, path: str, checkpoint: str, within_seconds: int = 900,
-                              trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+class RepeatedDeliveries:
+    """The ``foreachBatch`` body that appends the rows of :func:`repeated_deliveries` to a Parquet table, each match once.
+
+    A micro-batch is matched as a whole, like a table. Between micro-batches only
+    the deliveries that may still be matched are kept, so a first run over a long
+    history puts none of it into the state store. A batch that is run again starts
+    from the same deliveries and overwrites its own matches.
+    """
+
+    COLUMNS = ["feed_id", "seq", "arrival_ts", "event_ts", "value"]
+    RECENT = (StructType().add("feed_id", StringType()).add("seq", LongType()).add("arrival_ts", TimestampType())
+              .add("event_ts", TimestampType()).add("value", LongType()))
+
+    def __init__(self, path: str, state: str, within_seconds: int = 900, delay_seconds: int = 60):
+        self.path = path.rstrip("/")
+        self.recent = VersionedTable(state, ["feed_id", "seq"], self.RECENT)
+        self.within_seconds = within_seconds
+        self.kept = F.make_dt_interval(secs=F.lit(within_seconds + delay_seconds))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.recent.read(batch.sparkSession, below=batch_id).select(*self.COLUMNS, F.lit(False).alias("new"))
+        rows = before.unionByName(batch.select(*self.COLUMNS, F.lit(True).alias("new")))
+        # Few readings come more than once, and only these are compared.
+        copies = Window.partitionBy("feed_id", "seq")
+        several = (dealt_by_reading(rows)
+                   .withColumn("several", F.min("arrival_ts").over(copies) < F.max("arrival_ts").over(copies))
+                   .where("several").drop("several").distinct().persist(StorageLevel.DISK_ONLY))
+        new, old = several.where("new"), several.where("NOT new")
+        (repeated_deliveries(new, several, self.within_seconds)
+         .unionByName(repeated_deliveries(old, new, self.within_seconds))
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+        several.unpersist()
+        newest = rows.select(F.max("arrival_ts")).scalar()
+        self.recent.replace(rows.where(F.col("arrival_ts") >= newest - self.kept).drop("new"), batch_id)
+
+
+def start_repeated_deliveries(feed: DataFrame, path: str, checkpoint: str, within_seconds: int = 900,
+                              trigger: dict = EVERY_MINUTE) -> tuple[StreamingQuery, RepeatedDeliveries]:
     """Append the matched rows of a feed stream to a Parquet table, each match once."""
-    return start_stream(repeated_deliveries(feed, again, within_seconds), "repeated_deliveries", checkpoint, "append",
-                        trigger, path=path)
+    matches = RepeatedDeliveries(path, f"{checkpoint.rstrip('/')}/recent_deliveries", within_seconds)
+    return start_stream(feed, "repeated_deliveries", checkpoint, "append", trigger, matches), matches

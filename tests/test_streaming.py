@@ -314,8 +314,9 @@ def test_redeliveries_are_matched_once_over_restarts(spark, tmp_path):
 def test_deliveries_out_of_reach_are_forgotten(spark, tmp_path):
     rows = [("f", i, BASE, BASE + dt.timedelta(minutes=i), 1) for i in range(400)]
     folder = _stream_folder(spark, tmp_path, rows, FEED_SCHEMA, "number_feed", parts=4)
-    feed, again = (read_feed_stream(spark, folder, max_files_per_trigger=1) for _ in range(2))
-    query = alerts.start_repeated_deliveries(feed, again, str(tmp_path / "out"), str(tmp_path / "ck"), trigger=ONCE)
+    feed = read_feed_stream(spark, folder, max_files_per_trigger=1)
+    query, matches = alerts.start_repeated_deliveries(feed, str(tmp_path / "out"), str(tmp_path / "ck"), trigger=ONCE)
     jobs.run_to_end(query)
-    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
-    assert len(kept) >= 4 and kept[-1] < 60  # both sides of the last quarter of an hour, not of 400 minutes
+    kept = [matches.recent.read(spark, below=batch + 1).count() for batch in range(query.lastProgress["batchId"] + 1)]
+    assert len(kept) >= 4 and max(kept) < 30  # the last quarter of an hour, not 400 minutes
+    assert sum(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 0
