@@ -47,13 +47,16 @@ class LinkMatrix:
     hot_ids: DataFrame | None = None
 
     @classmethod
-    def prepare(cls, edges: DataFrame, hot_share: float | None = None) -> "LinkMatrix":
+    def prepare(cls, edges: DataFrame, hot_share: float | None = None, parts: int | None = None) -> "LinkMatrix":
         """Split and cache the edges once for all rounds.
 
         A target is hot when it has more than ``hot_share`` of all links, by
         default one shuffle partition's fair share. At most ``1 / hot_share``
-        targets can be hot, so a table of them is small enough to broadcast.
+        targets can be hot, so a table of them is small enough to broadcast. With
+        ``parts``, the other links keep that many partitions, and a vector dealt
+        out by id into as many is not shuffled.
         """
+        dealt = ["dst"] if parts is None else [parts, "dst"]
         if hot_share is None:
             hot_share = 1 / int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,10 +64,10 @@ class LinkMatrix:
         hot_ids = cut_lineage(links.groupBy("dst").count()
                               .where(F.col("count") > F.greatest(least, F.lit(1))).select("dst"))
         if hot_ids.isEmpty():
-            matrix = cls(links.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK))
+            matrix = cls(links.repartition(*dealt).persist(StorageLevel.MEMORY_AND_DISK))
         else:
             few = F.broadcast(hot_ids)
-            matrix = cls(links.join(few, "dst", "left_anti").repartition("dst").persist(StorageLevel.MEMORY_AND_DISK),
+            matrix = cls(links.join(few, "dst", "left_anti").repartition(*dealt).persist(StorageLevel.MEMORY_AND_DISK),
                          links.join(few, "dst", "left_semi").persist(StorageLevel.MEMORY_AND_DISK), hot_ids)
             matrix.hot.count()
         matrix.cold.count()

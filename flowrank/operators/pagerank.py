@@ -1,12 +1,13 @@
 """PageRank, and the distance in links to a page.
 
 Both walk the graph in rounds over the cached links of a :class:`LinkMatrix`.
-Each round is written to the shared checkpoint folder; only its figures reach
-the driver.
+Rounds are written to the shared checkpoint folder, those of PageRank every few
+rounds; only their figures reach the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from flowrank.operators.graph import reverse_edges
 from flowrank.operators.ranking import top_k
 from flowrank.session import cut_lineage, new_job_dir
 
+#: Rounds of PageRank held in memory before one is written: what a lost executor costs at most.
+ROUNDS_HELD = 4
+
 
 def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
               max_rounds: int = 100) -> DataFrame:
@@ -37,21 +41,35 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
     stuck = ranks.where("out = 0").count() / n
     ranks = ranks.withColumn("score", F.lit(1 / n))
     folder = new_job_dir(spark, "page_rank")
-    matrix = LinkMatrix.prepare(reverse_edges(links))
+    # Scores and links are dealt out by page into as many partitions, so only the sums of a round are shuffled.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    matrix = LinkMatrix.prepare(reverse_edges(links), parts=parts)
+    ranks = ranks.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    held = [ranks]
     for r in range(max_rounds):
         shares = ranks.where("out > 0").select("id", (F.col("score") / F.col("out")).alias("score"))
         received = matrix.product_terms(shares).groupBy("id").agg(F.sum("score").alias("received"))
         score = F.lit((1 - damping + damping * stuck) / n) + damping * F.coalesce("received", F.lit(0.0))
-        seen = Observation(f"page_rank_{r}")
-        # The last three rounds stay: each takes the folder of an older one.
-        (ranks.withColumnRenamed("score", "previous").join(received, "id", "left")
-         .select("id", "out", "previous", score.alias("score"))
-         .observe(seen, F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-                  F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).alias("stuck"))
-         .write.mode("overwrite").parquet(f"{folder}/round={r % 3}"))
-        ranks = spark.read.parquet(f"{folder}/round={r % 3}").select("id", "out", "score")
-        stuck = seen.get["stuck"]
-        if seen.get["change"] < tolerance:
+        ranks = (ranks.select("id", "out", F.col("score").alias("previous")).join(received.hint("shuffle_hash"), "id", "left")
+                 .select("id", "out", "previous", score.alias("score")).persist(StorageLevel.MEMORY_AND_DISK))
+        held.append(ranks)
+        change, stuck = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous"))),
+                                  F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0))).first()
+        done = change < tolerance or r == max_rounds - 1
+        if done or (r + 1) % ROUNDS_HELD == 0:
+            # Two folders take turns, as one is read while the other is written.
+            saved = f"{folder}/saved={r // ROUNDS_HELD % 2}"
+            ranks.select("id", "out", "score").write.mode("overwrite").parquet(saved)
+            ranks = spark.read.parquet(saved)
+            if not done:
+                ranks = ranks.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+                ranks.count()
+            for old in held:
+                old.unpersist()
+            held = [ranks]
+        elif len(held) > 2:
+            held.pop(0).unpersist()
+        if done:
             break
     matrix.release()
     return ranks.select("id", "score")

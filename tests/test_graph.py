@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from flowrank.operators import graph as g
 from flowrank.operators import linalg
-from flowrank.operators.centrality import eigenvector_centrality, power_iteration
+from flowrank.operators.centrality import LinkMatrix, eigenvector_centrality, power_iteration
 from tests.conftest import as_dict, edge_frame, vector_frame
 
 # Node 4 is a dead end, node 3 links only to it, node 5 is isolated.
@@ -147,3 +147,17 @@ def test_normalised_rounds_have_unit_length(spark):
     edges = edge_frame(spark, [(i, (i * 3 + 1) % 20) for i in range(20)] + [(1, 1), (2, 5)])
     x = eigenvector_centrality(edges, _nodes(spark, list(range(20))), 4)
     assert sum(v * v for v in as_dict(x).values()) == pytest.approx(1.0)
+
+
+def test_a_dealt_out_vector_is_not_shuffled_for_a_product(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    matrix = LinkMatrix.prepare(edge_frame(spark, [(i, i * 7 % 100) for i in range(100)]), parts=parts, hot_share=0.5)
+    x = vector_frame(spark, [(i, float(i)) for i in range(100)]).repartition(parts, "id").persist()
+    x.count()
+    terms = matrix.product_terms(x)
+    terms.collect()
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "ENSURE_REQUIREMENTS" not in plan  # what a join adds to have its keys together
+    assert sorted(r["score"] for r in terms.collect()) == sorted(float(i * 7 % 100) for i in range(100))
+    x.unpersist()
+    matrix.release()
