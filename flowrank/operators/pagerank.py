@@ -48,7 +48,7 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
          .select("id", "out", "previous", score.alias("score"))
          .observe(seen, F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
                   F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).alias("stuck"))
-         .write.mode("overwrite").parquet(f"{folder}/round={r % 3}"))
+         .drop("previous").write.mode("overwrite").parquet(f"{folder}/round={r % 3}"))
         ranks = spark.read.parquet(f"{folder}/round={r % 3}").select("id", "out", "score")
         stuck = seen.get["stuck"]
         if seen.get["change"] < tolerance:
