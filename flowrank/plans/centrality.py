@@ -18,6 +18,7 @@ from flowrank.operators.centrality import (RoundStats, RoundStore, StopAfterRoun
                                            power_iteration)
 from flowrank.operators.linalg import uniform_vector
 from flowrank.operators.hubs import hubs_and_authorities
+from flowrank.operators.link_blocks import centrality_until_stable
 from flowrank.operators.pagerank import clicks_to_top_page, page_rank
 from flowrank.operators.ranking import rank_rows, score_order, top_k
 from flowrank.plans.graph import LABELS, LINKS, edges_of, node_ids_of, nodes_of, quarantine
@@ -124,7 +125,7 @@ def in_link_centrality_to_tolerance(spark: SparkSession, folder: str, tolerance:
 
 
 def _to_tolerance(edges: DataFrame, ids: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
-    x, done = power_iteration(edges, uniform_vector(ids), max_rounds, tolerance=tolerance)
+    x, done = centrality_until_stable(edges, ids, tolerance, max_rounds)
     return x.select("id", "score", F.lit(done).cast("bigint").alias("rounds"))
 
 
